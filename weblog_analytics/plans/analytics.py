@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import utc_day
-from weblog_analytics.operators import clients, files, percentiles, sessions, statistics, traffic
+from weblog_analytics.operators import clients, files, percentiles, sessions, statistics, traffic, windows
 from weblog_analytics.plans.batch_reports import line_records
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
@@ -244,3 +244,33 @@ DUCKDB_DAILY_STATISTICS = (
     .replace("{group_all}", "GROUP BY day").replace("PARTITION BY day, dimension", "PARTITION BY day, dimension")
     + "SELECT * FROM statistics"
 )
+
+
+def event_time_window_stats(spark: SparkSession, data_dir: str, length: str = "1 hour",
+                            slide: str = "1 minute") -> DataFrame:
+    """Requests and sizes per sliding window of the requests' own time, late lines included."""
+    return windows.window_size_stats(line_records(spark, data_dir), "event_time", length, slide)
+
+
+def window_assign(spark: SparkSession, data_dir: str, length: str = "30 seconds",
+                  slide: str = "10 seconds") -> DataFrame:
+    """Each request placed into every sliding event-time window that covers it."""
+    r = line_records(spark, data_dir).select("file_id", "line_no", "event_time")
+    out = windows.window_assign(r, "event_time", length, slide)
+    return out.select("file_id", "line_no", "window_start", "window_end", "event_time")
+
+DUCKDB_EVENT_TIME_WINDOW_STATS = _RECORDS + """
+, w AS (SELECT (epoch_us(event_time) // 60000000 - k) * 60000000 AS ws, content_size
+        FROM records, range(60) t(k) WHERE event_time IS NOT NULL)
+SELECT make_timestamptz(ws) AS window_start, make_timestamptz(ws + 3600000000) AS window_end, count(*) AS hits,
+       CAST(sum(content_size) AS BIGINT) AS size_sum, min(content_size) AS size_min, max(content_size) AS size_max,
+       CAST(sum(content_size) // count(*) AS BIGINT) AS size_avg
+FROM w GROUP BY ws
+"""
+
+DUCKDB_WINDOW_ASSIGN = _RECORDS + """
+SELECT file_id, line_no, make_timestamptz(ws) AS window_start, make_timestamptz(ws + 30000000) AS window_end,
+       event_time
+FROM (SELECT file_id, line_no, event_time, (epoch_us(event_time) // 10000000 - k) * 10000000 AS ws
+      FROM records, range(3) t(k) WHERE event_time IS NOT NULL)
+"""
