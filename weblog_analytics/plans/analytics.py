@@ -274,3 +274,78 @@ SELECT file_id, line_no, make_timestamptz(ws) AS window_start, make_timestamptz(
 FROM (SELECT file_id, line_no, event_time, (epoch_us(event_time) // 10000000 - k) * 10000000 AS ws
       FROM records, range(3) t(k) WHERE event_time IS NOT NULL)
 """
+
+_SESSIONS = """
+, t AS (SELECT *, lag(event_time) OVER (PARTITION BY ip_address ORDER BY event_time, file_id, line_no) AS prev
+        FROM {src} WHERE event_time IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+          OVER (PARTITION BY ip_address ORDER BY event_time, file_id, line_no ROWS UNBOUNDED PRECEDING) AS sid
+      FROM t)
+"""
+
+DUCKDB_CLIENT_SESSIONS = _RECORDS + _SESSIONS.replace("{src}", "records") + """
+SELECT ip_address, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
+       count(DISTINCT endpoint) AS endpoints, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM n GROUP BY ip_address, sid
+"""
+
+DUCKDB_ENDPOINT_TRANSITIONS = _RECORDS + """
+, views AS (SELECT * REPLACE (split_part(endpoint, '?', 1) AS endpoint) FROM records
+            WHERE method = 'GET' AND response_code BETWEEN 200 AND 399)
+""" + _SESSIONS.replace("{src}", "views") + """
+, m AS (SELECT ip_address, sid, endpoint,
+               lag(endpoint) OVER (PARTITION BY ip_address, sid ORDER BY event_time, file_id, line_no) AS prev_endpoint
+        FROM n)
+SELECT prev_endpoint AS from_endpoint, endpoint AS to_endpoint, count(*) AS transitions,
+       count(DISTINCT (ip_address, sid)) AS sessions
+FROM m WHERE prev_endpoint IS NOT NULL AND prev_endpoint <> endpoint GROUP BY 1, 2
+"""
+
+DUCKDB_TRAFFIC_SPIKES = _RECORDS + """
+, m AS (SELECT epoch_us(event_time) // 60000000 AS mi, count(*) AS requests FROM records
+        WHERE event_time IS NOT NULL GROUP BY 1),
+b AS (SELECT a.mi, a.requests, coalesce(sum(p.requests), 0) / 60.0 AS baseline
+      FROM m a LEFT JOIN m p ON p.mi >= a.mi - 60 AND p.mi < a.mi GROUP BY a.mi, a.requests)
+SELECT make_timestamptz(mi * 60000000) AS minute, requests, baseline FROM b
+WHERE requests >= 20 AND requests > 3 * baseline
+"""
+
+DUCKDB_ERROR_BURSTS = _RECORDS + """
+, m AS (SELECT epoch_us(event_time) // 60000000 AS mi, count(*) AS requests,
+               count(*) FILTER (WHERE response_code BETWEEN 500 AND 599) AS server_errors
+        FROM records WHERE event_time IS NOT NULL GROUP BY 1),
+q AS (SELECT *, server_errors / requests AS error_share FROM m
+      WHERE server_errors >= 5 AND server_errors / requests >= 0.2),
+i AS (SELECT *, mi - row_number() OVER (ORDER BY mi) AS island FROM q)
+SELECT make_timestamptz(mi * 60000000) AS minute, requests, server_errors, error_share,
+       make_timestamptz(min(mi) OVER (PARTITION BY island) * 60000000) AS burst_start
+FROM i
+"""
+
+DUCKDB_FILE_AUDIT = """
+WITH
+""" + rec.DUCKDB_RECORDS_CTE.replace("{lines}", "access_lines") + """
+, c AS (SELECT l.file_id, l.line_no, r.file_id IS NOT NULL AS valid, r.event_time
+        FROM access_lines l LEFT JOIN records r USING (file_id, line_no)),
+w AS (SELECT *, max(event_time) OVER (PARTITION BY file_id ORDER BY line_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM c),
+a AS (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid,
+             count(*) FILTER (WHERE NOT valid) AS rejected,
+             count(*) FILTER (WHERE valid AND event_time IS NULL) AS unreadable_time,
+             min(event_time) AS first_event, max(event_time) AS last_event,
+             count(*) FILTER (WHERE valid AND epoch_us(before) - epoch_us(event_time) > 3600000000) AS late_lines
+      FROM w GROUP BY file_id)
+SELECT f.file_id, f.path, f.server, coalesce(a.lines, 0) AS lines, coalesce(a.valid, 0) AS valid,
+       coalesce(a.rejected, 0) AS rejected, coalesce(a.unreadable_time, 0) AS unreadable_time,
+       a.first_event, a.last_event, coalesce(a.late_lines, 0) AS late_lines
+FROM log_files f LEFT JOIN a USING (file_id)
+"""
+
+DUCKDB_REDELIVERED_FILES = """
+WITH c AS (SELECT file_id, count(*) AS n, string_agg(value, chr(10) ORDER BY line_no) AS body
+           FROM access_lines GROUP BY file_id),
+f AS (SELECT c.*, l.path, l.modified_at FROM c JOIN log_files l USING (file_id)),
+o AS (SELECT *, first_value(file_id) OVER (PARTITION BY n, body ORDER BY modified_at, file_id) AS original_file_id
+      FROM f)
+SELECT file_id, original_file_id, path FROM o WHERE file_id <> original_file_id
+"""
