@@ -129,3 +129,38 @@ DUCKDB_BATCH_LOG_REPORT = (
     + statistics.DUCKDB_LOG_STATISTICS.replace("{by}", "").replace("{group_all}", "")
     + "SELECT * FROM statistics"
 )
+
+_RECORDS = "WITH " + rec.DUCKDB_RECORDS_CTE.replace("{lines}", "access_lines")
+
+DUCKDB_PARSE_ACCESS_LINES = _RECORDS + """
+SELECT file_id, line_no, ip_address, client_identd, user_id, date_time, method, endpoint, protocol,
+       response_code, content_size, event_time
+FROM records
+"""
+
+DUCKDB_REJECT_LINES = r"""
+SELECT file_id, line_no,
+  CASE WHEN regexp_matches(value, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)')
+       THEN 'size_overflow' ELSE 'no_match' END AS reason,
+  value
+FROM access_lines
+WHERE NOT regexp_matches(value, '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)')
+   OR TRY_CAST(regexp_extract(value,
+        '^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+)', 9) AS BIGINT) IS NULL
+"""
+
+DUCKDB_IP_COUNTS = _RECORDS + "SELECT ip_address, count(*) AS hits FROM records GROUP BY 1"
+DUCKDB_ENDPOINT_COUNTS = _RECORDS + "SELECT endpoint, count(*) AS hits FROM records GROUP BY 1"
+DUCKDB_FREQUENT_IPS = _RECORDS + """
+SELECT ip_address, count(*) AS hits,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, ip_address) AS INTEGER) AS rank
+FROM records GROUP BY 1 HAVING count(*) > 10
+"""
+DUCKDB_TOP_ENDPOINTS = _RECORDS + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, endpoint) AS INTEGER) AS rank, endpoint, count(*) AS hits
+FROM records GROUP BY endpoint ORDER BY rank LIMIT 10
+"""
+DUCKDB_BOTTOM_ENDPOINTS = _RECORDS + """
+SELECT CAST(row_number() OVER (ORDER BY count(*), endpoint) AS INTEGER) AS rank, endpoint, count(*) AS hits
+FROM records GROUP BY endpoint ORDER BY rank LIMIT 10
+"""
