@@ -74,13 +74,21 @@ def dense_global_rank(df: DataFrame, order: list) -> DataFrame:
     )
 
 
-def top_endpoints(records: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` most requested endpoints: hits descending, then endpoint ascending."""
+def top_endpoints_of_counts(per_endpoint: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most requested endpoints of an (endpoint, hits) table: hits descending, then endpoint."""
     order = [F.col("hits").desc(), F.col("endpoint").asc()]
-    return numbered(endpoint_counts(records), order, k).select("rank", "endpoint", "hits")
+    return numbered(per_endpoint, order, k).select("rank", "endpoint", "hits")
 
 
-def bottom_endpoints(records: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` least requested endpoints: hits ascending, then endpoint ascending."""
+def bottom_endpoints_of_counts(per_endpoint: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` least requested endpoints of an (endpoint, hits) table: hits ascending, then endpoint."""
     order = [F.col("hits").asc(), F.col("endpoint").asc()]
-    return numbered(endpoint_counts(records), order, k).select("rank", "endpoint", "hits")
+    return numbered(per_endpoint, order, k).select("rank", "endpoint", "hits")
+
+
+def top_endpoints(records: DataFrame, k: int = TOP_K) -> DataFrame:
+    return top_endpoints_of_counts(endpoint_counts(records), k)
+
+
+def bottom_endpoints(records: DataFrame, k: int = TOP_K) -> DataFrame:
+    return bottom_endpoints_of_counts(endpoint_counts(records), k)

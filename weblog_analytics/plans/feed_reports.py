@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import MICROS_PER_SECOND, floor_to_seconds
-from weblog_analytics.operators import compare, windows
+from weblog_analytics.operators import compare, statistics, windows
 from weblog_analytics.operators.percentiles import nearest_rank_percentiles
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
@@ -146,3 +146,14 @@ o AS (SELECT DISTINCT pane - k * 10000000 AS ws FROM p, range(3) t(k))
 SELECT make_timestamptz(ws) AS window_start, make_timestamptz(ws + 30000000) AS window_end, 0 AS lines
 FROM c WHERE ws NOT IN (SELECT ws FROM o)
 """
+
+DUCKDB_RUNNING_LOG_REPORT = (
+    _FEED_RECORDS + ","
+    + statistics.DUCKDB_LOG_STATISTICS.replace("{by}", "").replace("{group_all}", "")
+    + "SELECT * FROM statistics"
+)
+
+DUCKDB_RUNNING_BOTTOM_ENDPOINTS = _FEED_RECORDS + """
+SELECT CAST(row_number() OVER (ORDER BY count(*), endpoint) AS INTEGER) AS rank, endpoint, count(*) AS hits
+FROM records GROUP BY endpoint ORDER BY rank LIMIT 10
+"""
