@@ -157,3 +157,28 @@ DUCKDB_RUNNING_BOTTOM_ENDPOINTS = _FEED_RECORDS + """
 SELECT CAST(row_number() OVER (ORDER BY count(*), endpoint) AS INTEGER) AS rank, endpoint, count(*) AS hits
 FROM records GROUP BY endpoint ORDER BY rank LIMIT 10
 """
+
+DUCKDB_FEED_TO_TABLE = _FEED_RECORDS + """
+SELECT seq, received_at, source, ip_address, client_identd, user_id, date_time, method, endpoint, protocol,
+       response_code, content_size, event_time
+FROM records
+"""
+
+DUCKDB_WINDOW_LOG_REPORT = (
+    _FEED_RECORDS
+    + ", windowed AS (SELECT make_timestamptz((epoch_us(received_at) // 10000000 - k) * 10000000) AS window_start,"
+    " * FROM records, range(3) t(k)),"
+    + statistics.DUCKDB_LOG_STATISTICS.replace("FROM records", "FROM windowed").replace("{by}", "window_start,")
+    .replace("{group_all}", "GROUP BY window_start")
+    + "SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, * EXCLUDE (window_start)"
+    " FROM statistics"
+)
+
+DUCKDB_TRAFFIC_MONITOR = (
+    _SCOPED
+    + ", scoped AS (SELECT 'all_time' AS scope, * FROM s UNION ALL"
+    " SELECT 'last_window' AS scope, * FROM s WHERE last),"
+    + statistics.DUCKDB_LOG_STATISTICS.replace("FROM records", "FROM scoped").replace("{by}", "scope,")
+    .replace("{group_all}", "GROUP BY scope")
+    + "SELECT * FROM statistics"
+)
