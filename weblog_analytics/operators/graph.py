@@ -81,7 +81,10 @@ def pagerank(
             checked = ranks
             if delta < stop_at:
                 break
-    return ranks.where(F.col("node").isNotNull())
+    real = ranks.where(F.col("node").isNotNull())
+    # Score still in transit through the spare node is spread back in proportion.
+    total = real.select(F.sum("score")).scalar()
+    return real.select("node", (F.col("score") / total).alias("score"))
 
 
 def endpoint_rank(transitions: DataFrame) -> DataFrame:
