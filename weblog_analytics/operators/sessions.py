@@ -2,11 +2,12 @@
 
 A session of a client is a run of its requests in which no two consecutive
 requests are more than ``gap`` apart. A naive ``Window.partitionBy(client)``
-puts every request of a client in one task, and one uptime probe can send a
-large share of all traffic. Here requests are first sessionized inside
-(client, time bucket) partitions; a second window over the small per-bucket
-summaries of each client stitches sessions that cross bucket edges. No task
-ever holds more than one bucket of one client.
+over requests puts every request of a client in one task, and one uptime
+probe can send a large share of all traffic. Visits are therefore found on
+pre-aggregated time units (``client_sessions``), or, where the order of the
+requests themselves matters (``sessionize``), inside (client, time bucket)
+partitions whose edges are stitched with a second, small window over
+per-bucket summaries. No task ever holds more than one bucket of one client.
 """
 
 from __future__ import annotations
@@ -104,13 +105,42 @@ def sessionize(
 
 
 def client_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """One row per visit: client, first and last time, requests, distinct endpoints, bytes."""
-    s = sessionize(records, gap_seconds)
-    return s.groupBy("ip_address", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
+    """One row per visit: client, first and last time, requests, distinct endpoints, bytes.
+
+    Requests are first aggregated per (client, gap-long time unit, endpoint).
+    Two requests in the same unit are less than ``gap`` apart, so a visit can
+    only end between units; visits are then found by one window per client
+    over its units, ordered by unit. That window holds at most one row per
+    unit and endpoint, so its size follows the time span, not the number of
+    requests: a probe sending a third of all traffic adds one row per unit.
+    One scan of the input, no join.
+    """
+    t = F.col("event_time")
+    gap_us = gap_seconds * MICROS
+    unit = F.unix_micros(floor_to_seconds(t, gap_seconds))
+    per_unit = (
+        records.where(t.isNotNull())
+        .groupBy("ip_address", unit.alias("_unit"), "endpoint")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("content_size").alias("_bytes"),
+             F.min(t).alias("_first"), F.max(t).alias("_last"))
+    )
+    by_client = Window.partitionBy("ip_address").orderBy("_unit")
+    same_unit = by_client.rangeBetween(0, 0)
+    earlier = by_client.rangeBetween(Window.unboundedPreceding, -1)
+    so_far = by_client.rangeBetween(Window.unboundedPreceding, 0)
+    u = per_unit.withColumn("_unit_first", F.min("_first").over(same_unit)).withColumn(
+        "_prev_last", F.max("_last").over(earlier)
+    )
+    starts = F.col("_prev_last").isNull() | (
+        (F.unix_micros("_unit_first") - F.unix_micros("_prev_last")) > gap_us
+    )
+    u = u.withColumn("_start", F.when(starts, F.col("_unit_first")))
+    u = u.withColumn("session_start", F.max("_start").over(so_far))
+    return u.groupBy("ip_address", "session_start").agg(
+        F.max("_last").alias("session_end"),
+        F.sum("_n").alias("requests"),
         F.count_distinct("endpoint").alias("endpoints"),
-        F.sum("content_size").alias("bytes"),
+        F.sum("_bytes").alias("bytes"),
     ).select("ip_address", "session_start", "session_end", "requests", "endpoints", "bytes")
 
 

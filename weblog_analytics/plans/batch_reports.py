@@ -88,12 +88,25 @@ def batch_log_report(
 def parse_access_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rejects_dir: str | None = None
 ) -> DataFrame:
-    """Store the typed records as parquet (and the invalid lines as a quarantine) for repeated analysis."""
-    lines = tables.access_lines(spark, data_dir)
+    """Store the typed records as parquet, and the invalid lines as a quarantine, for repeated analysis.
+
+    Both come from one pass over the lines: every line is classified once and
+    written under ``status=valid`` or ``status=rejected`` of one folder; the
+    two partitions are the typed table and the quarantine.
+    """
     out_dir = out_dir or run_dir(spark, "records")
-    rec.parse_lines(lines).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(out_dir)
-    write_rejects(lines, rejects_dir or run_dir(spark, "rejects"))
-    return spark.read.parquet(out_dir)
+    lines = tables.access_lines(spark, data_dir)
+    classified = rec.classify_lines(lines, keep=["file_id", "line_no", "value"]).select(
+        *PARSED_COLUMNS,
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    classified.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    if rejects_dir:
+        rejected = spark.read.parquet(f"{out_dir}/status=rejected")
+        rejected.select("file_id", "line_no", "reason", "value").write.mode("overwrite").parquet(rejects_dir)
+    return spark.read.parquet(f"{out_dir}/status=valid").select(*PARSED_COLUMNS)
 
 
 def reject_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
