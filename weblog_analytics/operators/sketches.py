@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "item string, hits long"
@@ -55,12 +55,18 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000
     items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
     partial = items.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
     merged = partial.groupBy("item").agg(F.sum("hits").alias("hits"))
-    n = merged.where(F.col("item").isNull()).select(F.first("hits")).scalar()
-    counters = merged.where(F.col("item").isNotNull())
-    cut_row = counters.orderBy(F.col("hits").desc()).offset(k).limit(1).select("hits")
-    cut = F.coalesce(cut_row.scalar(), F.lit(0))
-    estimates = counters.select("item", (F.col("hits") - cut).alias("hits")).where(F.col("hits") > 0)
-    error = n / F.lit(k + 1)
-    return estimates.where(F.col("hits") >= F.lit(share) * n - error).select(
+    # At most k counters per partition plus one total row per partition reach
+    # this single ordered window, a bound set by k and the partition count.
+    order = Window.orderBy(F.col("item").isNull().asc(), F.col("hits").desc(), F.col("item").asc())
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = merged.withColumn("_pos", F.row_number().over(order))
+    ranked = ranked.withColumn("_n", F.max(F.when(F.col("item").isNull(), F.col("hits"))).over(whole)).withColumn(
+        "_cut", F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("hits"))).over(whole), F.lit(0))
+    )
+    estimates = ranked.where(F.col("item").isNotNull()).select(
+        "item", (F.col("hits") - F.col("_cut")).alias("hits"), "_n"
+    )
+    floor = F.lit(share) * F.col("_n") - F.col("_n") / F.lit(k + 1)
+    return estimates.where((F.col("hits") > 0) & (F.col("hits") >= floor)).select(
         F.col("item").alias(column), "hits"
     )
