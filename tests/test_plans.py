@@ -30,8 +30,9 @@ def test_report_scans_lines_once_and_limits_groups(spark):
 
 
 def test_visits_scan_once(spark):
-    plan = final_plan(analytics.client_sessions(spark, scale_dir("sf0.001")))
-    assert plan.count("FileScan parquet") == 1
+    for job in (analytics.client_sessions, analytics.endpoint_transitions):
+        plan = final_plan(job(spark, scale_dir("sf0.001")))
+        assert plan.count("FileScan parquet") == 1
 
 
 def test_column_pruning_reaches_the_scan(spark):

@@ -92,3 +92,19 @@ def test_feed_to_table_writes_each_message_once(spark, scratch):
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     unique = tables.feed_lines(spark, data_dir).select("seq").distinct().count()
     assert table.count() + quarantined == unique
+
+
+def test_monitor_replayed_batch_changes_nothing(spark, scratch):
+    from weblog_analytics.plans.feed_reports import feed_records
+    from weblog_analytics.streaming.panes import Monitor
+
+    records = feed_records(spark, scale_dir("sf0.001"))
+    first, second = records.randomSplit([0.5, 0.5], seed=3)
+    monitor = Monitor(os.path.join(scratch, "monitor"))
+    monitor.process(first, 0)
+    monitor.process(second, 1)
+    once = spark_rows(monitor.latest(spark))
+    monitor.process(second, 1)
+    assert spark_rows(monitor.latest(spark)) == once
+    expected = duckdb_rows(duckdb_over(scale_dir("sf0.001")), feed_reports.DUCKDB_TRAFFIC_MONITOR)
+    assert once == expected, diff(once, expected)

@@ -151,10 +151,58 @@ def page_views(records: DataFrame) -> DataFrame:
 
 
 def endpoint_transitions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Counts of consecutive page pairs (from differs from to) within visits, and visits holding each pair."""
-    s = sessionize(page_views(records), gap_seconds, carry="page")
-    moves = s.where(F.col("prev_page").isNotNull() & (F.col("prev_page") != F.col("page")))
-    return moves.groupBy(F.col("prev_page").alias("from_endpoint"), F.col("page").alias("to_endpoint")).agg(
-        F.count(F.lit(1)).alias("transitions"),
+    """Counts of consecutive page pairs (from differs from to) within visits, and visits holding each pair.
+
+    Page views are cut into (client, gap-long unit) partitions, which never
+    split a visit, and ordered by (time, file_id, line_no) inside them. Each
+    view yields its pair with the previous view of the unit, and each unit
+    its first and last view. These few rows per unit are aggregated, then one
+    window per client over its units finds where visits start and adds the
+    pair that crosses from one unit into the next. One scan of the input.
+    """
+    t = F.col("event_time")
+    gap_us = gap_seconds * MICROS
+    views = page_views(records).where(t.isNotNull()).withColumn(
+        "_unit", F.unix_micros(floor_to_seconds(t, gap_seconds))
+    )
+    in_unit = Window.partitionBy("ip_address", "_unit").orderBy(t, F.col("file_id"), F.col("line_no"))
+    prev_page = F.lag("page").over(in_unit)
+    next_page = F.lead("page").over(in_unit)
+    pos = F.row_number().over(in_unit)
+
+    def item(kind: str, src, dst):
+        return F.struct(F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"), t.alias("t"))
+
+    marked = views.select("ip_address", "_unit", "page", t, prev_page.alias("_prev"), next_page.alias("_next"),
+                          pos.alias("_pos"))
+    items = F.array_compact(F.array(
+        F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("page")),
+               item("pair", F.col("_prev"), F.col("page"))),
+        F.when(F.col("_pos") == 1, item("first", F.lit(None).cast("string"), F.col("page"))),
+        F.when(F.col("_next").isNull(), item("last", F.lit(None).cast("string"), F.col("page"))),
+    ))
+    per_unit = (
+        marked.select("ip_address", "_unit", F.explode(items).alias("i"))
+        .groupBy("ip_address", "_unit", "i.kind", "i.src", "i.dst")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("i.t").alias("t"))
+    )
+    by_client = Window.partitionBy("ip_address").orderBy("_unit")
+    same_unit = by_client.rangeBetween(0, 0)
+    earlier = by_client.rangeBetween(Window.unboundedPreceding, -1)
+    so_far = by_client.rangeBetween(Window.unboundedPreceding, 0)
+    kind = F.col("kind")
+    u = per_unit.withColumn("_unit_first", F.max(F.when(kind == "first", F.col("t"))).over(same_unit))
+    u = u.withColumn("_prev_last", F.max(F.when(kind == "last", F.col("t"))).over(earlier))
+    u = u.withColumn("_prev_last_page", F.last(F.when(kind == "last", F.col("dst")), ignorenulls=True).over(earlier))
+    starts = F.col("_prev_last").isNull() | ((F.unix_micros("_unit_first") - F.unix_micros("_prev_last")) > gap_us)
+    u = u.withColumn("_starts", starts)
+    u = u.withColumn("session_start", F.max(F.when(F.col("_starts"), F.col("_unit_first"))).over(so_far))
+    # A pair row counts as it is; a unit's first view continuing a visit pairs with the last view before it.
+    src = F.when(kind == "pair", F.col("src")).when(
+        (kind == "first") & ~F.col("_starts") & (F.col("_prev_last_page") != F.col("dst")), F.col("_prev_last_page")
+    )
+    moves = u.select("ip_address", "session_start", src.alias("src"), "dst", "n").where(F.col("src").isNotNull())
+    return moves.groupBy(F.col("src").alias("from_endpoint"), F.col("dst").alias("to_endpoint")).agg(
+        F.sum("n").alias("transitions"),
         F.count_distinct("ip_address", "session_start").alias("sessions"),
     )
