@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from weblog_analytics.functions.grammar import format_line
 from weblog_analytics.sources.records import classify_lines, parse_lines, reject_lines
 
+# A made-up request line; each case below changes one thing in it.
 BASE = '192.0.2.1 - - [01/Jan/2024:00:00:00 +0000] "GET /a HTTP/1.1" 200 10'
 
 

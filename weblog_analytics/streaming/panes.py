@@ -150,10 +150,18 @@ class Monitor:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` step: merge, fold, snapshot, then publish scopes and comparisons."""
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = pane_keyed(batch, self.time_col, self.slide_s)
         prev = _read_or_none(spark, self._path("panes", batch_id - 1)) if batch_id > 0 else None
-        merged = _merge(prev, partial)
+        merged = _merge(prev, partial).persist()
         newest = merged.select(F.max("pane")).scalar()
         end = F.timestamp_micros(F.unix_micros(newest) + F.lit(self.slide_s * MICROS_PER_SECOND))
         start = F.timestamp_micros(F.unix_micros(end) - F.lit(self.length_s * MICROS_PER_SECOND))
@@ -172,6 +180,7 @@ class Monitor:
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(self._path(name, batch_id))
+        merged.unpersist()
 
     @staticmethod
     def scoped_keyed(snapshot: DataFrame) -> DataFrame:
