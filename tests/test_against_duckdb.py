@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from support import diff, duckdb_over, duckdb_rows, scale_dir, spark_rows
 
-from weblog_analytics.plans import analytics, batch_reports, export_jobs, feed_reports, sql_reports
+from weblog_analytics.plans import analytics, batch_reports, export_jobs, feed_reports, sql_reports, window_reports
 from weblog_analytics.streaming import ingest, running
 
 CASES = {
@@ -59,6 +59,25 @@ CASES = {
     "feed_to_table": (ingest.feed_to_table, feed_reports.DUCKDB_FEED_TO_TABLE),
     "window_log_report": (ingest.window_log_report, feed_reports.DUCKDB_WINDOW_LOG_REPORT),
     "traffic_monitor": (ingest.traffic_monitor, feed_reports.DUCKDB_TRAFFIC_MONITOR),
+    "line_count": (batch_reports.line_count, batch_reports.DUCKDB_LINE_COUNT),
+    "content_size_stats": (batch_reports.content_size_stats, batch_reports.DUCKDB_CONTENT_SIZE_STATS),
+    "response_code_counts": (batch_reports.response_code_counts, batch_reports.DUCKDB_RESPONSE_CODE_COUNTS),
+    "sql_content_size_stats": (sql_reports.sql_content_size_stats, sql_reports.DUCKDB_SQL_CONTENT_SIZE_STATS),
+    "sql_response_code_counts": (sql_reports.sql_response_code_counts, sql_reports.DUCKDB_SQL_RESPONSE_CODE_COUNTS),
+    "sql_frequent_ips": (sql_reports.sql_frequent_ips, sql_reports.DUCKDB_SQL_FREQUENT_IPS),
+    "sql_top_endpoints": (sql_reports.sql_top_endpoints, sql_reports.DUCKDB_SQL_TOP_ENDPOINTS),
+    "window_content_size_stats": (window_reports.window_content_size_stats,
+                                  window_reports.DUCKDB_WINDOW_CONTENT_SIZE_STATS),
+    "window_response_code_counts": (window_reports.window_response_code_counts,
+                                    window_reports.DUCKDB_WINDOW_RESPONSE_CODE_COUNTS),
+    "window_top_endpoints": (window_reports.window_top_endpoints, window_reports.DUCKDB_WINDOW_TOP_ENDPOINTS),
+    "window_sql_statistics": (window_reports.window_sql_statistics, window_reports.DUCKDB_WINDOW_STATISTICS),
+    "running_content_size_stats": (running.running_content_size_stats,
+                                   feed_reports.DUCKDB_RUNNING_CONTENT_SIZE_STATS),
+    "running_response_code_counts": (running.running_response_code_counts,
+                                     feed_reports.DUCKDB_RUNNING_RESPONSE_CODE_COUNTS),
+    "running_frequent_ips": (running.running_frequent_ips, feed_reports.DUCKDB_RUNNING_FREQUENT_IPS),
+    "running_top_endpoints": (running.running_top_endpoints, feed_reports.DUCKDB_RUNNING_TOP_ENDPOINTS),
 }
 
 # The minute detectors find nothing in the smaller sets, so they are checked where they fire.

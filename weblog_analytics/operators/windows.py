@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import MICROS_PER_SECOND, floor_to_seconds, seconds_of
+from weblog_analytics.operators import statistics
 from weblog_analytics.operators.statistics import merge_measures, size_measures, whole_division
 
 
@@ -94,3 +95,23 @@ def empty_windows(records: DataFrame, time_col: str, length: str = "30 seconds",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * MICROS_PER_SECOND)).alias("window_end"),
         F.lit(0).cast("bigint").alias("lines"),
     )
+
+
+def window_statistics(records: DataFrame, time_col: str = "event_time", length: str = "30 seconds",
+                      slide: str = "10 seconds") -> DataFrame:
+    """The four statistics per sliding window of ``time_col`` (windows with records only).
+
+    Keyed aggregates are built per slide-long pane and then spread over the
+    length / slide windows holding each pane, so records are aggregated once
+    however much the windows overlap.
+    """
+    length_s, slide_s = check_window(length, slide)
+    timed = records.where(F.col(time_col).isNotNull())
+    panes = statistics.keyed_aggregates(
+        timed.withColumn("pane", floor_to_seconds(F.col(time_col), slide_s)), by=["pane"]
+    )
+    spread = panes.select(F.explode(pane_windows(F.col("pane"), length_s, slide_s)).alias("window_start"),
+                          "dimension", "key", *statistics.KEYED_MEASURES)
+    stats = statistics.rank_and_cap(statistics.merge_keyed(spread, by=["window_start"]), by=["window_start"])
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * MICROS_PER_SECOND))
+    return stats.select("window_start", end.alias("window_end"), *statistics.STAT_COLUMNS)

@@ -136,6 +136,21 @@ def bottom_endpoints(spark: SparkSession, data_dir: str, k: int = statistics.TOP
     return counts.bottom_endpoints(line_records(spark, data_dir), k)
 
 
+def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of requests (valid lines), as one row."""
+    return line_records(spark, data_dir).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def content_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and the sum, minimum, maximum and truncated average of response sizes, as one row."""
+    return statistics.size_totals(line_records(spark, data_dir))
+
+
+def response_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per response code."""
+    return counts.counts_by(line_records(spark, data_dir), "response_code")
+
+
 # Independent DuckDB statement of the report over all lines, for tests.
 DUCKDB_BATCH_LOG_REPORT = (
     "WITH " + rec.DUCKDB_RECORDS_CTE.replace("{lines}", "access_lines") + ","
@@ -177,3 +192,11 @@ DUCKDB_BOTTOM_ENDPOINTS = _RECORDS + """
 SELECT CAST(row_number() OVER (ORDER BY count(*), endpoint) AS INTEGER) AS rank, endpoint, count(*) AS hits
 FROM records GROUP BY endpoint ORDER BY rank LIMIT 10
 """
+
+DUCKDB_LINE_COUNT = _RECORDS + "SELECT count(*) AS lines FROM records"
+DUCKDB_CONTENT_SIZE_STATS = _RECORDS + """
+SELECT count(*) AS hits, CAST(sum(content_size) AS BIGINT) AS size_sum, min(content_size) AS size_min,
+       max(content_size) AS size_max, CAST(sum(content_size) // count(*) AS BIGINT) AS size_avg
+FROM records
+"""
+DUCKDB_RESPONSE_CODE_COUNTS = _RECORDS + "SELECT response_code, count(*) AS hits FROM records GROUP BY 1"

@@ -182,3 +182,10 @@ DUCKDB_TRAFFIC_MONITOR = (
     .replace("{group_all}", "GROUP BY scope")
     + "SELECT * FROM statistics"
 )
+
+DUCKDB_RUNNING_CONTENT_SIZE_STATS = "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'all'"
+DUCKDB_RUNNING_RESPONSE_CODE_COUNTS = (
+    "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'response_code'"
+)
+DUCKDB_RUNNING_FREQUENT_IPS = "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'ip_address'"
+DUCKDB_RUNNING_TOP_ENDPOINTS = "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'endpoint'"

@@ -120,6 +120,59 @@ def run_watermarked_window_counts(
     return fd.run(writer, f"{work_dir}/checkpoint", None)
 
 
+def run_running_statistic(
+    spark: SparkSession,
+    feed_path: str,
+    work_dir: str,
+    dimension: str,
+    refresh_seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
+    dedup_delay: str | None = None,
+):
+    """Start a running job for one statistic ('all', 'response_code', 'ip_address' or 'endpoint').
+
+    Only that statistic's keys are kept in the state store.
+    """
+    keyed = keyed_rows(_records(spark, feed_path, max_files_per_trigger, dedup_delay)).where(
+        F.col("dimension") == dimension
+    )
+    totals = keyed.groupBy("dimension", "key").agg(*statistics.size_measures())
+
+    def ranked_statistic(batch: DataFrame) -> DataFrame:
+        return statistics.rank_and_cap(batch).where(F.col("dimension") == dimension)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(
+        publish_per_batch(f"{work_dir}/published", ranked_statistic)
+    )
+    return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
+
+
+def _running_statistic(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
+    work = run_dir(spark, f"running-{dimension}")
+    run_running_statistic(spark, _feed_path(data_dir), work, dimension)
+    return fd.latest_batch(spark.read.parquet(f"{work}/published"))
+
+
+def running_content_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and response sizes over the whole feed so far (true all-time extremes)."""
+    return _running_statistic(spark, data_dir, "all")
+
+
+def running_response_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per response code over the whole feed so far; codes stay once seen."""
+    return _running_statistic(spark, data_dir, "response_code")
+
+
+def running_frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses whose running count exceeds 10 (at most 100); the threshold applies to the totals."""
+    return _running_statistic(spark, data_dir, "ip_address")
+
+
+def running_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 most requested endpoints over the whole feed so far."""
+    return _running_statistic(spark, data_dir, "endpoint")
+
+
 def _feed_path(data_dir: str) -> str:
     return fd.table_stream_path(data_dir, "feed_lines")
 
