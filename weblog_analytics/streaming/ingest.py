@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from weblog_analytics.functions.timebuckets import seconds_of
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources.records import RECORD_COLUMNS
+from weblog_analytics.sources.text import numbered_lines
 from weblog_analytics.streaming import feed as fd
 from weblog_analytics.streaming.panes import Monitor, WindowReport
 from weblog_analytics.workspace import run_dir
 
 
-def _split_valid(classified: DataFrame, out_dir: str, quarantine_dir: str, keep: list[str]):
+def _split_valid(out_dir: str, quarantine_dir: str, keep: list[str]):
     """A foreachBatch step writing valid rows and rejects of a classified batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +43,7 @@ def run_feed_to_table(spark: SparkSession, feed_path: str, work_dir: str, refres
     keep = list(fd.FEED_KEEP)
     classified = rec.classify_lines(stream, keep=[*keep, "value"])
     writer = classified.writeStream.foreachBatch(
-        _split_valid(classified, f"{work_dir}/table", f"{work_dir}/quarantine", keep)
+        _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep)
     )
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
@@ -59,14 +60,9 @@ def landed_lines(spark: SparkSession, landing_dir: str, registry: DataFrame,
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_dir).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"file_id=(\d+)", 1).cast("long").alias("file_id"),
-        F.split(F.col("value"), "\n").alias("_lines"),
-    )
-    lines = files.select("file_id", F.posexplode("_lines").alias("_pos", "value"), F.size("_lines").alias("_n"))
-    # A file ends with a line break, which leaves one empty piece after the last line.
-    numbered = lines.where(F.col("_pos") < F.col("_n") - 1).select(
-        "file_id", (F.col("_pos") + 1).cast("int").alias("line_no"), "value"
+    lines = numbered_lines(reader.load(landing_dir))
+    numbered = lines.select(
+        F.regexp_extract(F.col("file_path"), r"file_id=(\d+)", 1).cast("long").alias("file_id"), "line_no", "value"
     )
     return numbered.join(registry.select("file_id", "path", "modified_at"), "file_id")
 
@@ -78,7 +74,7 @@ def run_directory_ingest(spark: SparkSession, landing_dir: str, registry: DataFr
     keep = ["file_id", "line_no", "path"]
     classified = rec.classify_lines(lines, keep=[*keep, "value"])
     writer = classified.writeStream.foreachBatch(
-        _split_valid(classified, f"{work_dir}/table", f"{work_dir}/quarantine", keep)
+        _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep)
     )
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
@@ -93,9 +89,13 @@ def run_directory_stream_report(spark: SparkSession, landing_dir: str, registry:
     report = WindowReport(f"{work_dir}/windows", "modified_at", seconds_of(length), seconds_of(slide))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "value")
-        bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
-        report.process(batch.where(F.col("reason").isNull()), batch_id)
+        batch = batch.persist()
+        try:
+            bad = batch.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "value")
+            bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
+            report.process(batch.where(F.col("reason").isNull()), batch_id)
+        finally:
+            batch.unpersist()
 
     fd.run(classified.writeStream.foreachBatch(step), f"{work_dir}/checkpoint", refresh_seconds)
     return report
