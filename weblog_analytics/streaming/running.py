@@ -2,9 +2,19 @@
 
 The counts are streaming aggregations: Spark combines each micro-batch's rows
 per key before the state update and keeps the totals in the checkpoint, so a
-stopped job resumes with its totals intact. Ranking is not incremental, so
-each trigger's complete totals are ranked in ``foreachBatch`` and published
-to a folder per batch (a replayed batch rewrites its own folder).
+stopped job resumes with its totals intact.
+
+The ranked lists are kept up to date from the update-mode output, which holds
+only the keys that changed in a micro-batch, with their full totals. Counts
+never decrease, so a key can enter a top list only when it changes: the new
+lists are the old lists merged with the changed keys, re-ranked and capped.
+Each trigger therefore costs the changed keys plus the lists, not every key
+ever seen. The least requested endpoints are the exception (a key leaves the
+bottom when it grows, and any quiet key may take its place), so that job
+ranks the complete totals.
+
+Every trigger publishes to a folder per micro-batch; a replayed batch
+rewrites its own folder from the previous batch's lists.
 """
 
 from __future__ import annotations
@@ -12,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
 from weblog_analytics.operators import counts, statistics
 from weblog_analytics.streaming import feed as fd
 from weblog_analytics.workspace import run_dir
@@ -39,6 +51,42 @@ def _records(spark: SparkSession, feed_path: str, max_files_per_trigger: int | N
     return fd.feed_records(fd.unique_messages(stream, dedup_delay))
 
 
+class TopLists:
+    """All-time statistics (totals, codes, frequent addresses, top endpoints) maintained per micro-batch."""
+
+    def __init__(self, root: str, published: str = "published", dimension: str | None = None):
+        self.root = root
+        self.published = published
+        self.dimension = dimension
+
+    def _kept(self, batch_id: int) -> str:
+        return f"{self.root}/kept/batch_id={batch_id}"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` step over update-mode totals of (dimension, key)."""
+        spark = batch.sparkSession
+        changed = batch.select("dimension", "key", *statistics.KEYED_MEASURES)
+        kept = changed
+        if batch_id > 0:
+            try:
+                prev = spark.read.parquet(self._kept(batch_id - 1))
+                kept = prev.join(changed.select("dimension", "key"), ["dimension", "key"], "left_anti").unionByName(
+                    changed
+                )
+            except AnalysisException:
+                kept = changed
+        kept = kept.persist()
+        stats = statistics.rank_and_cap(kept)
+        if self.dimension is not None:
+            stats = stats.where(F.col("dimension") == self.dimension)
+        stats = stats.persist()
+        stats.write.mode("overwrite").parquet(f"{self.root}/{self.published}/batch_id={batch_id}")
+        listed = kept.join(stats.select("dimension", "key"), ["dimension", "key"], "left_semi")
+        listed.write.mode("overwrite").parquet(self._kept(batch_id))
+        stats.unpersist()
+        kept.unpersist()
+
+
 def publish_per_batch(out_dir: str, transform):
     """A foreachBatch function writing ``transform(batch)`` to ``out_dir/batch_id=<id>``."""
 
@@ -58,9 +106,7 @@ def run_running_log_report(
 ):
     """Start the all-time report; each trigger publishes the ranked statistics under ``work_dir/published``."""
     keyed = running_keyed(_records(spark, feed_path, max_files_per_trigger, dedup_delay))
-    writer = keyed.writeStream.outputMode("complete").foreachBatch(
-        publish_per_batch(f"{work_dir}/published", statistics.rank_and_cap)
-    )
+    writer = keyed.writeStream.outputMode("update").foreachBatch(TopLists(work_dir).process)
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
 
@@ -90,9 +136,7 @@ def run_stream_snapshots(
 ):
     """Start a job that hands the current statistics to ``work_dir/snapshots`` on every trigger."""
     keyed = running_keyed(_records(spark, feed_path, max_files_per_trigger, None))
-    writer = keyed.writeStream.outputMode("complete").foreachBatch(
-        publish_per_batch(f"{work_dir}/snapshots", statistics.rank_and_cap)
-    )
+    writer = keyed.writeStream.outputMode("update").foreachBatch(TopLists(work_dir, "snapshots").process)
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
 
@@ -137,13 +181,7 @@ def run_running_statistic(
         F.col("dimension") == dimension
     )
     totals = keyed.groupBy("dimension", "key").agg(*statistics.size_measures())
-
-    def ranked_statistic(batch: DataFrame) -> DataFrame:
-        return statistics.rank_and_cap(batch).where(F.col("dimension") == dimension)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        publish_per_batch(f"{work_dir}/published", ranked_statistic)
-    )
+    writer = totals.writeStream.outputMode("update").foreachBatch(TopLists(work_dir, dimension=dimension).process)
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
 
