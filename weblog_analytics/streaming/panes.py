@@ -170,7 +170,7 @@ class Monitor:
         )
         folded.write.mode("overwrite").parquet(self._path("panes", batch_id))
         snapshot = spark.read.parquet(self._path("panes", batch_id))
-        keyed = self.scoped_keyed(snapshot)
+        keyed = self.scoped_keyed(snapshot).persist()
         outputs = {
             "scopes": self.scope_statistics(keyed),
             "compare_size_stats": compare.compare_size_stats(keyed),
@@ -180,6 +180,7 @@ class Monitor:
         }
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(self._path(name, batch_id))
+        keyed.unpersist()
         merged.unpersist()
 
     @staticmethod
