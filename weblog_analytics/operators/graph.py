@@ -25,7 +25,7 @@ def pagerank(
     dst: str = "to_endpoint",
     weight: str = "transitions",
     damping: float = 0.85,
-    relative_tolerance: float = 1e-6,
+    relative_tolerance: float = 1e-4,
     max_iterations: int = 500,
     checkpoint_every: int = 10,
 ) -> DataFrame:
