@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblog_analytics.functions.timebuckets import utc_day
 from weblog_analytics.operators import counts, statistics
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
@@ -91,8 +92,9 @@ def parse_access_lines(
     """Store the typed records as parquet, and the invalid lines as a quarantine, for repeated analysis.
 
     Both come from one pass over the lines: every line is classified once and
-    written under ``status=valid`` or ``status=rejected`` of one folder; the
-    two partitions are the typed table and the quarantine.
+    written under ``status=valid`` or ``status=rejected`` of one folder, the
+    valid records further split by the UTC day of their time (``day=``), so
+    a later job on one day reads one folder.
     """
     out_dir = out_dir or run_dir(spark, "records")
     lines = tables.access_lines(spark, data_dir)
@@ -101,8 +103,9 @@ def parse_access_lines(
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+        utc_day(F.col("event_time")).alias("day"),
     )
-    classified.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    classified.write.mode("overwrite").partitionBy("status", "day").parquet(out_dir)
     if rejects_dir:
         rejected = spark.read.parquet(f"{out_dir}/status=rejected")
         rejected.select("file_id", "line_no", "reason", "value").write.mode("overwrite").parquet(rejects_dir)

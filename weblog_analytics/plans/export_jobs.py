@@ -75,21 +75,29 @@ def nightly_daily_report(
     day: dt.date | str | None = None,
     table_dir: str | None = None,
     rejects_dir: str | None = None,
+    records_dir: str | None = None,
 ) -> DataFrame:
     """Publish one UTC day's statistics into a lasting table partitioned by day.
 
     Lines of the day are taken from every file; other days' lines are left
     out. Only the day's partition is replaced, so reruns and late files
     rewrite that day and leave the others untouched. Without ``day`` the
-    latest day with records is processed.
+    latest day with records is processed. Given ``records_dir`` (the output
+    of ``parse_access_lines``), only that day's folder of typed records is
+    read; otherwise the raw lines are parsed and their rejects quarantined.
     """
-    lines = tables.access_lines(spark, data_dir)
-    records = rec.parse_lines(lines).where(F.col("event_time").isNotNull())
-    dated = records.withColumn("day", utc_day(F.col("event_time")))
+    if records_dir is None:
+        lines = tables.access_lines(spark, data_dir)
+        records = rec.parse_lines(lines).where(F.col("event_time").isNotNull())
+        dated = records.withColumn("day", utc_day(F.col("event_time")))
+    else:
+        lines = None
+        dated = spark.read.parquet(f"{records_dir}/status=valid").where(F.col("day").isNotNull())
     if day is None:
         day = dated.agg(F.max("day")).first()[0]
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    write_rejects(lines, rejects_dir or run_dir(spark, f"nightly-rejects-{day}"))
+    if lines is not None:
+        write_rejects(lines, rejects_dir or run_dir(spark, f"nightly-rejects-{day}"))
     table_dir = table_dir or run_dir(spark, "published-daily-statistics")
     stats = statistics.log_statistics(dated.where(F.col("day") == F.lit(day)), by=["day"])
     exports.publish_partition(stats, table_dir, "day")
