@@ -37,21 +37,10 @@ FIELDS = (
 # its nine groups joined by single spaces, with date_time moved last because
 # it is the only group that may itself hold whitespace; a split with limit 9
 # then recovers the groups. On no match the second alternative takes the
-# whole line and every group is empty, so the first part is ''.
+# whole line and every group is empty, so the first part is ''. The parts
+# come out as: ip, identd, user, method, endpoint, protocol, code, size, date.
 _REWRITE_PATTERN = "(?s)^(?:" + LINE_PATTERN[1:] + ".*|.*)$"
 _REWRITE_TEMPLATE = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
-_PART_OF_FIELD = {
-    "ip_address": 0,
-    "client_identd": 1,
-    "user_id": 2,
-    "method": 3,
-    "endpoint": 4,
-    "protocol": 5,
-    "response_code": 6,
-    "content_size": 7,
-    "date_time": 8,
-}
-
 REJECT_NO_MATCH = "no_match"
 REJECT_SIZE_OVERFLOW = "size_overflow"
 
@@ -67,22 +56,6 @@ def event_time_of(date_time: Column) -> Column:
     return F.try_to_timestamp(date_time, F.lit(TIME_FORMAT))
 
 
-def parsed_fields(parts: Column) -> list[Column]:
-    """Typed record columns (nine fields, ``event_time``, then ``_matched``) from ``line_parts``."""
-    cols = []
-    for name in FIELDS:
-        raw = parts[_PART_OF_FIELD[name]]
-        if name == "response_code":
-            cols.append(raw.try_cast("int").alias(name))
-        elif name == "content_size":
-            cols.append(raw.try_cast("bigint").alias(name))
-        else:
-            cols.append(raw.alias(name))
-    cols.append(event_time_of(parts[_PART_OF_FIELD["date_time"]]).alias("event_time"))
-    cols.append((parts[0] != "").alias("_matched"))
-    return cols
-
-
 def reject_reason(matched: Column, content_size: Column) -> Column:
     """Why a line is invalid, or null when it is valid."""
     return (

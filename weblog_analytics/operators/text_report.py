@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Section names and line labels of the published text.
-SECTIONS = ("content_size", "response_codes", "frequent_ips", "top_endpoints")
+# Line labels of the published text.
 SIZE_LINE = "Content Size Avg: %s, Min: %s, Max: %s"
 CODES_LABEL = "Response code counts: "
 IPS_LABEL = "IPAddresses > 10 times: "
