@@ -41,6 +41,7 @@ FIELDS = (
 # come out as: ip, identd, user, method, endpoint, protocol, code, size, date.
 _REWRITE_PATTERN = "(?s)^(?:" + LINE_PATTERN[1:] + ".*|.*)$"
 _REWRITE_TEMPLATE = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
+
 REJECT_NO_MATCH = "no_match"
 REJECT_SIZE_OVERFLOW = "size_overflow"
 
