@@ -32,7 +32,8 @@ def redelivered_files(log_files: DataFrame, lines: DataFrame) -> DataFrame:
     order-aware hash sums) computed with one aggregate, so no file is ever
     compared with every other. Each candidate copy is then checked line by
     line against its group's original (earliest modified_at, then smallest
-    file_id), which keeps the answer exact.
+    file_id), which keeps the answer exact; only the lines of candidate
+    copies and of their originals take part in that comparison.
     """
     digests = _line_digest_parts(lines).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"),
@@ -46,7 +47,8 @@ def redelivered_files(log_files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     candidates = ordered.where(F.col("_pos") > 1).select("file_id", "original_file_id", "path", "_n")
     copy_lines = lines.select("file_id", "line_no", "value").join(candidates.select("file_id", "original_file_id"), "file_id")
-    orig_lines = lines.select(
+    originals = candidates.select(F.col("original_file_id").alias("file_id")).distinct()
+    orig_lines = lines.join(originals, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("value").alias("_orig_value")
     )
     matched = copy_lines.join(orig_lines, ["original_file_id", "line_no"]).where(
