@@ -58,20 +58,27 @@ def test_sessions_match_brute_force_across_buckets(spark):
         assert Counter({(r.ip_address, r.start): r["count"] for r in got.collect()}) == expected, bucket
 
 
-def test_transitions_pairs_across_buckets(spark):
+def test_transitions_follow_visits_of_all_requests(spark):
     rows = visits(seed=5)
     df = spark.createDataFrame(rows, SCHEMA)
-    fine = sessions.endpoint_transitions(df)
-    moves = Counter()
-    views = [r for r in rows if r[3] == "GET" and 200 <= r[5] <= 399]
-    for ip in {r[2] for r in views}:
-        mine = sorted((r for r in views if r[2] == ip), key=lambda r: (r[7], r[0], r[1]))
-        for a, b in zip(mine, mine[1:]):
-            if (b[7] - a[7]).total_seconds() <= 1800:
-                pa, pb = a[4].split("?")[0], b[4].split("?")[0]
-                if pa != pb:
-                    moves[(pa, pb)] += 1
-    assert Counter({(r.from_endpoint, r.to_endpoint): r.transitions for r in fine.collect()}) == moves
+    got = sessions.endpoint_transitions(df)
+    moves, holders = Counter(), {}
+    for ip in {r[2] for r in rows}:
+        mine = sorted((r for r in rows if r[2] == ip), key=lambda r: (r[7], r[0], r[1]))
+        visit, prev_time, prev_view = 0, None, None
+        for r in mine:
+            if prev_time is not None and (r[7] - prev_time).total_seconds() > 1800:
+                visit, prev_view = visit + 1, None
+            prev_time = r[7]
+            if r[3] == "GET" and 200 <= r[5] <= 399:
+                page = r[4].split("?")[0]
+                if prev_view is not None and prev_view != page:
+                    moves[(prev_view, page)] += 1
+                    holders.setdefault((prev_view, page), set()).add((ip, visit))
+                prev_view = page
+    assert Counter({(r.from_endpoint, r.to_endpoint): r.transitions for r in got.collect()}) == moves
+    assert {(r.from_endpoint, r.to_endpoint): r.sessions for r in got.collect()} == {
+        k: len(v) for k, v in holders.items()}
 
 
 def test_pagerank_matches_dense_power_iteration(spark):

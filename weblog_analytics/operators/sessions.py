@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import floor_to_seconds
@@ -144,63 +144,82 @@ def client_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ).select("ip_address", "session_start", "session_end", "requests", "endpoints", "bytes")
 
 
-def page_views(records: DataFrame) -> DataFrame:
-    """Successful GET requests with the endpoint cut before '?': the moves a visitor makes."""
-    ok = (F.col("method") == "GET") & (F.col("response_code") >= 200) & (F.col("response_code") <= 399)
-    return records.where(ok).withColumn("page", F.substring_index(F.col("endpoint"), "?", 1))
+def is_page_view() -> Column:
+    """Successful GET requests: the moves a visitor makes between pages."""
+    return (F.col("method") == "GET") & (F.col("response_code") >= 200) & (F.col("response_code") <= 399)
 
 
 def endpoint_transitions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Counts of consecutive page pairs (from differs from to) within visits, and visits holding each pair.
-
-    Page views are cut into (client, gap-long unit) partitions, which never
-    split a visit, and ordered by (time, file_id, line_no) inside them. Each
-    view yields its pair with the previous view of the unit, and each unit
-    its first and last view. These few rows per unit are aggregated, then one
-    window per client over its units finds where visits start and adds the
-    pair that crosses from one unit into the next. One scan of the input.
+    """Counts of consecutive page views (from differs from to) within visits, and visits holding each pair.
+
+    Visits are those of ``client_sessions``, cut by all requests; inside a
+    visit only successful GET requests count, with the endpoint taken before
+    '?', in (time, file_id, line_no) order. Requests are grouped in
+    (client, gap-long unit) partitions, which never split a visit; each view
+    yields its pair with the previous view of the unit, each unit its first
+    and last view and its time span. These few rows per unit are aggregated,
+    then one window per client over its units finds where visits start and
+    adds the pair that crosses from one unit's last view to the next view.
+    One scan of the input.
     """
     t = F.col("event_time")
     gap_us = gap_seconds * MICROS
-    views = page_views(records).where(t.isNotNull()).withColumn(
-        "_unit", F.unix_micros(floor_to_seconds(t, gap_seconds))
+    timed = records.where(t.isNotNull()).select(
+        "ip_address", "file_id", "line_no", t,
+        is_page_view().alias("_view"),
+        F.substring_index(F.col("endpoint"), "?", 1).alias("page"),
+        F.unix_micros(floor_to_seconds(t, gap_seconds)).alias("_unit"),
     )
     in_unit = Window.partitionBy("ip_address", "_unit").orderBy(t, F.col("file_id"), F.col("line_no"))
-    prev_page = F.lag("page").over(in_unit)
-    next_page = F.lead("page").over(in_unit)
-    pos = F.row_number().over(in_unit)
+    view_page = F.when(F.col("_view"), F.col("page"))
+    before = in_unit.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_unit.rowsBetween(1, Window.unboundedFollowing)
+    marked = timed.select(
+        "ip_address", "_unit", t, "_view", "page",
+        F.last(view_page, ignorenulls=True).over(before).alias("_prev"),
+        F.first(view_page, ignorenulls=True).over(after).alias("_next"),
+    )
 
     def item(kind: str, src, dst):
         return F.struct(F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"), t.alias("t"))
 
-    marked = views.select("ip_address", "_unit", "page", t, prev_page.alias("_prev"), next_page.alias("_next"),
-                          pos.alias("_pos"))
+    none = F.lit(None).cast("string")
+    view = F.col("_view")
     items = F.array_compact(F.array(
-        F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("page")),
+        item("span", none, none),
+        F.when(view & F.col("_prev").isNotNull() & (F.col("_prev") != F.col("page")),
                item("pair", F.col("_prev"), F.col("page"))),
-        F.when(F.col("_pos") == 1, item("first", F.lit(None).cast("string"), F.col("page"))),
-        F.when(F.col("_next").isNull(), item("last", F.lit(None).cast("string"), F.col("page"))),
+        F.when(view & F.col("_prev").isNull(), item("first", none, F.col("page"))),
+        F.when(view & F.col("_next").isNull(), item("last", none, F.col("page"))),
     ))
     per_unit = (
         marked.select("ip_address", "_unit", F.explode(items).alias("i"))
         .groupBy("ip_address", "_unit", "i.kind", "i.src", "i.dst")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("i.t").alias("t"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("i.t").alias("t"), F.max("i.t").alias("t_max"))
     )
     by_client = Window.partitionBy("ip_address").orderBy("_unit")
     same_unit = by_client.rangeBetween(0, 0)
     earlier = by_client.rangeBetween(Window.unboundedPreceding, -1)
     so_far = by_client.rangeBetween(Window.unboundedPreceding, 0)
     kind = F.col("kind")
-    u = per_unit.withColumn("_unit_first", F.max(F.when(kind == "first", F.col("t"))).over(same_unit))
-    u = u.withColumn("_prev_last", F.max(F.when(kind == "last", F.col("t"))).over(earlier))
-    u = u.withColumn("_prev_last_page", F.last(F.when(kind == "last", F.col("dst")), ignorenulls=True).over(earlier))
+    u = per_unit.select(
+        "*",
+        F.max(F.when(kind == "span", F.col("t"))).over(same_unit).alias("_unit_first"),
+        F.max(F.when(kind == "span", F.col("t_max"))).over(earlier).alias("_prev_last"),
+        F.max(F.when(kind == "last", F.col("t"))).over(earlier).alias("_prev_view_t"),
+        F.last(F.when(kind == "last", F.col("dst")), ignorenulls=True).over(earlier).alias("_prev_view_page"),
+    )
     starts = F.col("_prev_last").isNull() | ((F.unix_micros("_unit_first") - F.unix_micros("_prev_last")) > gap_us)
     u = u.withColumn("_starts", starts)
     u = u.withColumn("session_start", F.max(F.when(F.col("_starts"), F.col("_unit_first"))).over(so_far))
-    # A pair row counts as it is; a unit's first view continuing a visit pairs with the last view before it.
-    src = F.when(kind == "pair", F.col("src")).when(
-        (kind == "first") & ~F.col("_starts") & (F.col("_prev_last_page") != F.col("dst")), F.col("_prev_last_page")
+    # A pair row counts as it is; a unit's first view pairs with the view before it when that one
+    # lies in the same visit, that is, at or after the visit's first request.
+    crosses = (
+        (kind == "first")
+        & (F.col("_prev_view_t") >= F.col("session_start"))
+        & (F.col("_prev_view_page") != F.col("dst"))
     )
+    src = F.when(kind == "pair", F.col("src")).when(crosses, F.col("_prev_view_page"))
     moves = u.select("ip_address", "session_start", src.alias("src"), "dst", "n").where(F.col("src").isNotNull())
     return moves.groupBy(F.col("src").alias("from_endpoint"), F.col("dst").alias("to_endpoint")).agg(
         F.sum("n").alias("transitions"),

@@ -289,13 +289,12 @@ SELECT ip_address, min(event_time) AS session_start, max(event_time) AS session_
 FROM n GROUP BY ip_address, sid
 """
 
-DUCKDB_ENDPOINT_TRANSITIONS = _RECORDS + """
-, views AS (SELECT * REPLACE (split_part(endpoint, '?', 1) AS endpoint) FROM records
-            WHERE method = 'GET' AND response_code BETWEEN 200 AND 399)
-""" + _SESSIONS.replace("{src}", "views") + """
-, m AS (SELECT ip_address, sid, endpoint,
-               lag(endpoint) OVER (PARTITION BY ip_address, sid ORDER BY event_time, file_id, line_no) AS prev_endpoint
-        FROM n)
+DUCKDB_ENDPOINT_TRANSITIONS = _RECORDS + _SESSIONS.replace("{src}", "records") + """
+, views AS (SELECT * REPLACE (split_part(endpoint, '?', 1) AS endpoint) FROM n
+            WHERE method = 'GET' AND response_code BETWEEN 200 AND 399),
+m AS (SELECT ip_address, sid, endpoint,
+             lag(endpoint) OVER (PARTITION BY ip_address, sid ORDER BY event_time, file_id, line_no) AS prev_endpoint
+      FROM views)
 SELECT prev_endpoint AS from_endpoint, endpoint AS to_endpoint, count(*) AS transitions,
        count(DISTINCT (ip_address, sid)) AS sessions
 FROM m WHERE prev_endpoint IS NOT NULL AND prev_endpoint <> endpoint GROUP BY 1, 2
