@@ -105,3 +105,14 @@ def test_larger_scale(spark, name):
     got = spark_rows(job(spark, scale_dir("sf0.1")))
     assert len(got) > 0
     _check(spark, scale_dir("sf0.1"), job, sql)
+
+# The odd tables hold nulls, repeated rows and repeated keys.
+ODD = ["batch_log_report", "parse_access_lines", "reject_lines", "feed_to_table", "compare_size_stats",
+       "compare_frequent_ips", "file_audit", "redelivered_files", "client_sessions", "endpoint_transitions",
+       "late_feed_lines", "window_empty_intervals", "database_import_report", "running_log_report"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_odd_tables(spark, name):
+    job, sql = CASES[name]
+    _check(spark, scale_dir("odd"), job, sql)
