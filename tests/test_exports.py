@@ -36,3 +36,22 @@ def test_parse_once_splits_valid_records_by_day(spark, scratch):
     assert one_day.count() == typed.where(F.to_date(F.col("event_time")).isNotNull()).where(
         F.date_from_unix_date((F.unix_seconds("event_time") / 86400).cast("int")) == F.lit(dt.date(2024, 3, 10))
     ).count()
+
+
+def test_bulk_formats_keep_awkward_values(spark, scratch):
+    import pytest
+
+    from weblog_analytics.sinks import exports
+
+    # Made-up records with quotes, commas, line breaks, raw UTF-8, a long query string and nulls.
+    rows = [
+        (1, 1, '/a?q="x",y', "café 日本", dt.datetime(2024, 3, 4, 5, 6, 7, 123456)),
+        (1, 2, "/b\r\nc", None, None),
+        (2, 1, "/" + "k=v&" * 500, "", dt.datetime(1970, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "file_id long, line_no int, endpoint string, user_id string, event_time timestamp")
+    for fmt in exports.BULK_FORMATS:
+        back = exports.export_bulk(df, f"{scratch}/{fmt}", fmt)
+        assert sorted(back.collect()) == sorted(df.collect()), fmt
+    with pytest.raises(ValueError):
+        exports.write_bulk(df, f"{scratch}/x", "xml")

@@ -7,7 +7,7 @@ they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,9 @@ from weblog_analytics.functions.grammar import format_line
 BULK_FORMATS = ("parquet", "orc", "csv", "json")
 
 # Text options that make csv and json round trips exact: RFC 4180 quoting
-# (a quote inside a value is doubled), quoted fields may span lines, and
-# timestamps keep microseconds and their offset.
+# (a quote inside a value is doubled), quoted fields may span lines, null
+# written as \N as database bulk loaders expect (so an empty text stays
+# empty), and timestamps keep microseconds and their offset.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CSV_OPTIONS = {
     "header": "true",
@@ -25,7 +26,7 @@ _CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "timestampFormat": _TIMESTAMP_FORMAT,
-    "nullValue": None,
+    "nullValue": "\\N",
 }
 _JSON_OPTIONS = {"timestampFormat": _TIMESTAMP_FORMAT}
 
@@ -54,22 +55,34 @@ def read_bulk(spark: SparkSession, in_dir: str, fmt: str, schema: T.StructType)
     return reader.load(in_dir).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def content_fingerprint(df: DataFrame) -> tuple[int, int]:
-    """Row count and an order-free hash sum of every row, computed in one distributed aggregate."""
+def _fingerprint_columns(df: DataFrame) -> list:
     h = F.xxhash64(*[F.col(c) for c in df.columns])
-    row = df.agg(
+    return [
         F.count(F.lit(1)).alias("n"),
         F.sum(F.shiftrightunsigned(h, 32)).alias("hi"),
         F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lo"),
-    ).first()
+    ]
+
+
+def _as_fingerprint(row) -> tuple[int, int]:
     return int(row["n"]), int((row["hi"] or 0) * (1 << 32) + (row["lo"] or 0))
 
 
+def content_fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Row count and an order-free hash sum of every row, computed in one distributed aggregate."""
+    return _as_fingerprint(df.agg(*_fingerprint_columns(df)).first())
+
+
 def export_bulk(df: DataFrame, out_dir: str, fmt: str) -> DataFrame:
-    """Write ``df`` in a bulk-load format, read it back with the same schema and check it is unchanged."""
-    write_bulk(df, out_dir, fmt)
+    """Write ``df`` in a bulk-load format, read it back with the same schema and check it is unchanged.
+
+    The source's fingerprint is observed while it is written, so the source
+    is computed once; only the written copy is read again.
+    """
+    observation = Observation("bulk-export")
+    write_bulk(df.observe(observation, *_fingerprint_columns(df)), out_dir, fmt)
     back = read_bulk(df.sparkSession, out_dir, fmt, df.schema)
-    if content_fingerprint(back) != content_fingerprint(df):
+    if content_fingerprint(back) != _as_fingerprint(observation.get):
         raise RuntimeError(f"the {fmt} export in {out_dir} does not read back to the same rows")
     return back
 
