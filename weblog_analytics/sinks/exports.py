@@ -7,7 +7,7 @@ they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,13 +76,12 @@ def content_fingerprint(df: DataFrame) -> tuple[int, int]:
 def export_bulk(df: DataFrame, out_dir: str, fmt: str) -> DataFrame:
     """Write ``df`` in a bulk-load format, read it back with the same schema and check it is unchanged.
 
-    The source's fingerprint is observed while it is written, so the source
-    is computed once; only the written copy is read again.
+    The check compares row counts and order-free hash sums of the source and
+    of the written copy, each one distributed aggregate.
     """
-    observation = Observation("bulk-export")
-    write_bulk(df.observe(observation, *_fingerprint_columns(df)), out_dir, fmt)
+    write_bulk(df, out_dir, fmt)
     back = read_bulk(df.sparkSession, out_dir, fmt, df.schema)
-    if content_fingerprint(back) != _as_fingerprint(observation.get):
+    if content_fingerprint(back) != content_fingerprint(df):
         raise RuntimeError(f"the {fmt} export in {out_dir} does not read back to the same rows")
     return back
 
