@@ -55,3 +55,13 @@ def test_bulk_formats_keep_awkward_values(spark, scratch):
         assert sorted(back.collect()) == sorted(df.collect()), fmt
     with pytest.raises(ValueError):
         exports.write_bulk(df, f"{scratch}/x", "xml")
+
+
+def test_report_from_stored_records_equals_report_from_text(spark, scratch):
+    data_dir = scale_dir("sf0.01")
+    records = f"{scratch}/records"
+    batch_reports.parse_access_lines(spark, data_dir, out_dir=records)
+    for pattern in ("*", "*/web-00-1/*"):
+        stored = batch_reports.batch_log_report(spark, data_dir, pattern, records_dir=records)
+        text = batch_reports.batch_log_report(spark, data_dir, pattern, on_error="drop")
+        assert spark_rows(stored) == spark_rows(text)

@@ -39,18 +39,23 @@ def glob_regex(pattern: str) -> str:
     return "(?s)^" + "".join(out) + "$"
 
 
-def lines_of_matching_files(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
-    """Lines of the files whose path matches ``pattern``.
+def only_matching_files(spark: SparkSession, data_dir: str, df: DataFrame, pattern: str = "*") -> DataFrame:
+    """Rows of ``df`` (keyed by file_id) from files whose path matches ``pattern``.
 
     A semi join on file_id: the filtered file list is broadcast only when
     Spark's size estimate (and, with AQE, the measured size) is under the
-    broadcast threshold, and sort-merged otherwise.
+    broadcast threshold, and sort-merged otherwise. The default pattern
+    matches every file, so no join is needed.
     """
-    lines = tables.access_lines(spark, data_dir)
     if pattern == "*":
-        return lines
+        return df
     files = tables.log_files(spark, data_dir).where(F.col("path").rlike(glob_regex(pattern)))
-    return lines.join(files.select("file_id"), "file_id", "left_semi")
+    return df.join(files.select("file_id"), "file_id", "left_semi")
+
+
+def lines_of_matching_files(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
+    """Lines of the files whose path matches ``pattern``."""
+    return only_matching_files(spark, data_dir, tables.access_lines(spark, data_dir), pattern)
 
 
 def write_rejects(lines: DataFrame, out_dir: str) -> None:
@@ -68,13 +73,21 @@ def batch_log_report(
     ip_cap: int = statistics.IP_CAP,
     code_cap: int = statistics.CODE_CAP,
     top_k: int = statistics.TOP_K,
+    records_dir: str | None = None,
 ) -> DataFrame:
     """The four statistics over every file whose path matches ``pattern``.
 
     ``on_error='fail'`` stops at the first invalid line; ``'quarantine'``
     writes invalid lines with file_id and line_no to ``rejects_dir`` (a new
     folder under the checkpoint root by default) and reports on the rest.
+    Given ``records_dir`` (the typed table ``parse_access_lines`` wrote, whose
+    quarantine is already beside it), the text is not read again: only the
+    four needed columns of the stored records are.
     """
+    if records_dir is not None:
+        stored = spark.read.parquet(f"{records_dir}/status=valid")
+        records = only_matching_files(spark, data_dir, stored, pattern)
+        return statistics.log_statistics(records, (), threshold, ip_cap, code_cap, top_k)
     lines = lines_of_matching_files(spark, data_dir, pattern)
     if on_error == "quarantine":
         write_rejects(lines, rejects_dir or run_dir(spark, "batch-rejects"))
