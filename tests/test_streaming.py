@@ -108,3 +108,27 @@ def test_monitor_replayed_batch_changes_nothing(spark, scratch):
     assert spark_rows(monitor.latest(spark)) == once
     expected = duckdb_rows(duckdb_over(scale_dir("sf0.001")), feed_reports.DUCKDB_TRAFFIC_MONITOR)
     assert once == expected, diff(once, expected)
+
+
+def test_bounded_dedup_state_gives_the_same_table(spark, scratch):
+    data_dir = scale_dir("sf0.001")
+    pattern = split_feed(spark, data_dir, os.path.join(scratch, "feed"), 3)
+    work = os.path.join(scratch, "work")
+    ingest.run_feed_to_table(spark, pattern, work, max_files_per_trigger=1, dedup_delay="1 hour")
+    got = spark_rows(spark.read.parquet(f"{work}/table").drop("batch_id"))
+    expected = duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_FEED_TO_TABLE)
+    assert got == expected, diff(got, expected)
+
+
+def test_running_report_on_a_processing_time_trigger(spark, scratch):
+    data_dir = scale_dir("sf0.001")
+    pattern = split_feed(spark, data_dir, os.path.join(scratch, "feed"), 2)
+    work = os.path.join(scratch, "work")
+    query = running.run_running_log_report(spark, pattern, work, refresh_seconds=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark_rows(latest_batch(spark.read.parquet(f"{work}/published")))
+    expected = duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_RUNNING_LOG_REPORT)
+    assert got == expected, diff(got, expected)
