@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from support import diff, duckdb_over, duckdb_rows, scale_dir, spark_rows
 
-from weblog_analytics.plans import feed_reports
+from weblog_analytics.plans import batch_reports, feed_reports
 from weblog_analytics.sources import tables
 from weblog_analytics.streaming import ingest, running
 from weblog_analytics.streaming.feed import latest_batch
@@ -132,3 +133,26 @@ def test_running_report_on_a_processing_time_trigger(spark, scratch):
     got = spark_rows(latest_batch(spark.read.parquet(f"{work}/published")))
     expected = duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_RUNNING_LOG_REPORT)
     assert got == expected, diff(got, expected)
+
+
+def land(spark, data_dir, landing, file_ids):
+    """Drop the given log files into a landing folder, one text file under file_id=<id>/ each."""
+    lines = tables.access_lines(spark, data_dir).where(F.col("file_id").isin(file_ids))
+    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select("file_id", "value")
+     .write.mode("append").partitionBy("file_id").text(landing))
+
+
+def test_directory_ingest_takes_each_file_once_across_a_restart(spark, scratch):
+    data_dir = scale_dir("sf0.001")
+    registry = tables.log_files(spark, data_dir)
+    ids = sorted(r.file_id for r in registry.select("file_id").collect())
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    land(spark, data_dir, landing, ids[: len(ids) // 2])
+    ingest.run_directory_ingest(spark, landing, registry, work)
+    land(spark, data_dir, landing, ids[len(ids) // 2:])
+    ingest.run_directory_ingest(spark, landing, registry, work)
+    table = spark.read.parquet(f"{work}/table").drop("batch_id")
+    expected = batch_reports.parse_access_lines(spark, data_dir, out_dir=os.path.join(scratch, "typed"))
+    got = spark_rows(table.drop("path"))
+    assert got == spark_rows(expected), diff(got, spark_rows(expected))
+    assert table.groupBy("file_id", "line_no").count().where(F.col("count") > 1).count() == 0
