@@ -38,3 +38,14 @@ def test_visits_scan_once(spark):
 def test_column_pruning_reaches_the_scan(spark):
     plan = final_plan(analytics.server_daily_traffic(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<file_id:bigint,server:string>" in plan
+
+
+def test_batch_jobs_stay_in_the_jvm(spark):
+    jobs = [sql_reports.sql_log_report, analytics.daily_statistics, analytics.hourly_traffic,
+            analytics.client_features, analytics.client_sessions, analytics.endpoint_transitions,
+            analytics.file_audit, analytics.redelivered_files, analytics.size_percentiles,
+            analytics.traffic_spikes, analytics.error_bursts, analytics.event_time_window_stats,
+            analytics.method_protocol_cube, analytics.endpoint_prefix_rollup]
+    for job in jobs:
+        plan = final_plan(job(spark, scale_dir("sf0.001")))
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan, job.__name__
