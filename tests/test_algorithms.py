@@ -194,3 +194,13 @@ def test_duplicate_records_duckdb_odd_rows(spark):
     got = sorted(tuple(r) for r in analytics.duplicate_records(spark, odd).collect())
     expected = sorted(duckdb_rows(duckdb_over(odd), analytics.DUCKDB_DUPLICATE_RECORDS).elements())
     assert got == expected
+
+
+def test_client_clusters_cover_every_address_once(spark):
+    data_dir = scale_dir("sf0.01")
+    clusters = learning.client_clusters(spark, data_dir).collect()
+    addresses = {r.ip_address for r in batch_reports.ip_counts(spark, data_dir).collect()}
+    assert sorted(r.ip_address for r in clusters) == sorted(addresses)
+    sizes = Counter(r.cluster for r in clusters)
+    assert all(r.cluster_size == sizes[r.cluster] for r in clusters)
+    assert sorted(sizes) == list(range(len(sizes))) and 3 <= len(sizes) <= 6

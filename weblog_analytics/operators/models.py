@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -107,18 +107,36 @@ def bot_classifier(features: DataFrame, flags: DataFrame, agents: DataFrame | No
     return scored, auc
 
 
-def client_clusters(features: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
-    """Behaviour segments: k-means on standardised client features, cluster ids ordered by size."""
+def client_clusters(features: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6), seed: int = 11,
+                    agents: DataFrame | None = None) -> DataFrame:
+    """Behaviour segments: k-means on standardised client features, cluster ids ordered by size.
+
+    The number of segments is the k among ``ks`` with the best silhouette;
+    every fit and score is a distributed Spark ML job over the feature table.
+    """
     x = model_features(features)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(x)
-    assigned = model.transform(x).select("ip_address", "segment")
+    inputs = list(FEATURES)
+    if agents is not None:
+        x = x.join(agents, "ip_address", "left").fillna(0.0, subset=list(AGENT_FEATURES))
+        inputs += list(AGENT_FEATURES)
+    prepared = Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="raw", handleInvalid="keep"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+    ]).fit(x).transform(x).select("ip_address", "features").cache()
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
+    best = None
+    for k in ks:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(prepared)
+        score = evaluator.evaluate(model.transform(prepared))
+        if best is None or score > best[0]:
+            best = (score, model)
+    assigned = best[1].transform(prepared).select("ip_address", "segment")
     sizes = assigned.groupBy("segment").agg(F.count(F.lit(1)).alias("_size"))
     order = Window.orderBy(F.col("_size").desc(), F.col("segment").asc())
     ids = sizes.select("segment", (F.row_number().over(order) - 1).cast("int").alias("cluster"), "_size")
-    return assigned.join(ids, "segment").select("ip_address", "cluster", F.col("_size").alias("cluster_size"))
+    out = assigned.join(ids, "segment").select("ip_address", "cluster", F.col("_size").alias("cluster_size"))
+    prepared.unpersist()
+    return out
 
 
 def hourly_series(records: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -40,9 +40,10 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
-def client_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Behaviour segment of each address (k-means over the client feature table)."""
-    return models.client_clusters(clients.client_features(line_records(spark, data_dir)), k)
+def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour segment of each address (k-means over client and user-agent features, k by silhouette)."""
+    lines = parse_lines(tables.access_lines(spark, data_dir), keep=["value"])
+    return models.client_clusters(clients.client_features(lines), agents=models.agent_features(lines))
 
 
 def traffic_forecast(
