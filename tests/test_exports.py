@@ -65,3 +65,13 @@ def test_report_from_stored_records_equals_report_from_text(spark, scratch):
         stored = batch_reports.batch_log_report(spark, data_dir, pattern, records_dir=records)
         text = batch_reports.batch_log_report(spark, data_dir, pattern, on_error="drop")
         assert spark_rows(stored) == spark_rows(text)
+
+
+def test_text_export_writes_the_requested_number_of_files(spark, scratch):
+    import glob
+
+    for files in (2, 5):
+        out = f"{scratch}/text-{files}"
+        lines = export_jobs.records_text_export(spark, scale_dir("sf0.001"), files=files, out_dir=out)
+        assert len(glob.glob(f"{out}/part-*")) == files
+        assert lines.count() == batch_reports.line_records(spark, scale_dir("sf0.001")).count()
