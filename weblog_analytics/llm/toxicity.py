@@ -91,12 +91,12 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, buckets: int = 1 << 17, window: int = 64,
-          epochs: int = 60, rate: float = 0.15, rare: float = 20.0, seed: int = 5) -> ToxicityModel:
+          epochs: int = 80, rate: float = 0.15, rare: float = 20.0, seed: int = 5) -> ToxicityModel:
     """Fits embeddings and softmax together by gradient descent on the logistic loss of one window of each text.
 
     Windows are drawn at random in the first third; later a toxic text is shown
     by its most toxic window, and every other clean one too. At the end the softmax
-    is fitted once more to every text's highest window. A subword's step is
+    is fitted once more, to the highest windows of texts kept back. A subword's step is
     damped by how many texts hold it plus ``rare``, so that common subwords do not
     drown the others and those of a few texts are not learned by heart.
     """
@@ -126,6 +126,10 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, buckets: in
     damping = len(labels) * window * gram_count.mean() / (np.bincount(grams, spread[owners], buckets) + rare)
     target, balance = np.eye(2)[labels], (len(labels) / 2 / np.bincount(labels))[labels]
 
+    # A fifth of the texts is kept back for the last fit, whose margins then aren't learned by heart.
+    kept_back = rng.permutation(len(labels)) % 5 == 0
+    shown_weight = np.where(kept_back, 0, balance)
+
     def by_word(values: np.ndarray, at: np.ndarray, count: int) -> np.ndarray:
         return np.stack([np.bincount(at, column, count) for column in values.T], 1)
 
@@ -147,18 +151,21 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, buckets: in
         bags = by_word(vectors[position], text_of, len(labels)) / window
         logits = bags @ model.weights + model.bias
         odds = np.exp(logits - logits.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - target) * balance[:, None] / len(labels)
+        error = (odds / odds.sum(1, keepdims=True) - target) * shown_weight[:, None] / len(labels)
         to_word = by_word((error @ model.weights.T / window)[text_of], position, len(used)) / gram_count[used, None]
         model.embeddings -= rate * window * damping[:, None] * by_word(to_word[word], gram, buckets)
         model.weights -= rate * bags.T @ error
         model.bias -= rate * error.sum(0)
-    scale, shift = _logistic(np.maximum.reduceat(window_margins(), first_of_text), labels, balance)
+    if len({*labels[kept_back].tolist()}) < 2:
+        kept_back[:] = True
+    highest = np.maximum.reduceat(window_margins(), first_of_text)[kept_back]
+    scale, shift = _logistic(highest, labels[kept_back], balance[kept_back])
     model.weights *= scale
     model.bias = np.array([0.0, shift])
     return model
 
 
-def _logistic(margins: np.ndarray, labels: np.ndarray, balance: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
+def _logistic(margins: np.ndarray, labels: np.ndarray, balance: np.ndarray, ridge: float = 0.0005) -> tuple[float, float]:
     """Slope and offset of a weighted logistic regression on one feature, by Newton steps on a standardised scale."""
     centre, spread = margins.mean(), margins.std() + 1e-9
     x = np.stack([(margins - centre) / spread, np.ones(len(margins))], 1)
