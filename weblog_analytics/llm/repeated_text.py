@@ -217,6 +217,7 @@ def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH) -> DataF
         return pd.concat(out, ignore_index=True).astype({"shard": np.int32})
 
     ranges = "id binary, first binary, last binary"
+    # Both times the texts are dealt out as they are, so that Spark shuffles them once.
     segments = found.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInPandas(send, f"shard int, {ranges}, text binary")
 
     def sort(packs: pd.DataFrame) -> pd.DataFrame:
@@ -261,7 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     distinct = docs.groupBy(text_or_empty().alias("text")).agg(F.count("*").alias("copies"))
     texts = stored(distinct.withColumn("id", F.monotonically_increasing_id()).withColumn(
         "bucket", (F.col("id") % shards).cast("int")), "distinct-texts")
-    spans = repeated_spans(texts.where(F.octet_length("text") >= length).select("id", "bucket", "text"), shards, length)
+    spans = repeated_spans(texts, shards, length)
 
     def clean(packs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         ids, first, last = (_joined(packs, c, k) for c, k in (("id", "<i8"), ("first", "<i4"), ("last", "<i4")))
