@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblog_analytics.llm.frames import small_side, stored, text_or_empty
+from weblog_analytics.llm.frames import stored, text_or_empty
 from weblog_analytics.sources.tables import read_table
 
 LENGTH, PIECE = 400, 100
@@ -285,7 +285,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cleaned = stored(spans.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInPandas(
         clean, "text_sha256 string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>"), "cleaned-texts")
     rows = docs.select("doc_id", F.sha2(text_or_empty(), 256).alias("of_text"))
-    return rows.join(small_side(cleaned), F.col("of_text") == F.col("text_sha256")).select(
+    return rows.join(cleaned, F.col("of_text") == F.col("text_sha256")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans")
 
 
