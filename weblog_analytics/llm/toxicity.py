@@ -14,6 +14,7 @@ not learned from. Repeated rows get equal scores.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from weblog_analytics.llm.frames import text_or_empty
 from weblog_analytics.sources.tables import read_table
 
 THRESHOLD = 0.7
-TRAIN_ROWS_PER_CLASS = 3000
+TRAIN_ROWS_PER_CLASS = 2500
 _CACHED_WORDS = 500_000
 
 
@@ -84,6 +85,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin + self.bias[1] - self.bias[0], -500, 500)))
 
 
+def _subword_lists(words: list[bytes], buckets: int, step: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of all words one after the other, and how many each has; made in steps to save memory."""
+    lists, counts = [], []
+    for i in range(0, len(words), step):
+        found, owners = subwords(words[i:i + step], buckets)
+        lists.append(found[np.argsort(owners, kind="stable")].astype(np.int32))
+        counts.append(np.bincount(owners, minlength=len(words[i:i + step])))
+    return np.concatenate(lists), np.concatenate(counts)
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of several runs one after the other, and for each the number of its run."""
     run = np.repeat(np.arange(len(sizes)), sizes)
@@ -101,15 +112,15 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, buckets: in
     drown the others and those of a few texts are not learned by heart.
     """
     rng = np.random.default_rng(seed)
-    split = [_words(t) for t in texts]
-    labels = np.asarray(labels, int)[[bool(w) for w in split]]
+    filled = [i for i, t in enumerate(texts) if t.split()]
+    labels = np.asarray(labels, int)[filled]
     model = ToxicityModel(np.zeros((buckets, dimensions)), rng.choice([-1.0, 1.0], (dimensions, 2)) / dimensions, np.zeros(2), window)
     if len({*labels.tolist()}) < 2:
         return model
     ids: dict[bytes, int] = {}
     held, windows_of_text, texts_with = [], [], []
-    for words in filter(None, split):
-        tokens = np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words))
+    for i in filled:
+        tokens = np.fromiter((ids.setdefault(w, len(ids)) for w in _words(texts[i])), np.int32)
         parts = [np.unique(tokens[i:i + window]) for i in range(0, len(tokens), window)]
         held += parts
         windows_of_text.append(len(parts))
@@ -117,13 +128,10 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, buckets: in
     sizes, flat = np.array([len(p) for p in held]), np.concatenate(held)
     starts, windows_of_text = np.cumsum(sizes) - sizes, np.array(windows_of_text)
     first_of_text = np.cumsum(windows_of_text) - windows_of_text
-    grams, owners = subwords(list(ids), buckets)
-    by_owner = np.argsort(owners, kind="stable")
-    grams, owners = grams[by_owner], owners[by_owner]
-    gram_start = np.searchsorted(owners, np.arange(len(ids)))
-    gram_count = np.bincount(owners, minlength=len(ids))
+    grams, gram_count = _subword_lists(list(ids), buckets)
+    gram_start = np.cumsum(gram_count) - gram_count
     spread = np.bincount(np.concatenate(texts_with), minlength=len(ids))
-    damping = len(labels) * window * gram_count.mean() / (np.bincount(grams, spread[owners], buckets) + rare)
+    damping = len(labels) * window * gram_count.mean() / (np.bincount(grams, np.repeat(spread, gram_count), buckets) + rare)
     target, balance = np.eye(2)[labels], (len(labels) / 2 / np.bincount(labels))[labels]
 
     # A fifth of the texts is kept back for the last fit, whose margins then aren't learned by heart.
@@ -135,7 +143,7 @@ def train(texts: list[str], labels: np.ndarray, dimensions: int = 4, buckets: in
 
     def window_margins() -> np.ndarray:
         lean = model.embeddings @ (model.weights[:, 1] - model.weights[:, 0])
-        return np.add.reduceat((np.bincount(owners, lean[grams], len(ids)) / gram_count)[flat], starts) / window
+        return np.add.reduceat((np.add.reduceat(lean.astype(np.float32)[grams], gram_start) / gram_count)[flat], starts) / window
 
     for epoch in range(epochs):
         chosen = first_of_text + (rng.random(len(labels)) * windows_of_text).astype(np.int64)
@@ -190,8 +198,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAIN
     chosen = [marks.where(F.col("toxic_label") == c).orderBy(order, "doc_id").limit(rows_per_class) for c in (0, 1)]
     picked = F.broadcast(chosen[0].union(chosen[1]).withColumnRenamed("doc_id", "labelled_id"))  # bounded by rows_per_class
     rows = (docs.select("doc_id", text_or_empty().alias("text")).join(picked, F.col("doc_id") == F.col("labelled_id"))
-            .dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic_label").toPandas().sort_values("doc_id"))
-    return train(rows["text"].tolist(), rows["toxic_label"].to_numpy(int))
+            .dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic_label"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic_label": []}), *batches]).sort_values("doc_id")
+        yield pd.DataFrame({"model": [pickle.dumps(train(sample["text"].tolist(), sample["toxic_label"].to_numpy(int)))]})
+
+    # The bounded sample trains in one task; only the model comes to the driver.
+    return pickle.loads(rows.repartition(1).mapInPandas(fit, "model binary").first()[0])
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
