@@ -87,6 +87,8 @@ def _words_at(text: np.ndarray) -> np.ndarray:
 
 def _direct_order(words: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
     """``suffixes`` sorted by their first ``length`` bytes, eight at a time, only ties going on to the next eight."""
+    if not len(suffixes):
+        return suffixes
     order = suffixes[np.argsort(words[suffixes], kind="stable")]
     key = words[order]
     group = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))

@@ -205,7 +205,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAIN
         yield pd.DataFrame({"model": [pickle.dumps(train(sample["text"].tolist(), sample["toxic_label"].to_numpy(int)))]})
 
     # The bounded sample trains in one task; only the model comes to the driver.
-    return pickle.loads(rows.repartition(1).mapInPandas(fit, "model binary").first()[0])
+    fitted = rows.repartition(1).mapInPandas(fit, "model binary").first()
+    return pickle.loads(fitted[0]) if fitted else train([], np.empty(0, int))
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
