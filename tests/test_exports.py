@@ -75,3 +75,16 @@ def test_text_export_writes_the_requested_number_of_files(spark, scratch):
         lines = export_jobs.records_text_export(spark, scale_dir("sf0.001"), files=files, out_dir=out)
         assert len(glob.glob(f"{out}/part-*")) == files
         assert lines.count() == batch_reports.line_records(spark, scale_dir("sf0.001")).count()
+
+
+def test_nightly_report_replaces_and_empties_days(spark, scratch):
+    """One made-up line a day; the second run finds the first day's line gone."""
+    line = '1.2.3.4 - - [{:02d}/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 5'
+    for name, days in (("first", (4, 5)), ("second", (5,))):
+        spark.createDataFrame([(1, d, line.format(d)) for d in days], "file_id long, line_no int, value string").write.parquet(
+            f"{scratch}/{name}/access_lines.parquet")
+    run = lambda name, day: export_jobs.nightly_daily_report(spark, f"{scratch}/{name}", day, f"{scratch}/table").count()
+    assert run("first", "2024-03-06") == 0
+    assert run("first", "2024-03-04") == run("first", "2024-03-05") > 0
+    assert run("second", "2024-03-04") == 0
+    assert spark.read.parquet(f"{scratch}/table").select("day").distinct().count() == 1

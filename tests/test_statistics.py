@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from weblog_analytics.operators import counts, statistics
+from weblog_analytics.operators import counts, statistics, traffic
 from weblog_analytics.plans.sql_reports import LOG_STATISTICS_SQL, register_logs
 
 SCHEMA = "ip_address string, endpoint string, response_code int, content_size bigint, event_time timestamp"
@@ -96,3 +97,35 @@ def test_dense_global_rank_numbers_every_row(spark):
     got = sorted(ranked, key=lambda r: r.rank)
     assert [r.rank for r in got] == list(range(1, 5001))
     assert [(r.k, r.id) for r in got] == expected
+
+
+def test_global_rank_keeps_rows_with_columns_outside_the_order(spark):
+    made = spark.range(300_000).selectExpr("hash(id) AS k", "id", "repeat(cast(id % 97 AS string), 20) AS extra")
+    ranked = counts.dense_global_rank(made.repartition(7), [F.col("k").asc(), F.col("id").asc()])
+    got = ranked.agg(F.count("*"), F.min("rank"), F.max("rank"), F.countDistinct("rank"), F.countDistinct("id")).first()
+    assert tuple(got) == (300_000, 1, 300_000, 300_000, 300_000)
+
+
+def _failing(spark, minutes):
+    """Made-up records: five server errors in each given minute since 2024-01-01."""
+    return spark.createDataFrame([(m,) for m in minutes], "m long").selectExpr(
+        "timestamp_seconds(1704067200 + m * 60) AS event_time", "500 AS response_code", "explode(sequence(1, 5)) AS n")
+
+
+def test_error_bursts_cross_midnight(spark):
+    minutes = [3, 4, 1438, 1439, *range(1440, 2880), 2880, 2882, 5759, 5761]
+    got = {int(r.minute.timestamp()) // 60: int(r.burst_start.timestamp()) // 60
+           for r in traffic.error_bursts(_failing(spark, minutes)).collect()}
+    begin = min(got) - 3
+    expected, start = {}, None
+    for m in minutes:
+        start = start if m - 1 in expected else m
+        expected[m] = start
+    assert {m - begin: s - begin for m, s in got.items()} == expected
+
+
+def test_isolated_minutes_start_their_own_burst(spark):
+    made = spark.range(0, 1_000_000, 2).selectExpr(
+        "timestamp_seconds(id * 60) AS event_time", "500 AS response_code")
+    bursts = traffic.error_bursts(made, min_errors=1)
+    assert tuple(bursts.agg(F.count("*"), F.count_if(F.col("minute") == F.col("burst_start"))).first()) == (500_000, 500_000)

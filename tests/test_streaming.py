@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from support import diff, duckdb_over, duckdb_rows, scale_dir, spark_rows
 
@@ -156,3 +158,27 @@ def test_directory_ingest_takes_each_file_once_across_a_restart(spark, scratch):
     got = spark_rows(table.drop("path"))
     assert got == spark_rows(expected), diff(got, spark_rows(expected))
     assert table.groupBy("file_id", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_window_report_keeps_records_that_come_late(spark, scratch):
+    """The feed arrives in shuffled files, so most windows get records from several batches."""
+    data_dir = scale_dir("sf0.001")
+    feed = spark.read.parquet(os.path.join(data_dir, "feed_lines.parquet"))
+    pattern = os.path.join(scratch, "feed", "*")
+    for i in range(3):
+        feed.where(f"abs(hash(seq)) % 3 = {i}").coalesce(1).write.parquet(os.path.join(scratch, "feed", f"part-{i:03d}"))
+    report = ingest.run_window_log_report(spark, pattern, os.path.join(scratch, "work"), max_files_per_trigger=1)
+    assert spark.read.parquet(f"{report.root}/published").select("batch_id").distinct().count() == 3
+    got = spark_rows(report.result(spark))
+    expected = duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_WINDOW_LOG_REPORT)
+    assert got == expected, diff(got, expected)
+
+
+def test_a_missing_snapshot_stops_the_running_totals(spark, scratch):
+    lists = running.TopLists(os.path.join(scratch, "lists"))
+    totals = spark.createDataFrame([("all", "", 1, 1, 1, 1, 1)], "dimension string, key string, hits long, "
+                                   "size_sum long, size_min long, size_max long, size_n long")
+    lists.process(totals, 0)
+    lists.process(totals, 1)
+    with pytest.raises(AnalysisException):
+        lists.process(totals, 5)

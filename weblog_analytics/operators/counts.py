@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.operators.statistics import THRESHOLD, TOP_K
+from weblog_analytics.workspace import evaluated_once
 
 
 def counts_by(records: DataFrame, key: str) -> DataFrame:
@@ -57,8 +58,10 @@ def dense_global_rank(df: DataFrame, order: list) -> DataFrame:
     ``monotonically_increasing_id`` carries its partition in the upper bits and
     its position inside the sorted partition in the lower 33 bits; partition
     row counts (one small row per partition) give each partition's offset.
+    The sorted rows are evaluated once, since a second sort may cut the
+    partitions elsewhere.
     """
-    sorted_df = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    sorted_df = evaluated_once(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     located = sorted_df.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     )

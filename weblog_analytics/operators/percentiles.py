@@ -16,12 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weblog_analytics.workspace import evaluated_once
+
 QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
 
 
 def running_counts(hist: DataFrame, group: str, value: str, count: str = "_c") -> DataFrame:
     """``hist`` with ``_cum``: the sum of ``count`` over rows of the group with a value up to this row's."""
-    ordered = hist.orderBy(group, value).withColumn("_id", F.monotonically_increasing_id())
+    ordered = evaluated_once(hist.orderBy(group, value).withColumn("_id", F.monotonically_increasing_id()))
     located = ordered.withColumn("_part", F.shiftright("_id", 33))
     inside = Window.partitionBy("_part", group).orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
     local = located.withColumn("_local", F.sum(count).over(inside))

@@ -9,11 +9,11 @@ the work partitioned however long the observed span is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import utc_day, utc_hour, utc_minute
-from weblog_analytics.operators.counts import dense_global_rank, numbered
+from weblog_analytics.operators.counts import numbered
 from weblog_analytics.operators.statistics import ranked
 
 
@@ -171,18 +171,27 @@ def traffic_spikes(records: DataFrame, factor: float = 3.0, min_requests: int =
 def error_bursts(records: DataFrame, min_errors: int = 5, min_share: float = 0.2) -> DataFrame:
     """Minutes with many server errors; ``burst_start`` is the first minute of each consecutive run.
 
-    Runs are islands of consecutive qualifying minutes: after a distributed
-    global numbering, minute index minus row number is constant within a run.
+    Runs are found inside each day (at most 1,440 minutes). Those that touch
+    midnight, at most two a day, are then joined to the run of the day before.
     """
     per_minute = minute_counts(records).withColumn(
         "error_share", F.col("server_errors") / F.col("requests")
     )
     hits = per_minute.where(
         (F.col("server_errors") >= min_errors) & (F.col("error_share") >= min_share)
-    )
-    numbered_hits = dense_global_rank(hits, [F.col("minute").asc()])
-    islands = numbered_hits.withColumn("_island", (F.unix_seconds("minute") / 60).cast("long") - F.col("rank"))
-    starts = islands.groupBy("_island").agg(F.min("minute").alias("burst_start"))
-    return islands.join(starts, "_island").select(
+    ).withColumn("_at", F.expr("unix_seconds(minute) div 60"))
+    in_day = Window.partitionBy(F.floor(F.col("_at") / 1440)).orderBy("_at")
+    begins = F.coalesce(F.lag("_at").over(in_day) != F.col("_at") - 1, F.lit(True))
+    runs = hits.withColumn("_begin", F.when(begins, F.col("_at"))).withColumn(
+        "_begin", F.last("_begin", ignorenulls=True).over(in_day))
+    edges = runs.groupBy("_begin").agg(F.max("_at").alias("_end")).where(
+        (F.pmod("_begin", F.lit(1440)) == 0) | (F.pmod("_end", F.lit(1440)) == 1439))
+    by_time = Window.orderBy("_begin")
+    opens = F.coalesce(F.lag("_end").over(by_time) != F.col("_begin") - 1, F.lit(True))
+    joined = edges.withColumn("_first", F.when(opens, F.col("_begin"))).select(
+        "_begin", F.last("_first", ignorenulls=True).over(by_time).alias("_first"))
+    return runs.join(joined, "_begin", "left").withColumn(
+        "burst_start", F.timestamp_seconds(F.coalesce("_first", "_begin") * 60)
+    ).select(
         "minute", "requests", "server_errors", "error_share", "burst_start"
     )

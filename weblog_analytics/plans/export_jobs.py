@@ -14,7 +14,7 @@ from weblog_analytics.plans.batch_reports import PARSED_COLUMNS, batch_log_repor
 from weblog_analytics.sinks import exports
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
-from weblog_analytics.workspace import run_dir
+from weblog_analytics.workspace import checkpoint_root, run_dir
 
 
 def records_text_export(spark: SparkSession, data_dir: str, files: int = 2, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,8 @@ def nightly_daily_report(
     Lines of the day are taken from every file; other days' lines are left
     out. Only the day's partition is replaced, so reruns and late files
     rewrite that day and leave the others untouched. Without ``day`` the
-    latest day with records is processed. Given ``records_dir`` (the output
+    latest day with records is processed. Without ``table_dir`` all runs share
+    one table beside the session's checkpoints. Given ``records_dir`` (the output
     of ``parse_access_lines``), only that day's folder of typed records is
     read; otherwise the raw lines are parsed and their rejects quarantined.
     """
@@ -96,12 +97,15 @@ def nightly_daily_report(
     if day is None:
         day = dated.agg(F.max("day")).first()[0]
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    stats = statistics.log_statistics(dated.where(F.col("day") == F.lit(day)), by=["day"]).select(
+        "day", *statistics.STAT_COLUMNS)
+    if day is None:
+        return stats
     if lines is not None:
         write_rejects(lines, rejects_dir or run_dir(spark, f"nightly-rejects-{day}"))
-    table_dir = table_dir or run_dir(spark, "published-daily-statistics")
-    stats = statistics.log_statistics(dated.where(F.col("day") == F.lit(day)), by=["day"])
-    exports.publish_partition(stats, table_dir, "day")
-    published = spark.read.parquet(table_dir)
+    table_dir = table_dir or f"{checkpoint_root(spark)}/published-daily-statistics"
+    exports.publish_partition(stats, table_dir, "day", day)
+    published = spark.read.schema(stats.schema).parquet(table_dir)
     return published.where(F.col("day") == F.lit(day)).select("day", *statistics.STAT_COLUMNS)
 
 

@@ -145,11 +145,6 @@ def read_jdbc(
     return reader.load()
 
 
-def publish_partition(df: DataFrame, table_dir: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``df`` in a partitioned parquet table."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
+def publish_partition(df: DataFrame, table_dir: str, partition_col: str, value: object) -> None:
+    """Replace one partition of a parquet table by the rows of ``df``; without rows, the partition is emptied."""
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{table_dir}/{partition_col}={value}")

@@ -57,83 +57,50 @@ def _with_window_end(df: DataFrame, length_s: int) -> DataFrame:
     return df.withColumn("window_end", end)
 
 
-def _window_stats(panes: DataFrame, length_s: int, slide_s: int, keep) -> DataFrame:
-    spread = panes.select(F.explode(pane_windows(F.col("pane"), length_s, slide_s)).alias("window_start"), *KEYED)
-    keyed = statistics.merge_keyed(spread.where(keep), by=["window_start"])
-    stats = statistics.rank_and_cap(keyed, by=["window_start"])
-    return _with_window_end(stats, length_s).select("window_start", "window_end", *statistics.STAT_COLUMNS)
+def _windows(panes: DataFrame, length_s: int, slide_s: int) -> DataFrame:
+    """Every pane row once for each window that holds it."""
+    return panes.select(F.explode(pane_windows(F.col("pane"), length_s, slide_s)).alias("window_start"), *KEYED)
 
 
 class WindowReport:
-    """Statistics per sliding window of a stream's time column, published as windows complete."""
+    """Statistics per sliding window of a stream's time column, however late a record comes.
 
-    def __init__(self, root: str, time_col: str, length_s: int, slide_s: int, lateness_s: int = 0):
+    Each batch keeps its own pane rows and publishes the windows it touches
+    anew, from the panes of all batches so far; the newest version of a window
+    counts.
+    """
+
+    def __init__(self, root: str, time_col: str, length_s: int, slide_s: int):
         self.root = root
         self.time_col = time_col
         self.length_s = length_s
         self.slide_s = slide_s
-        self.lateness_s = lateness_s
-
-    def _path(self, part: str, batch_id: int) -> str:
-        return f"{self.root}/{part}/batch_id={batch_id}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` step."""
+        """The ``foreachBatch`` step; a replayed batch replaces its own rows."""
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            partial = pane_keyed(batch, self.time_col, self.slide_s)
-            prev = _read_or_none(spark, self._path("panes", batch_id - 1)) if batch_id > 0 else None
-            marks = _read_or_none(spark, self._path("marks", batch_id - 1)) if batch_id > 0 else None
-            mark = marks.first() if marks is not None else None
-            batch_clock = batch.agg(F.max(F.unix_micros(self.time_col))).first()[0]
-            clocks = [c for c in (batch_clock, mark["clock_us"] if mark else None) if c is not None]
-            clock = max(clocks) if clocks else None
-            done_before = mark["published_through_us"] if mark else None
-            merged = _merge(prev, partial).persist()
-            published_through = done_before
-            if clock is not None:
-                step = self.slide_s * MICROS_PER_SECOND
-                limit = clock - self.lateness_s * MICROS_PER_SECOND - self.length_s * MICROS_PER_SECOND
-                last_complete = limit - (limit % step)
-                if done_before is None or last_complete > done_before:
-                    low = done_before
-                    ws = F.unix_micros("window_start")
-                    keep = ws <= F.lit(last_complete)
-                    if low is not None:
-                        keep = keep & (ws > F.lit(low))
-                    stats = _window_stats(merged, self.length_s, self.slide_s, keep)
-                    stats.write.mode("overwrite").parquet(self._path("published", batch_id))
-                    published_through = last_complete
-            retained = merged
-            if published_through is not None:
-                retained = merged.where(F.unix_micros("pane") > F.lit(published_through))
-            retained.write.mode("overwrite").parquet(self._path("panes", batch_id))
-            spark.createDataFrame(
-                [(clock, published_through)], "clock_us bigint, published_through_us bigint"
-            ).write.mode("overwrite").parquet(self._path("marks", batch_id))
-            merged.unpersist()
-        finally:
-            batch.unpersist()
+        own = f"{self.root}/panes/batch_id={batch_id}"
+        pane_keyed(batch, self.time_col, self.slide_s).select("pane", *KEYED).write.mode("overwrite").parquet(own)
+        added = spark.read.parquet(own)
+        touched = _windows(added, self.length_s, self.slide_s).select("window_start").distinct()
+        first, last = added.agg(F.min("pane"), F.max("pane")).first()
+        reach = F.expr(f"INTERVAL {self.length_s} SECONDS")
+        panes = spark.read.parquet(f"{self.root}/panes").where(F.col("batch_id") <= batch_id).where(
+            F.col("pane").between(F.lit(first) - reach, F.lit(last) + reach))
+        again = _windows(panes, self.length_s, self.slide_s).join(touched, "window_start", "left_semi")
+        stats = statistics.rank_and_cap(statistics.merge_keyed(again, by=["window_start"]), by=["window_start"])
+        _with_window_end(stats, self.length_s).select("window_start", "window_end", *statistics.STAT_COLUMNS).write.mode(
+            "overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """Every window with records: the published ones and those still open at the last batch."""
+        """The newest version of every window with records."""
         published = _read_or_none(spark, f"{self.root}/published")
-        marks = _read_or_none(spark, f"{self.root}/marks")
-        cols = ["window_start", "window_end", *statistics.STAT_COLUMNS]
-        out = published.select(*cols) if published is not None else None
-        if marks is not None:
-            last = marks.orderBy(F.col("batch_id").desc()).first()
-            panes = spark.read.parquet(self._path("panes", last["batch_id"]))
-            done = last["published_through_us"]
-            keep = F.lit(True) if done is None else F.unix_micros("window_start") > F.lit(done)
-            tail = _window_stats(panes, self.length_s, self.slide_s, keep)
-            out = tail if out is None else out.unionByName(tail)
-        if out is None:
+        if published is None:
             return spark.createDataFrame([], "window_start timestamp, window_end timestamp, dimension string, "
                                              "key string, hits bigint, size_sum bigint, size_min bigint, "
                                              "size_max bigint, size_avg bigint, rank int")
-        return out
+        newest = published.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+        return published.join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
 
 
 class Monitor:
@@ -160,7 +127,7 @@ class Monitor:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = pane_keyed(batch, self.time_col, self.slide_s)
-        prev = _read_or_none(spark, self._path("panes", batch_id - 1)) if batch_id > 0 else None
+        prev = spark.read.parquet(self._path("panes", batch_id - 1)) if batch_id > 0 else None
         merged = _merge(prev, partial).persist()
         newest = merged.select(F.max("pane")).scalar()
         end = F.timestamp_micros(F.unix_micros(newest) + F.lit(self.slide_s * MICROS_PER_SECOND))

@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
 
 from weblog_analytics.operators import counts, statistics
 from weblog_analytics.streaming import feed as fd
@@ -65,16 +64,13 @@ class TopLists:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` step over update-mode totals of (dimension, key)."""
         spark = batch.sparkSession
-        changed = batch.select("dimension", "key", *statistics.KEYED_MEASURES)
+        changed = batch.select("dimension", "key", *statistics.KEYED_MEASURES).persist()
         kept = changed
         if batch_id > 0:
-            try:
-                prev = spark.read.parquet(self._kept(batch_id - 1))
-                kept = prev.join(changed.select("dimension", "key"), ["dimension", "key"], "left_anti").unionByName(
-                    changed
-                )
-            except AnalysisException:
-                kept = changed
+            prev = spark.read.parquet(self._kept(batch_id - 1))
+            kept = prev.join(changed.select("dimension", "key"), ["dimension", "key"], "left_anti").unionByName(
+                changed
+            )
         kept = kept.persist()
         stats = statistics.rank_and_cap(kept)
         if self.dimension is not None:
@@ -83,8 +79,8 @@ class TopLists:
         stats.write.mode("overwrite").parquet(f"{self.root}/{self.published}/batch_id={batch_id}")
         listed = kept.join(stats.select("dimension", "key"), ["dimension", "key"], "left_semi")
         listed.write.mode("overwrite").parquet(self._kept(batch_id))
-        stats.unpersist()
-        kept.unpersist()
+        for df in (stats, kept, changed):
+            df.unpersist()
 
 
 def publish_per_batch(out_dir: str, transform):

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,6 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint: every later use sees the same rows in the same partitions."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/weblog-runs/{job}-{uuid.uuid4().hex[:12]}"
