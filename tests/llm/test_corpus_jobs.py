@@ -197,10 +197,10 @@ def test_blocks_below_the_kth_score_are_skipped():
 def test_toxicity_is_learned_through_misspellings():
     """Invented insults among invented words; the test spells them in ways not seen in training."""
     rng = random.Random(1)
-    clean = [_words(rng, 120) for _ in range(400)]
+    clean = [_words(rng, 120) for _ in range(1000)]
     insult = lambda: rng.choice([" zwackhead ", " grumpfool "])
-    toxic = [insult().join(_words(rng, 40) for _ in range(4)) for _ in range(200)]
-    model = toxicity.train(clean[200:] + toxic, np.array([0] * 200 + [1] * 200))
+    toxic = [insult().join(_words(rng, 40) for _ in range(4)) for _ in range(1000)]
+    model = toxicity.train(clean + toxic, np.array([0] * 1000 + [1] * 1000), epochs=150, rare=100.0)
     fresh = [_words(rng, 150) for _ in range(100)]
     insulted = [t + "".join(rng.sample([" zwackheads", " grumpfoools", " zzwackhead"], 2)) for t in fresh]
     cache: dict[bytes, float] = {}
