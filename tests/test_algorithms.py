@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from support import duckdb_over, duckdb_rows, scale_dir
 
@@ -45,23 +46,16 @@ def brute_sessions(rows, gap=1800):
     return out
 
 
-def test_sessions_match_brute_force_across_buckets(spark):
+def test_visits_match_brute_force(spark):
     rows = visits()
-    df = spark.createDataFrame(rows, SCHEMA)
-    expected = Counter({(ip, int(start.timestamp() * 1_000_000)): n for (ip, start), n in brute_sessions(rows).items()})
-    for bucket in (60, 3600, 86400):
-        got = (
-            sessions.sessionize(df, 1800, bucket_seconds=bucket)
-            .groupBy("ip_address", F.unix_micros("session_start").alias("start"))
-            .count()
-        )
-        assert Counter({(r.ip_address, r.start): r["count"] for r in got.collect()}) == expected, bucket
+    got = sessions.client_sessions(spark.createDataFrame(rows, SCHEMA)).withColumn("start", F.unix_micros("session_start"))
+    expected = {(ip, int(start.timestamp() * 1_000_000)): n for (ip, start), n in brute_sessions(rows).items()}
+    assert {(r.ip_address, r.start): r.requests for r in got.collect()} == expected
 
 
 def test_transitions_follow_visits_of_all_requests(spark):
     rows = visits(seed=5)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = sessions.endpoint_transitions(df)
     moves, holders = Counter(), {}
     for ip in {r[2] for r in rows}:
         mine = sorted((r for r in rows if r[2] == ip), key=lambda r: (r[7], r[0], r[1]))
@@ -76,9 +70,20 @@ def test_transitions_follow_visits_of_all_requests(spark):
                     moves[(prev_view, page)] += 1
                     holders.setdefault((prev_view, page), set()).add((ip, visit))
                 prev_view = page
-    assert Counter({(r.from_endpoint, r.to_endpoint): r.transitions for r in got.collect()}) == moves
-    assert {(r.from_endpoint, r.to_endpoint): r.sessions for r in got.collect()} == {
-        k: len(v) for k, v in holders.items()}
+    for slice_seconds in (5, 60, 1800):
+        got = sessions.endpoint_transitions(df, slice_seconds=slice_seconds).collect()
+        assert Counter({(r.from_endpoint, r.to_endpoint): r.transitions for r in got}) == moves
+        assert {(r.from_endpoint, r.to_endpoint): r.sessions for r in got} == {k: len(v) for k, v in holders.items()}
+
+
+def test_transitions_of_one_busy_client(spark):
+    """200,000 made-up requests of one client within half an hour, alternating between two pages."""
+    df = spark.range(200_000).select(
+        F.lit(1).cast("long").alias("file_id"), F.col("id").cast("int").alias("line_no"), F.lit("probe").alias("ip_address"),
+        F.lit("GET").alias("method"), F.concat(F.lit("/"), F.col("id") % 2).alias("endpoint"), F.lit(200).alias("response_code"),
+        F.timestamp_micros(F.lit(1_710_000_000_000_000) + F.col("id") * 9000).alias("event_time"))
+    got = {r.from_endpoint: (r.transitions, r.sessions) for r in sessions.endpoint_transitions(df).collect()}
+    assert got == {"/0": (100_000, 1), "/1": (99_999, 1)}
 
 
 def test_pagerank_matches_dense_power_iteration(spark):
@@ -101,6 +106,12 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_pagerank_reports_scores_that_did_not_settle(spark):
+    df = spark.createDataFrame([("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], "from_endpoint string, to_endpoint string, transitions long")
+    with pytest.raises(RuntimeError, match="settle"):
+        graph.pagerank(df, max_iterations=10)
+
+
 def test_heavy_hitters_guarantees(spark):
     rnd = random.Random(1)
     # Made-up traffic: one address sends a third of the requests, a few send 1-3%.

@@ -10,7 +10,7 @@ from weblog_analytics.sources import tables
 
 
 def final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -30,9 +30,9 @@ def test_report_scans_lines_once_and_limits_groups(spark):
 
 
 def test_visits_scan_once(spark):
-    for job in (analytics.client_sessions, analytics.endpoint_transitions):
-        plan = final_plan(job(spark, scale_dir("sf0.001")))
-        assert plan.count("FileScan parquet") == 1
+    assert final_plan(analytics.endpoint_transitions(spark, scale_dir("sf0.001"))).count("FileScan parquet") == 1
+    # The lines are read when the per-page table is made; what follows uses that table alone.
+    assert "FileScan" not in final_plan(analytics.client_sessions(spark, scale_dir("sf0.001")))
 
 
 def test_column_pruning_reaches_the_scan(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from weblog_analytics.operators import counts, statistics, traffic
+from weblog_analytics.operators import counts, statistics, traffic, windows
 from weblog_analytics.plans.sql_reports import LOG_STATISTICS_SQL, register_logs
 
 SCHEMA = "ip_address string, endpoint string, response_code int, content_size bigint, event_time timestamp"
@@ -129,3 +129,13 @@ def test_isolated_minutes_start_their_own_burst(spark):
         "timestamp_seconds(id * 60) AS event_time", "500 AS response_code")
     bursts = traffic.error_bursts(made, min_errors=1)
     assert tuple(bursts.agg(F.count("*"), F.count_if(F.col("minute") == F.col("burst_start"))).first()) == (500_000, 500_000)
+
+
+def test_all_frequent_addresses_of_a_window(spark):
+    """150 made-up addresses with 11 requests each inside one window, and one with 10."""
+    requests = [(f"10.0.0.{i}", n) for i in range(150) for n in range(11)] + [("quiet", n) for n in range(10)]
+    df = spark.createDataFrame(requests, "ip_address string, n int").withColumn(
+        "event_time", F.timestamp_seconds(F.lit(1_710_000_000) + F.col("n") % 10))
+    rows = windows.window_frequent_ips(df).collect()
+    assert len(rows) == 150 * 3 and {r.hits for r in rows} == {11}
+    assert len({r.ip_address for r in rows}) == 150

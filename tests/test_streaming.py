@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from support import diff, duckdb_over, duckdb_rows, scale_dir, spark_rows
 from weblog_analytics.plans import batch_reports, feed_reports
 from weblog_analytics.sources import tables
 from weblog_analytics.streaming import ingest, running
-from weblog_analytics.streaming.feed import latest_batch
+from weblog_analytics.streaming.feed import feed_records, latest_batch
 
 
 def split_feed(spark, data_dir, folder, parts, first=None):
@@ -182,3 +183,45 @@ def test_a_missing_snapshot_stops_the_running_totals(spark, scratch):
     lists.process(totals, 1)
     with pytest.raises(AnalysisException):
         lists.process(totals, 5)
+
+
+def test_running_frequent_addresses_are_all_returned(spark):
+    data_dir = scale_dir("sf0.1")
+    got = spark_rows(running.running_frequent_ips(spark, data_dir))
+    expected = duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_RUNNING_FREQUENT_IPS)
+    assert len(expected) > 100 and got == expected, diff(got, expected)
+
+
+def test_running_frequent_addresses_over_many_batches(spark, scratch):
+    data_dir = scale_dir("sf0.01")
+    pattern, work = split_feed(spark, data_dir, os.path.join(scratch, "feed"), 4), os.path.join(scratch, "work")
+    running.run_running_frequent_ips(spark, pattern, work, max_files_per_trigger=1)
+    totals = spark.read.parquet(f"{work}/published").groupBy("ip_address").agg(F.max("hits").alias("hits"))
+    expected = duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_RUNNING_FREQUENT_IPS)
+    assert spark_rows(totals) == expected
+
+
+def test_snapshots_hold_the_totals_of_their_batch(spark, scratch):
+    data_dir = scale_dir("sf0.001")
+    pattern, work = split_feed(spark, data_dir, os.path.join(scratch, "feed"), 3), os.path.join(scratch, "work")
+    running.run_stream_snapshots(spark, pattern, work, max_files_per_trigger=1)
+    snapshots = spark.read.parquet(f"{work}/snapshots")
+    hits = [r.hits for r in snapshots.where("dimension = 'all'").orderBy("batch_id").collect()]
+    feed = tables.feed_lines(spark, data_dir).toPandas()
+    size = -(-len(feed) // 3)
+    so_far = [spark.createDataFrame(feed.iloc[:size * n], tables.FEED_SCHEMA).dropDuplicates(["seq"]) for n in (1, 2, 3)]
+    assert hits == [feed_records(df).count() for df in so_far]
+
+
+def test_lines_behind_the_watermark_are_not_counted(spark, scratch):
+    """Made-up requests at minutes 0, 10 and 20, then one more for minute 0, in a feed read file by file."""
+    folder, work = os.path.join(scratch, "feed"), os.path.join(scratch, "work")
+    for seq, minute in enumerate((0, 10, 20, 0, 30)):
+        line = f'192.0.2.1 - - [10/Mar/2024:12:{minute:02d}:05 +0000] "GET / HTTP/1.1" 200 5'
+        at = dt.datetime(2024, 3, 10, 13, seq, tzinfo=dt.timezone.utc)
+        values = {"seq": seq, "value": line, "received_at": at}
+        row = tuple(values.get(f.name) for f in tables.FEED_SCHEMA.fields)
+        spark.createDataFrame([row], tables.FEED_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{seq:03d}")
+    running.run_watermarked_window_counts(spark, f"{folder}/*", work, max_files_per_trigger=1)
+    rows = spark.read.parquet(f"{work}/windows").select(F.minute("window_start").alias("minute"), "requests").collect()
+    assert sorted((r.minute, r.requests) for r in rows) == [(0, 1), (10, 1), (20, 1)]

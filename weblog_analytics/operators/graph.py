@@ -3,8 +3,7 @@
 PageRank by power iteration, written as DataFrame joins so the graph can be
 as large as the cluster: each step joins the current scores to the
 normalised edge list and sums the contributions per target. Lineage is cut
-with ``checkpoint()`` (reliable storage under ``spark.checkpoint.dir``)
-every few steps.
+with reliable checkpoints every few steps.
 """
 
 from __future__ import annotations
@@ -13,10 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weblog_analytics.operators.counts import dense_global_rank
-from weblog_analytics.workspace import checkpoint_root
-
-
-SINK = None  # the spare node that gathers the score of nodes without out-links (a null node id)
+from weblog_analytics.workspace import evaluated_once
 
 
 def pagerank(
@@ -31,60 +27,35 @@ def pagerank(
 ) -> DataFrame:
     """Scores (``node``, ``score``) summing to 1: r(v) = (1-d)/N + d (sum of r(u) w(u,v)/out(u) + dangling/N).
 
-    The score of nodes without out-links is routed through a spare node (a
-    null id): they pass d times their score to it, and it passes its whole
-    score on to every node in equal parts one step later. The fixed point on
-    the real nodes is exactly the one above, and each step reads the
-    previous scores once: one join to the weighted edges and one sum per
-    target. Every few steps the scores are checkpointed to reliable storage
-    and iteration stops once the L1 change over those steps is below
-    ``relative_tolerance`` times the smallest possible score (1-d)/N.
+    The score of nodes without out-links is spread evenly, so it only scales
+    the result: the steps leave it out and the scores are brought to the sum
+    of 1 at the end. Iteration stops once the L1 change over a block of steps
+    is below ``relative_tolerance`` times the smallest possible score (1-d)/N;
+    a graph that has not settled after ``max_iterations`` is an error.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint()
+    e = evaluated_once(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")))
+    nodes = evaluated_once(e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "node string, score double")
-    out_w = e.groupBy("src").agg(F.sum("w").alias("out"))
-    real = e.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("q"))
-    to_sink = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
-        F.col("node").alias("src"), F.lit(SINK).cast("string").alias("dst"), F.lit(damping).alias("q")
-    )
-    from_sink = nodes.select(F.lit(SINK).cast("string").alias("src"), F.col("node").alias("dst"),
-                             F.lit(1.0 / n).alias("q"))
-    links = real.unionByName(to_sink).unionByName(from_sink).checkpoint()
+        return edges.sparkSession.createDataFrame([], "node string, score double")
+    out = e.groupBy("src").agg(F.sum("w").alias("out"))
+    links = evaluated_once(e.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("q")))
     base = (1.0 - damping) / n
-    stop_at = relative_tolerance * base
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).unionByName(
-        spark.range(1).select(F.lit(SINK).cast("string").alias("node"), F.lit(0.0).alias("score"))
-    ).checkpoint()
-    checked = ranks
+    own = nodes.select("node", F.lit(base).alias("score"))
+    ranks = checked = nodes.select("node", F.lit(1.0 / n).alias("score"))
     for step in range(1, max_iterations + 1):
-        flow = ranks.join(links, ranks["node"].eqNullSafe(links["src"])).groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("q")).alias("flow")
-        )
-        ranks = flow.select(
-            F.col("dst").alias("node"),
-            (F.col("flow") + F.when(F.col("dst").isNotNull(), F.lit(base)).otherwise(F.lit(0.0))).alias("score"),
-        )
+        passed = ranks.join(links, F.col("node") == F.col("src")).select(
+            F.col("dst").alias("node"), (F.col("score") * F.col("q")).alias("score"))
+        ranks = passed.unionByName(own).groupBy("node").agg(F.sum("score").alias("score"))
         if step % checkpoint_every == 0:
-            ranks = ranks.checkpoint()
-            # Change over the last block of steps, an upper bound on the last step's change.
-            delta = (
-                ranks.join(checked.withColumnRenamed("score", "old"), ranks["node"].eqNullSafe(checked["node"]))
-                .agg(F.sum(F.abs(F.col("score") - F.col("old"))))
-                .first()[0]
-            )
+            ranks = evaluated_once(ranks)
+            change = ranks.join(checked.withColumnRenamed("score", "old"), "node").agg(
+                F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+            if change < relative_tolerance * base:
+                total = ranks.agg(F.sum("score")).first()[0]
+                return ranks.select("node", (F.col("score") / total).alias("score"))
             checked = ranks
-            if delta < stop_at:
-                break
-    real = ranks.where(F.col("node").isNotNull())
-    # Score still in transit through the spare node is spread back in proportion.
-    total = real.select(F.sum("score")).scalar()
-    return real.select("node", (F.col("score") / total).alias("score"))
+    raise RuntimeError(f"the scores did not settle within {max_iterations} steps")
 
 
 def endpoint_rank(transitions: DataFrame) -> DataFrame:

@@ -1,147 +1,59 @@
 """Visits (sessions) of a client and the page-to-page moves inside them.
 
-A session of a client is a run of its requests in which no two consecutive
+A visit of a client is a run of its requests in which no two consecutive
 requests are more than ``gap`` apart. A naive ``Window.partitionBy(client)``
 over requests puts every request of a client in one task, and one uptime
-probe can send a large share of all traffic. Visits are therefore found on
-pre-aggregated time units (``client_sessions``), or, where the order of the
-requests themselves matters (``sessionize``), inside (client, time bucket)
-partitions whose edges are stitched with a second, small window over
-per-bucket summaries. No task ever holds more than one bucket of one client.
+probe can send a large share of all traffic. Time is therefore cut into units
+no longer than the gap: a visit can only end between units, so its start is
+found on one row per client and unit, whatever the number of requests or
+pages, and then joined back to what happened inside the units.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import floor_to_seconds
+from weblog_analytics.workspace import evaluated_once
 
 MICROS = 1_000_000
+SLICE_SECONDS = 60
 
+_BY_CLIENT = ("ip_address", "_unit")
 
-def sessionize(
-    records: DataFrame,
-    gap_seconds: int = 1800,
-    key: str = "ip_address",
-    time_col: str = "event_time",
-    order: Sequence[str] = ("file_id", "line_no"),
-    carry: str | None = None,
-    bucket_seconds: int = 3600,
-) -> DataFrame:
-    """Records with a non-null time, each with ``session_start``.
-
-    With ``carry`` (a column name) each record also gets ``prev_<carry>``: the
-    value of the previous record of the same session in (time, ``order``)
-    order, null for a session's first record.
-    """
-    t = F.col(time_col)
-    gap_us = gap_seconds * MICROS
-    r = records.where(t.isNotNull()).withColumn("_bucket", floor_to_seconds(t, bucket_seconds))
-    wb = Window.partitionBy(key, "_bucket").orderBy(t, *[F.col(c) for c in order])
-    upto = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lagged = [F.lag(t).over(wb).alias("_prev_t")]
-    if carry:
-        lagged.append(F.lag(carry).over(wb).alias("_prev_local"))
-    r = r.select("*", *lagged)
-    r = r.withColumn(
-        "_new", F.col("_prev_t").isNull() | ((F.unix_micros(t) - F.unix_micros("_prev_t")) > gap_us)
-    )
-    r = r.withColumn("_local_start", F.last(F.when(F.col("_new"), t), ignorenulls=True).over(upto)).withColumn(
-        "_local_no", F.sum(F.col("_new").cast("int")).over(upto)
-    )
 
-    measures = [
-        F.min(t).alias("_first"),
-        F.max(t).alias("_last"),
-        F.max("_local_no").alias("_n_local"),
-        F.max("_local_start").alias("_last_local_start"),
-    ]
-    if carry:
-        measures.append(F.max_by(carry, F.struct(t, *[F.col(c) for c in order])).alias("_last_carry"))
-    summary = r.groupBy(key, "_bucket").agg(*measures)
-
-    wk = Window.partitionBy(key).orderBy("_bucket")
-    prev_cols = [F.lag("_last").over(wk).alias("_prev_last")]
-    if carry:
-        prev_cols.append(F.lag("_last_carry").over(wk).alias("_prev_carry"))
-    s = summary.select("*", *prev_cols)
-    s = s.withColumn(
-        "_cont",
-        F.col("_prev_last").isNotNull()
-        & ((F.unix_micros("_first") - F.unix_micros("_prev_last")) <= gap_us),
-    )
-    # The start of the session still open at the end of each bucket.
-    s = s.withColumn(
-        "_anchor",
-        F.coalesce(
-            F.when(F.col("_n_local") > 1, F.col("_last_local_start")),
-            F.when(~F.col("_cont"), F.col("_first")),
-        ),
-    )
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_carried", F.last("_anchor", ignorenulls=True).over(before))
-    s = s.withColumn(
-        "_first_session_start", F.when(F.col("_cont"), F.col("_carried")).otherwise(F.col("_first"))
-    )
-    stitched_cols = [key, "_bucket", "_first_session_start", "_cont"] + (["_prev_carry"] if carry else [])
-    joined = r.join(s.select(*stitched_cols), [key, "_bucket"])
-    out = joined.withColumn(
-        "session_start",
-        F.when(F.col("_local_no") == 1, F.col("_first_session_start")).otherwise(F.col("_local_start")),
-    )
-    if carry:
-        out = out.withColumn(
-            f"prev_{carry}",
-            F.when(~F.col("_new"), F.col("_prev_local")).when(
-                F.col("_prev_t").isNull() & F.col("_cont"), F.col("_prev_carry")
-            ),
-        )
-    helper = ["_bucket", "_prev_t", "_prev_local", "_new", "_local_start", "_local_no",
-              "_first_session_start", "_cont", "_prev_carry"]
-    return out.drop(*[c for c in helper if c in out.columns])
+def with_visit_start(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Adds ``session_start`` to rows of one client and time unit each, whose requests span ``_first`` to ``_last``."""
+    by_client = Window.partitionBy("ip_address").orderBy("_unit")
+    idle = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_client))
+    opening = spans.withColumn("_opens", F.when(idle.isNull() | (idle > gap_seconds * MICROS), F.col("_first")))
+    return opening.withColumn("session_start", F.max("_opens").over(by_client)).drop("_opens")
 
 
 def client_sessions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per visit: client, first and last time, requests, distinct endpoints, bytes.
 
-    Requests are first aggregated per (client, gap-long time unit, endpoint).
-    Two requests in the same unit are less than ``gap`` apart, so a visit can
-    only end between units; visits are then found by one window per client
-    over its units, ordered by unit. That window holds at most one row per
-    unit and endpoint, so its size follows the time span, not the number of
-    requests: a probe sending a third of all traffic adds one row per unit.
-    One scan of the input, no join.
+    Requests are aggregated once per (client, gap-long unit, endpoint), with
+    map-side combining. That table is kept, as it is read twice: to find where
+    visits start, and to sum up what belongs to each.
     """
     t = F.col("event_time")
-    gap_us = gap_seconds * MICROS
     unit = F.unix_micros(floor_to_seconds(t, gap_seconds))
-    per_unit = (
+    per_page = evaluated_once(
         records.where(t.isNotNull())
         .groupBy("ip_address", unit.alias("_unit"), "endpoint")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("content_size").alias("_bytes"),
              F.min(t).alias("_first"), F.max(t).alias("_last"))
     )
-    by_client = Window.partitionBy("ip_address").orderBy("_unit")
-    same_unit = by_client.rangeBetween(0, 0)
-    earlier = by_client.rangeBetween(Window.unboundedPreceding, -1)
-    so_far = by_client.rangeBetween(Window.unboundedPreceding, 0)
-    u = per_unit.withColumn("_unit_first", F.min("_first").over(same_unit)).withColumn(
-        "_prev_last", F.max("_last").over(earlier)
-    )
-    starts = F.col("_prev_last").isNull() | (
-        (F.unix_micros("_unit_first") - F.unix_micros("_prev_last")) > gap_us
-    )
-    u = u.withColumn("_start", F.when(starts, F.col("_unit_first")))
-    u = u.withColumn("session_start", F.max("_start").over(so_far))
-    return u.groupBy("ip_address", "session_start").agg(
+    spans = per_page.groupBy(*_BY_CLIENT).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    starts = with_visit_start(spans, gap_seconds).select(*_BY_CLIENT, "session_start")
+    return per_page.join(starts, [*_BY_CLIENT]).groupBy("ip_address", "session_start").agg(
         F.max("_last").alias("session_end"),
         F.sum("_n").alias("requests"),
         F.count_distinct("endpoint").alias("endpoints"),
         F.sum("_bytes").alias("bytes"),
-    ).select("ip_address", "session_start", "session_end", "requests", "endpoints", "bytes")
+    )
 
 
 def is_page_view() -> Column:
@@ -149,79 +61,42 @@ def is_page_view() -> Column:
     return (F.col("method") == "GET") & (F.col("response_code") >= 200) & (F.col("response_code") <= 399)
 
 
-def endpoint_transitions(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def endpoint_transitions(records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Counts of consecutive page views (from differs from to) within visits, and visits holding each pair.
 
     Visits are those of ``client_sessions``, cut by all requests; inside a
     visit only successful GET requests count, with the endpoint taken before
-    '?', in (time, file_id, line_no) order. Requests are grouped in
-    (client, gap-long unit) partitions, which never split a visit; each view
-    yields its pair with the previous view of the unit, each unit its first
-    and last view and its time span. These few rows per unit are aggregated,
-    then one window per client over its units finds where visits start and
-    adds the pair that crosses from one unit's last view to the next view.
-    One scan of the input.
+    '?', in (time, file_id, line_no) order. Requests are dealt out by client
+    and slice of time, so a task orders one minute of a client at a time. The
+    first view of a slice has no predecessor there; its predecessor is the
+    client's last view before the slice, if that lies in the same visit. Both
+    the moves and the slices' summaries read the same shuffled rows.
     """
     t = F.col("event_time")
-    gap_us = gap_seconds * MICROS
+    slice_seconds = min(slice_seconds, gap_seconds)
     timed = records.where(t.isNotNull()).select(
-        "ip_address", "file_id", "line_no", t,
-        is_page_view().alias("_view"),
-        F.substring_index(F.col("endpoint"), "?", 1).alias("page"),
-        F.unix_micros(floor_to_seconds(t, gap_seconds)).alias("_unit"),
-    )
-    in_unit = Window.partitionBy("ip_address", "_unit").orderBy(t, F.col("file_id"), F.col("line_no"))
-    view_page = F.when(F.col("_view"), F.col("page"))
-    before = in_unit.rowsBetween(Window.unboundedPreceding, -1)
-    after = in_unit.rowsBetween(1, Window.unboundedFollowing)
-    marked = timed.select(
-        "ip_address", "_unit", t, "_view", "page",
-        F.last(view_page, ignorenulls=True).over(before).alias("_prev"),
-        F.first(view_page, ignorenulls=True).over(after).alias("_next"),
-    )
-
-    def item(kind: str, src, dst):
-        return F.struct(F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"), t.alias("t"))
-
-    none = F.lit(None).cast("string")
-    view = F.col("_view")
-    items = F.array_compact(F.array(
-        item("span", none, none),
-        F.when(view & F.col("_prev").isNotNull() & (F.col("_prev") != F.col("page")),
-               item("pair", F.col("_prev"), F.col("page"))),
-        F.when(view & F.col("_prev").isNull(), item("first", none, F.col("page"))),
-        F.when(view & F.col("_next").isNull(), item("last", none, F.col("page"))),
-    ))
-    per_unit = (
-        marked.select("ip_address", "_unit", F.explode(items).alias("i"))
-        .groupBy("ip_address", "_unit", "i.kind", "i.src", "i.dst")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("i.t").alias("t"), F.max("i.t").alias("t_max"))
-    )
-    by_client = Window.partitionBy("ip_address").orderBy("_unit")
-    same_unit = by_client.rangeBetween(0, 0)
-    earlier = by_client.rangeBetween(Window.unboundedPreceding, -1)
-    so_far = by_client.rangeBetween(Window.unboundedPreceding, 0)
-    kind = F.col("kind")
-    u = per_unit.select(
-        "*",
-        F.max(F.when(kind == "span", F.col("t"))).over(same_unit).alias("_unit_first"),
-        F.max(F.when(kind == "span", F.col("t_max"))).over(earlier).alias("_prev_last"),
-        F.max(F.when(kind == "last", F.col("t"))).over(earlier).alias("_prev_view_t"),
-        F.last(F.when(kind == "last", F.col("dst")), ignorenulls=True).over(earlier).alias("_prev_view_page"),
-    )
-    starts = F.col("_prev_last").isNull() | ((F.unix_micros("_unit_first") - F.unix_micros("_prev_last")) > gap_us)
-    u = u.withColumn("_starts", starts)
-    u = u.withColumn("session_start", F.max(F.when(F.col("_starts"), F.col("_unit_first"))).over(so_far))
-    # A pair row counts as it is; a unit's first view pairs with the view before it when that one
-    # lies in the same visit, that is, at or after the visit's first request.
-    crosses = (
-        (kind == "first")
-        & (F.col("_prev_view_t") >= F.col("session_start"))
-        & (F.col("_prev_view_page") != F.col("dst"))
+        "ip_address", F.unix_micros(floor_to_seconds(t, slice_seconds)).alias("_unit"), t, "file_id", "line_no",
+        F.when(is_page_view(), F.substring_index("endpoint", "?", 1)).alias("_page"),
+    ).repartition(*_BY_CLIENT)
+
+    earlier = Window.partitionBy(*_BY_CLIENT).orderBy(t, "file_id", "line_no").rowsBetween(Window.unboundedPreceding, -1)
+    moves = (
+        timed.withColumn("_from", F.last("_page", ignorenulls=True).over(earlier))
+        .where(F.col("_page").isNotNull() & ~F.col("_from").eqNullSafe(F.col("_page")))
+        .groupBy(*_BY_CLIENT, "_from", "_page").agg(F.count(F.lit(1)).alias("_n"))
     )
-    src = F.when(kind == "pair", F.col("src")).when(crosses, F.col("_prev_view_page"))
-    moves = u.select("ip_address", "session_start", src.alias("src"), "dst", "n").where(F.col("src").isNotNull())
-    return moves.groupBy(F.col("src").alias("from_endpoint"), F.col("dst").alias("to_endpoint")).agg(
-        F.sum("n").alias("transitions"),
-        F.count_distinct("ip_address", "session_start").alias("sessions"),
+    view = F.when(F.col("_page").isNotNull(), F.struct(t.alias("t"), "file_id", "line_no", F.col("_page").alias("page")))
+    spans = timed.groupBy(*_BY_CLIENT).agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.max(view).alias("_view"))
+    before = Window.partitionBy("ip_address").orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
+    visits = with_visit_start(spans, gap_seconds).select(
+        *_BY_CLIENT, "session_start", F.last("_view", ignorenulls=True).over(before).alias("_before"))
+    carried = F.when(F.col("_before.t") >= F.col("session_start"), F.col("_before.page"))
+    # Every move has a visit; an outer join adds no filter to one side that would keep the shuffle from being shared.
+    return (
+        moves.join(visits, [*_BY_CLIENT], "left")
+        .select("ip_address", "session_start", F.coalesce("_from", carried).alias("from_endpoint"),
+                F.col("_page").alias("to_endpoint"), "_n")
+        .where("from_endpoint <> to_endpoint")
+        .groupBy("from_endpoint", "to_endpoint")
+        .agg(F.sum("_n").alias("transitions"), F.count_distinct("ip_address", "session_start").alias("sessions"))
     )

@@ -4,7 +4,7 @@ Each partition keeps at most ``k`` counters while it streams its rows: the
 rows of an Arrow batch are counted with pandas, added to the counters, and
 whenever more than ``k`` counters exist the (k+1)-th largest count is
 subtracted from all of them and non-positive ones are dropped. Partition
-summaries are merged with one small aggregate and reduced the same way.
+summaries are summed per value; the partitions' errors add up to the bound below.
 Every estimate is at most the true count and at least the true count minus
 N / (k + 1), where N is the number of rows.
 """
@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weblog_analytics.workspace import evaluated_once
+
 SUMMARY_SCHEMA = "item string, hits long"
 
 
@@ -53,20 +55,9 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000
     if (k + 1) * share < 2:
         raise ValueError("k must be at least 2 / share")
     items = df.select(F.col(column).cast("string").alias("item")).where(F.col("item").isNotNull())
-    partial = items.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    # The summaries are read twice, for the counts and for N.
+    partial = evaluated_once(items.mapInPandas(_summarise(k), SUMMARY_SCHEMA))
     merged = partial.groupBy("item").agg(F.sum("hits").alias("hits"))
-    # At most k counters per partition plus one total row per partition reach
-    # this single ordered window, a bound set by k and the partition count.
-    order = Window.orderBy(F.col("item").isNull().asc(), F.col("hits").desc(), F.col("item").asc())
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = merged.withColumn("_pos", F.row_number().over(order))
-    ranked = ranked.withColumn("_n", F.max(F.when(F.col("item").isNull(), F.col("hits"))).over(whole)).withColumn(
-        "_cut", F.coalesce(F.max(F.when(F.col("_pos") == k + 1, F.col("hits"))).over(whole), F.lit(0))
-    )
-    estimates = ranked.where(F.col("item").isNotNull()).select(
-        "item", (F.col("hits") - F.col("_cut")).alias("hits"), "_n"
-    )
-    floor = F.lit(share) * F.col("_n") - F.col("_n") / F.lit(k + 1)
-    return estimates.where((F.col("hits") > 0) & (F.col("hits") >= floor)).select(
-        F.col("item").alias(column), "hits"
-    )
+    n = partial.where(F.col("item").isNull()).agg(F.coalesce(F.sum("hits"), F.lit(0))).first()[0]
+    return merged.where(F.col("item").isNotNull() & (F.col("hits") >= share * n - n / (k + 1))).select(
+        F.col("item").alias(column), "hits")

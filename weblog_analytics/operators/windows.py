@@ -115,3 +115,15 @@ def window_statistics(records: DataFrame, time_col: str = "event_time", length:
     stats = statistics.rank_and_cap(statistics.merge_keyed(spread, by=["window_start"]), by=["window_start"])
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * MICROS_PER_SECOND))
     return stats.select("window_start", end.alias("window_end"), *statistics.STAT_COLUMNS)
+
+
+def window_frequent_ips(records: DataFrame, time_col: str = "event_time", length: str = "30 seconds",
+                        slide: str = "10 seconds", threshold: int = statistics.THRESHOLD) -> DataFrame:
+    """Every address with more than ``threshold`` requests inside a window, with its requests there."""
+    length_s, slide_s = check_window(length, slide)
+    panes = records.where(F.col(time_col).isNotNull()).groupBy(
+        floor_to_seconds(F.col(time_col), slide_s).alias("pane"), "ip_address").agg(F.count(F.lit(1)).alias("hits"))
+    spread = panes.select(F.explode(pane_windows(F.col("pane"), length_s, slide_s)).alias("window_start"), "ip_address", "hits")
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * MICROS_PER_SECOND))
+    return spread.groupBy("window_start", "ip_address").agg(F.sum("hits").alias("hits")).where(
+        F.col("hits") > threshold).select("window_start", end.alias("window_end"), "ip_address", "hits")

@@ -187,5 +187,7 @@ DUCKDB_RUNNING_CONTENT_SIZE_STATS = "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPOR
 DUCKDB_RUNNING_RESPONSE_CODE_COUNTS = (
     "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'response_code'"
 )
-DUCKDB_RUNNING_FREQUENT_IPS = "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'ip_address'"
+DUCKDB_RUNNING_FREQUENT_IPS = (
+    _FEED_RECORDS + " SELECT ip_address, count(*) AS hits FROM records GROUP BY ip_address HAVING count(*) > 10"
+)
 DUCKDB_RUNNING_TOP_ENDPOINTS = "SELECT * FROM (" + DUCKDB_RUNNING_LOG_REPORT + ") WHERE dimension = 'endpoint'"

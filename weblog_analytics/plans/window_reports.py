@@ -41,9 +41,8 @@ def window_response_code_counts(spark: SparkSession, data_dir: str, length: str
 
 
 def window_frequent_ips(spark: SparkSession, data_dir: str, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
-    """Addresses with more than 10 requests within a window (at most 100 per window)."""
-    return _dimension(spark, data_dir, length, slide, "ip_address").select(
-        "window_start", "window_end", F.col("key").alias("ip_address"), "hits", "rank")
+    """All addresses with more than 10 requests within a window."""
+    return windows.window_frequent_ips(line_records(spark, data_dir), "event_time", length, slide)
 
 
 def window_top_endpoints(spark: SparkSession, data_dir: str, length: str = LENGTH, slide: str = SLIDE) -> DataFrame:
@@ -94,11 +93,13 @@ def window_sql_statistics(spark: SparkSession, data_dir: str, length: str = LENG
 
 
 # Independent DuckDB statements (30 s windows sliding by 10 s over event_time), for tests.
-DUCKDB_WINDOW_STATISTICS = (
+_DUCKDB_WINDOWED = (
     "WITH " + rec.DUCKDB_RECORDS_CTE.replace("{lines}", "access_lines")
     + ", windowed AS (SELECT make_timestamptz((epoch_us(event_time) // 10000000 - k) * 10000000) AS window_start,"
-    " * FROM records, range(3) t(k) WHERE event_time IS NOT NULL),"
-    + statistics.DUCKDB_LOG_STATISTICS.replace("FROM records", "FROM windowed").replace("{by}", "window_start,")
+    " * FROM records, range(3) t(k) WHERE event_time IS NOT NULL)"
+)
+DUCKDB_WINDOW_STATISTICS = (
+    _DUCKDB_WINDOWED + "," + statistics.DUCKDB_LOG_STATISTICS.replace("FROM records", "FROM windowed").replace("{by}", "window_start,")
     .replace("{group_all}", "GROUP BY window_start")
     + "SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, * EXCLUDE (window_start)"
     " FROM statistics"
@@ -112,8 +113,8 @@ DUCKDB_WINDOW_RESPONSE_CODE_COUNTS = (
     + DUCKDB_WINDOW_STATISTICS + ") WHERE dimension = 'response_code'"
 )
 DUCKDB_WINDOW_FREQUENT_IPS = (
-    "SELECT window_start, window_end, key AS ip_address, hits, rank FROM ("
-    + DUCKDB_WINDOW_STATISTICS + ") WHERE dimension = 'ip_address'"
+    _DUCKDB_WINDOWED + " SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, ip_address, count(*) AS hits"
+    " FROM windowed GROUP BY window_start, ip_address HAVING count(*) > 10"
 )
 DUCKDB_WINDOW_TOP_ENDPOINTS = (
     "SELECT window_start, window_end, rank, key AS endpoint, hits FROM ("

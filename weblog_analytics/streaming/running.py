@@ -181,6 +181,27 @@ def run_running_statistic(
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
 
+def run_running_frequent_ips(
+    spark: SparkSession,
+    feed_path: str,
+    work_dir: str,
+    threshold: int = statistics.THRESHOLD,
+    refresh_seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
+    dedup_delay: str | None = None,
+):
+    """Start the frequent-addresses job.
+
+    Each trigger publishes the totals of the addresses that just got requests
+    and are above ``threshold``; an address's highest total is its current one.
+    """
+    per_address = counts.ip_counts(_records(spark, feed_path, max_files_per_trigger, dedup_delay))
+    writer = per_address.writeStream.outputMode("update").foreachBatch(
+        publish_per_batch(f"{work_dir}/published", lambda b: b.where(F.col("hits") > threshold))
+    )
+    return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
+
+
 def _running_statistic(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
     work = run_dir(spark, f"running-{dimension}")
     run_running_statistic(spark, _feed_path(data_dir), work, dimension)
@@ -198,8 +219,10 @@ def running_response_code_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def running_frequent_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses whose running count exceeds 10 (at most 100); the threshold applies to the totals."""
-    return _running_statistic(spark, data_dir, "ip_address")
+    """All addresses whose running count exceeds 10; the threshold applies to the totals."""
+    work = run_dir(spark, "running-frequent-ips")
+    run_running_frequent_ips(spark, _feed_path(data_dir), work)
+    return spark.read.parquet(f"{work}/published").groupBy("ip_address").agg(F.max("hits").alias("hits"))
 
 
 def running_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
