@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import duckdb_over, duckdb_rows, scale_dir
 
-from weblog_analytics.operators import clients, graph, models, percentiles, sessions, sketches
+from weblog_analytics.operators import graph, models, percentiles, sessions, sketches
 from weblog_analytics.plans import analytics, batch_reports, learning
 from weblog_analytics.sources import tables
 
@@ -182,8 +182,7 @@ def test_exact_percentiles_brute_force(spark):
 def test_bot_classifier_held_out_auc(spark):
     data_dir = scale_dir("sf0.1")
     lines = batch_reports.rec.parse_lines(tables.access_lines(spark, data_dir), keep=["value"])
-    scores, auc = models.bot_classifier(clients.client_features(lines), tables.client_flags(spark, data_dir),
-                                        models.agent_features(lines))
+    scores, auc = models.bot_classifier(models.client_profiles(lines), tables.client_flags(spark, data_dir))
     assert auc >= 0.75
     assert scores.where((F.col("p_bot") < 0) | (F.col("p_bot") > 1)).count() == 0
     assert scores.count() == batch_reports.ip_counts(spark, data_dir).count()

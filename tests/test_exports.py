@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from support import duckdb_over, duckdb_rows, scale_dir, spark_rows
 
 from weblog_analytics.plans import analytics, batch_reports, export_jobs
+from weblog_analytics.sources import tables
 
 
 def test_nightly_report_replaces_one_day(spark, scratch):
@@ -88,3 +89,18 @@ def test_nightly_report_replaces_and_empties_days(spark, scratch):
     assert run("first", "2024-03-04") == run("first", "2024-03-05") > 0
     assert run("second", "2024-03-04") == 0
     assert spark.read.parquet(f"{scratch}/table").select("day").distinct().count() == 1
+
+
+def test_batch_jobs_keep_the_rejects_they_meet(spark, scratch):
+    data_dir = scale_dir("sf0.001")
+    expected = spark_rows(batch_reports.reject_lines(spark, data_dir))
+    batch_reports.batch_log_report(spark, data_dir, rejects_dir=f"{scratch}/batch")
+    export_jobs.nightly_daily_report(spark, data_dir, table_dir=f"{scratch}/table", rejects_dir=f"{scratch}/nightly")
+    assert expected
+    for name in ("batch", "nightly"):
+        assert spark_rows(spark.read.parquet(f"{scratch}/{name}")) == expected
+
+
+def test_records_of_no_lines(spark, scratch):
+    batch_reports.store_lines(tables.access_lines(spark, scale_dir("sf0.001")).limit(0), f"{scratch}/none")
+    assert batch_reports.stored_records(spark, f"{scratch}/none").count() == 0

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from support import diff, duckdb_over, duckdb_rows, scale_dir, spark_rows
 
+from weblog_analytics import follow
 from weblog_analytics.plans import batch_reports, feed_reports
 from weblog_analytics.sources import tables
 from weblog_analytics.streaming import ingest, running
@@ -225,3 +226,16 @@ def test_lines_behind_the_watermark_are_not_counted(spark, scratch):
     running.run_watermarked_window_counts(spark, f"{folder}/*", work, max_files_per_trigger=1)
     rows = spark.read.parquet(f"{work}/windows").select(F.minute("window_start").alias("minute"), "requests").collect()
     assert sorted((r.minute, r.requests) for r in rows) == [(0, 1), (10, 1), (20, 1)]
+
+
+def test_followed_feed_goes_on_where_it_stopped(spark, scratch):
+    data_dir, work = scale_dir("sf0.001"), os.path.join(scratch, "work")
+    feed_dir = os.path.join(scratch, "feed")
+    pattern = split_feed(spark, data_dir, feed_dir, 2, first=1)
+    follow.main(["running_log_report", pattern, work])
+    split_feed(spark, data_dir, os.path.join(scratch, "rest"), 2)
+    os.rename(os.path.join(scratch, "rest", "part-001"), os.path.join(feed_dir, "part-001"))
+    follow.main(["running_log_report", pattern, work])
+    published = spark.read.parquet(f"{work}/published")
+    assert published.select("batch_id").distinct().count() == 2
+    assert spark_rows(latest_batch(published)) == duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_RUNNING_LOG_REPORT)

@@ -1,4 +1,4 @@
-"""The ready-made jobs by name, for the command line."""
+"""The ready-made jobs by name, for the command lines."""
 
 from __future__ import annotations
 
@@ -31,3 +31,14 @@ JOBS = {}
 for _module in (batch_reports, sql_reports, window_reports, analytics, feed_reports, export_jobs, learning,
                 running, ingest):
     JOBS.update(_public(_module))
+
+# Jobs that follow a feed: ``(spark, feed_path, work_dir, refresh_seconds=...)``, by the name of their finite replay.
+FOLLOWING = {
+    "running_log_report": running.run_running_log_report,
+    "running_frequent_ips": running.run_running_frequent_ips,
+    "running_bottom_endpoints": running.run_running_bottom_endpoints,
+    "stream_snapshots": running.run_stream_snapshots,
+    "feed_to_table": ingest.run_feed_to_table,
+    "window_log_report": ingest.run_window_log_report,
+    "traffic_monitor": ingest.run_traffic_monitor,
+}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import utc_day, utc_minute
@@ -56,10 +56,10 @@ def authenticated_user_activity(records: DataFrame) -> DataFrame:
     )
 
 
-def client_features(records: DataFrame) -> DataFrame:
-    """One behaviour profile per address: volume, variety, error and HEAD shares, size, activity, login."""
+def profile_measures() -> list[Column]:
+    """A client's volume, variety, error and HEAD shares, size, activity and login, as aggregates."""
     n = F.count(F.lit(1))
-    return records.groupBy("ip_address").agg(
+    return [
         n.alias("requests"),
         F.count_distinct("endpoint").alias("endpoints"),
         (F.count_if(F.col("method") == "HEAD") / n).alias("head_share"),
@@ -68,4 +68,9 @@ def client_features(records: DataFrame) -> DataFrame:
         F.avg(F.col("content_size").cast("double")).alias("avg_size"),
         F.count_distinct(utc_minute(F.col("event_time"))).alias("active_minutes"),
         F.max((F.col("user_id") != ANONYMOUS_USER).cast("int")).alias("has_user"),
-    )
+    ]
+
+
+def client_features(records: DataFrame) -> DataFrame:
+    """One behaviour profile per address."""
+    return records.groupBy("ip_address").agg(*profile_measures())

@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import MICROS_PER_SECOND, utc_hour
+from weblog_analytics.operators.clients import profile_measures
+from weblog_analytics.workspace import evaluated_once
 
-FEATURES = (
-    "log_requests", "log_endpoints", "endpoint_ratio", "head_share", "error_share", "not_found_share",
-    "log_avg_size", "log_active_minutes", "requests_per_minute", "has_user",
-)
 AGENT_FEATURES = ("crawler_agent_share", "tool_agent_share", "no_agent_share", "log_agents")
 
 # User-agent texts that announce automated clients: crawlers and monitors,
@@ -32,15 +30,15 @@ CRAWLER_AGENT = r"(?i)(bot|crawl|spider|probe|monitor|slurp)"
 TOOL_AGENT = r"(?i)(curl|wget|python|go-http|java|libwww|httpclient|okhttp|scrapy)"
 
 
-def agent_features(lines: DataFrame) -> DataFrame:
-    """Per address, from the raw valid lines: shares of crawler, tool and missing user agents.
+def client_profiles(lines: DataFrame) -> DataFrame:
+    """``client_features`` and, from the raw ``value``, each address's shares of crawler, tool and missing user agents.
 
     The agent is the last quoted text of a combined-format line; lines in
-    common format carry none.
+    common format carry none. The lines are read once.
     """
     agent = F.regexp_extract(F.col("value"), r'"([^"]*)"\s*$', 1)
-    a = lines.select("ip_address", agent.alias("agent"))
-    return a.groupBy("ip_address").agg(
+    return lines.withColumn("agent", agent).groupBy("ip_address").agg(
+        *profile_measures(),
         F.avg(F.col("agent").rlike(CRAWLER_AGENT).cast("double")).alias("crawler_agent_share"),
         F.avg(F.col("agent").rlike(TOOL_AGENT).cast("double")).alias("tool_agent_share"),
         F.avg((F.col("agent") == "").cast("double")).alias("no_agent_share"),
@@ -52,8 +50,8 @@ HOLDOUT_BUCKETS = 5
 
 
 def model_features(features: DataFrame) -> DataFrame:
-    """Scale-free numeric inputs derived from ``client_features``."""
-    return features.select(
+    """Scale-free numeric inputs derived from ``client_profiles`` (or ``client_features``), kept for the fits that follow."""
+    return evaluated_once(features.select(
         "ip_address",
         F.log1p("requests").alias("log_requests"),
         F.log1p("endpoints").alias("log_endpoints"),
@@ -63,7 +61,8 @@ def model_features(features: DataFrame) -> DataFrame:
         F.log1p("active_minutes").alias("log_active_minutes"),
         (F.col("requests") / F.greatest(F.col("active_minutes"), F.lit(1))).alias("requests_per_minute"),
         F.col("has_user").cast("double").alias("has_user"),
-    )
+        *[c for c in AGENT_FEATURES if c in features.columns],
+    ))
 
 
 def latest_labels(flags: DataFrame) -> DataFrame:
@@ -80,19 +79,15 @@ def held_out(ip: str = "ip_address") -> F.Column:
     return F.pmod(F.xxhash64(F.col(ip)), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def bot_classifier(features: DataFrame, flags: DataFrame, agents: DataFrame | None = None) -> tuple[DataFrame, float]:
+def bot_classifier(features: DataFrame, flags: DataFrame) -> tuple[DataFrame, float]:
     """p_bot for every address, and the area under the ROC curve on the held-out labelled fifth.
 
-    Regularised logistic regression on the standardised feature table (plus
-    user-agent shares when ``agents`` is given): with noisy labels on a few
+    Regularised logistic regression on the standardised feature table: with noisy labels on a few
     hundred addresses it generalises better than tree ensembles. Labelled
     addresses outside the held-out fifth train the model.
     """
     x = model_features(features)
-    inputs = list(FEATURES)
-    if agents is not None:
-        x = x.join(agents, "ip_address", "left").fillna(0.0, subset=list(AGENT_FEATURES))
-        inputs += list(AGENT_FEATURES)
+    inputs = [c for c in x.columns if c != "ip_address"]
     labelled = x.join(latest_labels(flags), "ip_address")
     train = labelled.where(~held_out())
     test = labelled.where(held_out())
@@ -107,22 +102,19 @@ def bot_classifier(features: DataFrame, flags: DataFrame, agents: DataFrame | No
     return scored, auc
 
 
-def client_clusters(features: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6), seed: int = 11,
-                    agents: DataFrame | None = None) -> DataFrame:
+def client_clusters(features: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6), seed: int = 11) -> DataFrame:
     """Behaviour segments: k-means on standardised client features, cluster ids ordered by size.
 
     The number of segments is the k among ``ks`` with the best silhouette;
     every fit and score is a distributed Spark ML job over the feature table.
     """
     x = model_features(features)
-    inputs = list(FEATURES)
-    if agents is not None:
-        x = x.join(agents, "ip_address", "left").fillna(0.0, subset=list(AGENT_FEATURES))
-        inputs += list(AGENT_FEATURES)
-    prepared = Pipeline(stages=[
+    inputs = [c for c in x.columns if c != "ip_address"]
+    scaling = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-    ]).fit(x).transform(x).select("ip_address", "features").cache()
+    ])
+    prepared = scaling.fit(x).transform(x).select("ip_address", "features")
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="segment")
     best = None
     for k in ks:
@@ -134,9 +126,7 @@ def client_clusters(features: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6), see
     sizes = assigned.groupBy("segment").agg(F.count(F.lit(1)).alias("_size"))
     order = Window.orderBy(F.col("_size").desc(), F.col("segment").asc())
     ids = sizes.select("segment", (F.row_number().over(order) - 1).cast("int").alias("cluster"), "_size")
-    out = assigned.join(ids, "segment").select("ip_address", "cluster", F.col("_size").alias("cluster_size"))
-    prepared.unpersist()
-    return out
+    return assigned.join(ids, "segment").select("ip_address", "cluster", F.col("_size").alias("cluster_size"))
 
 
 def hourly_series(records: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Line labels of the published text.
@@ -12,33 +12,22 @@ IPS_LABEL = "IPAddresses > 10 times: "
 ENDPOINTS_LABEL = "Top Endpoints: "
 
 
-def _joined_list(stats: DataFrame, dimension: str, item) -> DataFrame:
-    """One row: the dimension's items, in rank order, joined by ', ' in square brackets."""
-    rows = stats.where(F.col("dimension") == dimension)
-    agg = rows.agg(F.sort_array(F.collect_list(F.struct("rank", item.alias("text")))).alias("_items"))
-    return agg.select(F.concat(F.lit("["), F.array_join(F.col("_items.text"), ", "), F.lit("]")).alias("_list"))
+def _listed(label: str, dimension: str, item: Column) -> Column:
+    """The dimension's items, in rank order, joined by ', ' in square brackets; an aggregate."""
+    entry = F.when(F.col("dimension") == dimension, F.struct("rank", item.alias("text")))
+    return F.concat(F.lit(label + "["), F.array_join(F.sort_array(F.collect_list(entry))["text"], ", "), F.lit("]"))
 
 
 def statistics_lines(stats: DataFrame) -> DataFrame:
-    """(section, line) rows from a statistics table; caps bound every list to at most 1000 items."""
-    dash = F.lit("-")
-    size = stats.where(F.col("dimension") == "all").select(
-        F.lit("content_size").alias("section"),
-        F.format_string(
-            SIZE_LINE,
-            F.coalesce(F.col("size_avg").cast("string"), dash),
-            F.coalesce(F.col("size_min").cast("string"), dash),
-            F.coalesce(F.col("size_max").cast("string"), dash),
-        ).alias("line"),
-    )
+    """(section, line) rows from a statistics table, read once; caps bound every list to at most 1000 items."""
+    size = lambda name: F.coalesce(F.max(F.when(F.col("dimension") == "all", F.col(name))).cast("string"), F.lit("-"))
     pair = F.concat(F.lit("("), F.col("key"), F.lit(","), F.col("hits").cast("string"), F.lit(")"))
-    codes = _joined_list(stats, "response_code", pair).select(
-        F.lit("response_codes").alias("section"), F.concat(F.lit(CODES_LABEL), "_list").alias("line")
-    )
-    ips = _joined_list(stats, "ip_address", F.col("key")).select(
-        F.lit("frequent_ips").alias("section"), F.concat(F.lit(IPS_LABEL), "_list").alias("line")
-    )
-    endpoints = _joined_list(stats, "endpoint", pair).select(
-        F.lit("top_endpoints").alias("section"), F.concat(F.lit(ENDPOINTS_LABEL), "_list").alias("line")
-    )
-    return size.unionByName(codes).unionByName(ips).unionByName(endpoints)
+    sections = {
+        "content_size": F.format_string(SIZE_LINE, size("size_avg"), size("size_min"), size("size_max")),
+        "response_codes": _listed(CODES_LABEL, "response_code", pair),
+        "frequent_ips": _listed(IPS_LABEL, "ip_address", F.col("key")),
+        "top_endpoints": _listed(ENDPOINTS_LABEL, "endpoint", pair),
+    }
+    lines = stats.agg(*[line.alias(name) for name, line in sections.items()])
+    return lines.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("section"), F.col(name).alias("line")) for name in sections])))

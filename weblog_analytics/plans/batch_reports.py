@@ -8,6 +8,7 @@ Spark from the executors and return what they wrote, read back.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ from weblog_analytics.sources import tables
 from weblog_analytics.workspace import run_dir
 
 PARSED_COLUMNS = ("file_id", "line_no", *rec.RECORD_COLUMNS)
+REPORT_COLUMNS = ("file_id", "line_no", "ip_address", "endpoint", "response_code", "content_size")
+STORED_SCHEMA = (
+    "file_id long, line_no int, ip_address string, client_identd string, user_id string, date_time string, method string, "
+    "endpoint string, protocol string, response_code int, content_size long, event_time timestamp, "
+    "reason string, value string, status string, day date"
+)
 
 
 def line_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +70,35 @@ def write_rejects(lines: DataFrame, out_dir: str) -> None:
     rec.reject_lines(lines).write.mode("overwrite").parquet(out_dir)
 
 
+def store_lines(lines: DataFrame, out_dir: str, columns: Sequence[str] = PARSED_COLUMNS, rejects_dir: str | None = None) -> None:
+    """Parse every line once and store it under ``status=valid`` or ``status=rejected`` of ``out_dir``.
+
+    Valid records keep ``columns`` and are further split by the UTC day of their
+    time (``day=``). With ``rejects_dir`` the rejects are also copied there as a
+    table of their own.
+    """
+    classified = rec.classify_lines(lines, keep=["file_id", "line_no", "value"]).select(
+        *columns,
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+        utc_day(F.col("event_time")).alias("day"),
+    )
+    classified.write.mode("overwrite").partitionBy("status", "day").parquet(out_dir)
+    if rejects_dir:
+        rejected = _stored(lines.sparkSession, out_dir, "rejected")
+        rejected.select("file_id", "line_no", "reason", "value").write.mode("overwrite").parquet(rejects_dir)
+
+
+def _stored(spark: SparkSession, records_dir: str, status: str) -> DataFrame:
+    return spark.read.schema(STORED_SCHEMA).parquet(records_dir).where(F.col("status") == status)
+
+
+def stored_records(spark: SparkSession, records_dir: str) -> DataFrame:
+    """The valid records that ``store_lines`` wrote, with their ``day``; none if it met no valid line."""
+    return _stored(spark, records_dir, "valid").select(*PARSED_COLUMNS, "day")
+
+
 def batch_log_report(
     spark: SparkSession,
     data_dir: str,
@@ -78,20 +114,21 @@ def batch_log_report(
     """The four statistics over every file whose path matches ``pattern``.
 
     ``on_error='fail'`` stops at the first invalid line; ``'quarantine'``
-    writes invalid lines with file_id and line_no to ``rejects_dir`` (a new
-    folder under the checkpoint root by default) and reports on the rest.
+    parses every line once into a folder under the checkpoint root, keeps the
+    invalid ones there (and in ``rejects_dir``, if given) with file_id, line_no
+    and reason, and reports on the rest.
     Given ``records_dir`` (the typed table ``parse_access_lines`` wrote, whose
     quarantine is already beside it), the text is not read again: only the
     four needed columns of the stored records are.
     """
     if records_dir is not None:
-        stored = spark.read.parquet(f"{records_dir}/status=valid")
-        records = only_matching_files(spark, data_dir, stored, pattern)
+        records = only_matching_files(spark, data_dir, stored_records(spark, records_dir), pattern)
         return statistics.log_statistics(records, (), threshold, ip_cap, code_cap, top_k)
     lines = lines_of_matching_files(spark, data_dir, pattern)
     if on_error == "quarantine":
-        write_rejects(lines, rejects_dir or run_dir(spark, "batch-rejects"))
-        records = rec.parse_lines(lines)
+        parsed_dir = run_dir(spark, "batch-records")
+        store_lines(lines, parsed_dir, REPORT_COLUMNS, rejects_dir)
+        records = stored_records(spark, parsed_dir)
     elif on_error in ("fail", "drop"):
         records = rec.parse_lines(lines, on_error=on_error)
     else:
@@ -104,25 +141,12 @@ def parse_access_lines(
 ) -> DataFrame:
     """Store the typed records as parquet, and the invalid lines as a quarantine, for repeated analysis.
 
-    Both come from one pass over the lines: every line is classified once and
-    written under ``status=valid`` or ``status=rejected`` of one folder, the
-    valid records further split by the UTC day of their time (``day=``), so
-    a later job on one day reads one folder.
+    Both come from one pass over the lines (see ``store_lines``), and a later
+    job on one day reads one folder.
     """
     out_dir = out_dir or run_dir(spark, "records")
-    lines = tables.access_lines(spark, data_dir)
-    classified = rec.classify_lines(lines, keep=["file_id", "line_no", "value"]).select(
-        *PARSED_COLUMNS,
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-        utc_day(F.col("event_time")).alias("day"),
-    )
-    classified.write.mode("overwrite").partitionBy("status", "day").parquet(out_dir)
-    if rejects_dir:
-        rejected = spark.read.parquet(f"{out_dir}/status=rejected")
-        rejected.select("file_id", "line_no", "reason", "value").write.mode("overwrite").parquet(rejects_dir)
-    return spark.read.parquet(f"{out_dir}/status=valid").select(*PARSED_COLUMNS)
+    store_lines(tables.access_lines(spark, data_dir), out_dir, rejects_dir=rejects_dir)
+    return stored_records(spark, out_dir).select(*PARSED_COLUMNS)
 
 
 def reject_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

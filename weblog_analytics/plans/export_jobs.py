@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from weblog_analytics.functions.timebuckets import utc_day
 from weblog_analytics.operators import statistics
 from weblog_analytics.operators.text_report import statistics_lines
-from weblog_analytics.plans.batch_reports import PARSED_COLUMNS, batch_log_report, line_records, write_rejects
+from weblog_analytics.plans.batch_reports import (
+    PARSED_COLUMNS,
+    REPORT_COLUMNS,
+    batch_log_report,
+    line_records,
+    store_lines,
+    stored_records,
+)
 from weblog_analytics.sinks import exports
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
@@ -85,15 +92,13 @@ def nightly_daily_report(
     latest day with records is processed. Without ``table_dir`` all runs share
     one table beside the session's checkpoints. Given ``records_dir`` (the output
     of ``parse_access_lines``), only that day's folder of typed records is
-    read; otherwise the raw lines are parsed and their rejects quarantined.
+    read; otherwise the raw lines are parsed once into such a folder first,
+    their rejects quarantined in it (and in ``rejects_dir``, if given).
     """
     if records_dir is None:
-        lines = tables.access_lines(spark, data_dir)
-        records = rec.parse_lines(lines).where(F.col("event_time").isNotNull())
-        dated = records.withColumn("day", utc_day(F.col("event_time")))
-    else:
-        lines = None
-        dated = spark.read.parquet(f"{records_dir}/status=valid").where(F.col("day").isNotNull())
+        records_dir = run_dir(spark, "nightly-records")
+        store_lines(tables.access_lines(spark, data_dir), records_dir, (*REPORT_COLUMNS, "event_time"), rejects_dir)
+    dated = stored_records(spark, records_dir).where(F.col("day").isNotNull())
     if day is None:
         day = dated.agg(F.max("day")).first()[0]
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
@@ -101,8 +106,6 @@ def nightly_daily_report(
         "day", *statistics.STAT_COLUMNS)
     if day is None:
         return stats
-    if lines is not None:
-        write_rejects(lines, rejects_dir or run_dir(spark, f"nightly-rejects-{day}"))
     table_dir = table_dir or f"{checkpoint_root(spark)}/published-daily-statistics"
     exports.publish_partition(stats, table_dir, "day", day)
     published = spark.read.schema(stats.schema).parquet(table_dir)

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblog_analytics.operators import clients, graph, models, sessions, sketches
+from weblog_analytics.operators import graph, models, sessions, sketches
 from weblog_analytics.plans.batch_reports import line_records
 from weblog_analytics.sources import tables
 from weblog_analytics.sources.records import parse_lines
@@ -33,9 +33,7 @@ def _write_metrics(spark: SparkSession, job: str, **values: float) -> str:
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """p_bot for every address seen in valid lines; held-out AUC goes to the metrics folder."""
     lines = parse_lines(tables.access_lines(spark, data_dir), keep=["value"])
-    features = clients.client_features(lines)
-    agents = models.agent_features(lines)
-    scores, auc = models.bot_classifier(features, tables.client_flags(spark, data_dir), agents)
+    scores, auc = models.bot_classifier(models.client_profiles(lines), tables.client_flags(spark, data_dir))
     _write_metrics(spark, "bot-classifier", heldout_auc=auc)
     return scores
 
@@ -43,7 +41,7 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segment of each address (k-means over client and user-agent features, k by silhouette)."""
     lines = parse_lines(tables.access_lines(spark, data_dir), keep=["value"])
-    return models.client_clusters(clients.client_features(lines), agents=models.agent_features(lines))
+    return models.client_clusters(models.client_profiles(lines))
 
 
 def traffic_forecast(
