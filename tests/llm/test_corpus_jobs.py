@@ -94,6 +94,15 @@ def test_simhash_groups_match_brute_force(docs, rows):
     assert Counter((r.doc_id, r.print & (1 << 64) - 1, r.component_id) for r in got) == expected
 
 
+def test_one_of_repeated_near_copies_stays(spark):
+    """Made-up rows: one document three times, a copy of it under another id, rows without an id, and another text."""
+    text = " ".join(f"word{i}" for i in range(300))
+    docs = spark.createDataFrame(
+        [(1, text)] * 3 + [(2, text), (None, "no id at all"), (None, "no id at all"), (3, "quite another text")], "doc_id long, text string")
+    left = simhash_groups.drop_near_copies(docs).collect()
+    assert Counter(r.doc_id for r in left) == {1: 1, 3: 1, None: 1}
+
+
 def test_posting_lists_link_alike_by_both_ways():
     rng = np.random.default_rng(2)
     prints = np.unique(rng.integers(0, 1 << 16, 700).astype(np.uint64))

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weblog_analytics.llm.frames import small_side, stored, text_key, text_or_empty, without
+from weblog_analytics.llm.frames import small_side, stored, text_key, text_or_empty, without, without_repeats
 from weblog_analytics.sources.tables import read_table
 
 FINGERPRINT_BITS = 40
@@ -162,10 +162,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each distinct text: that with the largest doc_id."""
     verdicts = stored(exact_copies(docs).where("group_size > 1").select("doc_id", "keep_id", "text_key", "repeat"), "copy-verdicts")
     others = without(docs, verdicts.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).distinct())
-    if verdicts.where("repeat > 1").isEmpty():
-        return others
-    key = "_text_key"
-    return others.withColumn(key, text_key()).dropDuplicates(["doc_id", key]).drop(key)
+    return others if verdicts.where("repeat > 1").isEmpty() else without_repeats(others)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     gone = small_side(dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")))
     same = docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_gone_key"))
     return docs.join(gone, same, "left_anti")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of each set of rows that have the same ``doc_id`` and text."""
+    key = "_text_key"
+    return docs.withColumn(key, text_key()).dropDuplicates(["doc_id", key]).drop(key)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblog_analytics.llm.components import connected_components
-from weblog_analytics.llm.frames import small_side, stored, text_key, text_or_empty, without
+from weblog_analytics.llm.frames import small_side, stored, text_key, text_or_empty, without, without_repeats
 from weblog_analytics.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -136,7 +136,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each SimHash group: that with the smallest doc_id."""
-    return without(docs, stored(simhash_groups(docs, shingle_words, max_bits).where("NOT first"), "near-copies"))
+    marked = stored(simhash_groups(docs, shingle_words, max_bits).select("doc_id", "text_key", "first"), "near-copies")
+    others = without(docs, marked.where("NOT first"))
+    repeated = marked.where("first").groupBy("doc_id", "text_key").count().where("count > 1")
+    return others if repeated.isEmpty() else without_repeats(others)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
