@@ -106,15 +106,40 @@ def test_monitor_replayed_batch_changes_nothing(spark, scratch):
     records = feed_records(spark, scale_dir("sf0.001"))
     first, second = records.randomSplit([0.5, 0.5], seed=3)
     monitor = Monitor(os.path.join(scratch, "monitor"))
-    monitor.process(first, 0)
-    monitor.process(second, 1)
+    changed = monitor.totals(first.unionByName(second)).join(
+        monitor.totals(second).select(F.col("pane").alias("p"), F.col("dimension").alias("d"), F.col("key").alias("k")),
+        F.col("pane").eqNullSafe(F.col("p")) & (F.col("dimension") == F.col("d")) & (F.col("key") == F.col("k")), "left_semi")
+    monitor.process(monitor.totals(first), 0)
+    monitor.process(changed, 1)
     once = spark_rows(monitor.latest(spark))
-    monitor.process(second, 1)
+    monitor.process(changed, 1)
     assert spark_rows(monitor.latest(spark)) == once
     expected = duckdb_rows(duckdb_over(scale_dir("sf0.001")), feed_reports.DUCKDB_TRAFFIC_MONITOR)
     assert once == expected, diff(once, expected)
 
 
+def test_monitor_snapshot_does_not_grow_with_old_keys(spark, scratch):
+    start = dt.datetime(2024, 1, 1)
+    feed_dir = os.path.join(scratch, "feed")
+    ticks = 3
+    for tick in range(ticks):  # made-up requests: 400 new addresses and pages a minute, one address in every minute
+        rows = [(tick * 1000 + i, start + dt.timedelta(minutes=tick), "edge",
+                 f'{"always" if i % 20 == 0 else f"host-{tick}-{i}"} - - [01/Jan/2024:00:0{tick}:00 +0000] '
+                 f'"GET /{tick}/{i} HTTP/1.1" 200 {i}') for i in range(400)]
+        spark.createDataFrame(rows, tables.FEED_SCHEMA).coalesce(1).write.parquet(f"{feed_dir}/part-{tick}")
+    work = os.path.join(scratch, "work")
+    for dedup_delay, name in ((None, "exact"), ("1 hour", "bounded")):
+        monitor = ingest.run_traffic_monitor(
+            spark, f"{feed_dir}/*", f"{work}/{name}", max_files_per_trigger=1, dedup_delay=dedup_delay)
+        folders = [f for f in os.listdir(monitor.root) if f.startswith("snapshot")]
+        assert len(folders) == 2
+        for folder in folders:
+            # The last window (total, code, 381 addresses, 400 pages) and the all-time lists (total, code, one address, ten pages).
+            assert spark.read.parquet(f"{monitor.root}/{folder}").count() == 400 + 381 + 2 + 13
+        always = monitor.latest(spark).where("key = 'always'")
+        assert {(r.scope, r.hits) for r in always.collect()} == {("all_time", 20 * ticks), ("last_window", 20)}
+
+
 def test_bounded_dedup_state_gives_the_same_table(spark, scratch):
     data_dir = scale_dir("sf0.001")
     pattern = split_feed(spark, data_dir, os.path.join(scratch, "feed"), 3)

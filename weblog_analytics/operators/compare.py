@@ -73,7 +73,8 @@ def compare_size_stats(keyed: DataFrame) -> DataFrame:
             for m, c in (("lines", "hits"), ("avg", "avg"), ("min", "min"), ("max", "max"))
         ])).alias("m"),
     ).select("scope", "m.metric", "m.value")
-    names = keyed.sparkSession.createDataFrame([(m,) for m in ("lines", "avg", "min", "max")], "metric string")
+    names = keyed.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.array(*[F.lit(m) for m in ("lines", "avg", "min", "max")])).alias("metric"))
     pivoted = metrics.groupBy("metric").agg(
         F.max(F.when(F.col("scope") == ALL_TIME, F.col("value"))).alias(ALL_TIME),
         F.max(F.when(F.col("scope") == LAST_WINDOW, F.col("value"))).alias(LAST_WINDOW),

@@ -1,33 +1,40 @@
 """Log files read as text: every file matching a path or glob, line by line.
 
 Hadoop-compatible paths (local, NFS, HDFS, S3) and glob characters ``*`` and
-``?`` are understood by Spark's reader. Reading a file whole gives exact line
-numbers; line-by-line reading splits large files across tasks but numbers
-nothing.
+``?`` are understood by Spark's reader. Large files are read in splits by many
+tasks. Lines are numbered from their place in the split and the number of
+lines in the file's earlier splits, so no file is ever held in one row. Lines
+end at ``\\n`` only; a ``\\r`` before it stays part of the line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """(file_path, line_no, value) from a DataFrame of whole files (``value`` holding a file's text)."""
-    pieces = files.select(
-        F.col("_metadata.file_path").alias("file_path"), F.split(F.col("value"), "\n").alias("_lines")
-    )
-    lines = pieces.select("file_path", F.posexplode("_lines").alias("_pos", "value"), F.size("_lines").alias("_n"))
-    # A file that ends with a line break leaves one empty piece after its last line.
-    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("value") == "")
-    return lines.where(~last_empty).select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
+def placed_lines(text: DataFrame) -> DataFrame:
+    """(file_path, split_start, value) of a text source, batch or streaming, read with ``lineSep`` ``\\n``."""
+    return text.select(F.col("_metadata.file_path").alias("file_path"),
+                       F.col("_metadata.file_block_start").alias("split_start"), "value")
+
+
+def numbered_lines(placed: DataFrame) -> DataFrame:
+    """(file_path, line_no, value) from the ``placed_lines`` of whole files, in the order they were read."""
+    rows = placed.withColumn("_at", F.monotonically_increasing_id())
+    splits = rows.groupBy("file_path", "split_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("file_path", "split_start", "_first",
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(before, ["file_path", "split_start"]).select(
+        "file_path", (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("int").alias("line_no"), "value")
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` (a folder or glob), with its file and 1-based line number."""
-    return numbered_lines(spark.read.text(path, wholetext=True))
+    return numbered_lines(placed_lines(spark.read.text(path, lineSep="\n")))
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under ``path`` with its file, read in splits (no line numbers), for very large files."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    """Every line under ``path`` with its file, unnumbered, in one pass."""
+    return placed_lines(spark.read.text(path, lineSep="\n")).drop("split_start")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from weblog_analytics.functions.timebuckets import seconds_of
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources.records import RECORD_COLUMNS
-from weblog_analytics.sources.text import numbered_lines
+from weblog_analytics.sources.text import numbered_lines, placed_lines
 from weblog_analytics.streaming import feed as fd
 from weblog_analytics.streaming.panes import Monitor, WindowReport
 from weblog_analytics.workspace import run_dir
@@ -48,20 +48,22 @@ def run_feed_to_table(spark: SparkSession, feed_path: str, work_dir: str, refres
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
 
-def landed_lines(spark: SparkSession, landing_dir: str, registry: DataFrame,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of log files arriving under ``landing_dir``, numbered, with the file's registry entry.
+def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of log files arriving under ``landing_dir`` with their place in the file, read in splits."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return placed_lines(reader.text(landing_dir))
+
+
+def registered_lines(landed: DataFrame, registry: DataFrame) -> DataFrame:
+    """The numbered lines of one micro-batch of ``landed_lines``, with their file's registry entry.
 
     Each file lands in a folder ``file_id=<id>`` named after its registry
-    entry (``log_files``). A file is read whole as one row and split into
-    numbered lines, so line numbers are exact; the registry adds the path and
-    the arrival time (``modified_at``).
+    entry (``log_files``), which adds the path and the arrival time
+    (``modified_at``). A micro-batch holds files whole, so line numbers are exact.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = numbered_lines(reader.load(landing_dir))
-    numbered = lines.select(
+    numbered = numbered_lines(landed).select(
         F.regexp_extract(F.col("file_path"), r"file_id=(\d+)", 1).cast("long").alias("file_id"), "line_no", "value"
     )
     return numbered.join(registry.select("file_id", "path", "modified_at"), "file_id")
@@ -70,13 +72,18 @@ def landed_lines(spark: SparkSession, landing_dir: str, registry: DataFrame,
 def run_directory_ingest(spark: SparkSession, landing_dir: str, registry: DataFrame, work_dir: str,
                          refresh_seconds: float | None = None, max_files_per_trigger: int | None = None):
     """Stream new files into ``work_dir/table`` (typed rows with path), rejects into ``work_dir/quarantine``."""
-    lines = landed_lines(spark, landing_dir, registry, max_files_per_trigger)
     keep = ["file_id", "line_no", "path"]
-    classified = rec.classify_lines(lines, keep=[*keep, "value"])
-    writer = classified.writeStream.foreachBatch(
-        _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep)
-    )
-    return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
+    write = _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep)
+
+    def step(landed: DataFrame, batch_id: int) -> None:
+        landed = landed.persist()
+        try:
+            write(rec.classify_lines(registered_lines(landed, registry), keep=[*keep, "value"]), batch_id)
+        finally:
+            landed.unpersist()
+
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
+    return fd.run(lines.writeStream.foreachBatch(step), f"{work_dir}/checkpoint", refresh_seconds)
 
 
 def run_directory_stream_report(spark: SparkSession, landing_dir: str, registry: DataFrame, work_dir: str,
@@ -84,20 +91,22 @@ def run_directory_stream_report(spark: SparkSession, landing_dir: str, registry:
                                 refresh_seconds: float | None = None,
                                 max_files_per_trigger: int | None = None) -> WindowReport:
     """Statistics per sliding window of file arrival (``modified_at``), invalid lines quarantined."""
-    lines = landed_lines(spark, landing_dir, registry, max_files_per_trigger)
-    classified = rec.classify_lines(lines, keep=["file_id", "line_no", "modified_at", "value"])
     report = WindowReport(f"{work_dir}/windows", "modified_at", seconds_of(length), seconds_of(slide))
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def step(landed: DataFrame, batch_id: int) -> None:
+        landed = landed.persist()
+        lines = registered_lines(landed, registry)
+        batch = rec.classify_lines(lines, keep=["file_id", "line_no", "modified_at", "value"]).persist()
         try:
             bad = batch.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "value")
             bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
             report.process(batch.where(F.col("reason").isNull()), batch_id)
         finally:
             batch.unpersist()
+            landed.unpersist()
 
-    fd.run(classified.writeStream.foreachBatch(step), f"{work_dir}/checkpoint", refresh_seconds)
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
+    fd.run(lines.writeStream.foreachBatch(step), f"{work_dir}/checkpoint", refresh_seconds)
     return report
 
 
@@ -119,7 +128,16 @@ def run_traffic_monitor(spark: SparkSession, feed_path: str, work_dir: str, leng
     stream = fd.unique_messages(fd.feed_stream(spark, feed_path, max_files_per_trigger), dedup_delay)
     records = fd.feed_records(stream)
     monitor = Monitor(f"{work_dir}/monitor", "received_at", seconds_of(length), seconds_of(slide))
-    fd.run(records.writeStream.foreachBatch(monitor.process), f"{work_dir}/checkpoint", refresh_seconds)
+    ticks = monitor.totals(records).writeStream.outputMode("update").foreachBatch(monitor.process)
+    # De-duplication and old panes have a delay each. Spark takes two watermarks in one query only if all stateful
+    # steps share the slower one. The query copies the session's settings when it starts.
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(several)
+    spark.conf.set(several, before if dedup_delay is None else "false")
+    try:
+        fd.run(ticks, f"{work_dir}/checkpoint", refresh_seconds)
+    finally:
+        spark.conf.set(several, before)
     return monitor
 
 

@@ -1,21 +1,18 @@
-"""Windowed and side-by-side statistics of a stream, kept as pane snapshots.
-
-Windows of arrival time slide by a few seconds, and the monitor needs the
-all-time and the last-window statistics from one consistent state. Both are
-built from panes: per micro-batch the new records are aggregated per
-(pane, dimension, key), where a pane is one slide of time. In
-``foreachBatch`` these partial rows are merged with the previous batch's
-snapshot and the result is written as this batch's snapshot. A replayed
-batch starts from the same previous snapshot and rewrites the same folders,
-so replays change nothing, and all state survives restarts in the
-checkpoint folder.
-
-* Window report: a window is published once the arrival clock (the newest
-  arrival seen) has passed its end; panes that no published window needs
-  any more are dropped from the snapshot.
-* Monitor: panes older than the last window are folded into one history
-  pane (pane = null), so the snapshot holds every key once plus the keys of
-  the last few panes.
+"""Windowed and side-by-side statistics of a stream, built from panes.
+
+Windows slide by a few seconds, and a pane is one slide of time: records are
+aggregated per (pane, dimension, key), and a window merges its panes.
+
+* Window report: every micro-batch keeps its own pane rows and publishes the
+  windows it touches anew.
+* Monitor: Spark's state store holds the all-time totals of every key and the
+  panes of the last window, and hands over only the keys that changed. A tick
+  merges these with the previous tick's snapshot, which holds no more than the
+  all-time lists and the last window. Its cost follows the new records, not the
+  keys ever seen.
+
+Replaying a micro-batch starts from the same previous rows and replaces the
+batch's own folders, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +24,7 @@ from pyspark.sql import functions as F
 from weblog_analytics.functions.timebuckets import MICROS_PER_SECOND, floor_to_seconds
 from weblog_analytics.operators import compare, statistics
 from weblog_analytics.operators.windows import pane_windows
+from weblog_analytics.streaming.running import keyed_rows
 
 KEYED = ("dimension", "key", *statistics.KEYED_MEASURES)
 
@@ -45,13 +43,6 @@ def pane_keyed(records: DataFrame, time_col: str, pane_s: int) -> DataFrame:
     return statistics.keyed_aggregates(with_pane, by=["pane"])
 
 
-def _merge(prev: DataFrame | None, partial: DataFrame) -> DataFrame:
-    both = partial.select("pane", *KEYED)
-    if prev is not None:
-        both = prev.select("pane", *KEYED).unionByName(both)
-    return statistics.merge_keyed(both, by=["pane"])
-
-
 def _with_window_end(df: DataFrame, length_s: int) -> DataFrame:
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_s * MICROS_PER_SECOND))
     return df.withColumn("window_end", end)
@@ -104,7 +95,11 @@ class WindowReport:
 
 
 class Monitor:
-    """All-time and last-window statistics of a stream, side by side, from one pane snapshot."""
+    """All-time and last-window statistics of a stream, side by side, from one state.
+
+    Counts never decrease, so a key can enter an all-time list only when it
+    changes: the snapshot keeps the listed keys and no others.
+    """
 
     def __init__(self, root: str, time_col: str = "received_at", length_s: int = 30, slide_s: int = 5):
         self.root = root
@@ -112,55 +107,52 @@ class Monitor:
         self.length_s = length_s
         self.slide_s = slide_s
 
-    def _path(self, part: str, batch_id: int) -> str:
-        return f"{self.root}/{part}/batch_id={batch_id}"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` step: merge, fold, snapshot, then publish scopes and comparisons."""
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = pane_keyed(batch, self.time_col, self.slide_s)
-        prev = spark.read.parquet(self._path("panes", batch_id - 1)) if batch_id > 0 else None
-        merged = _merge(prev, partial).persist()
-        newest = merged.select(F.max("pane")).scalar()
-        end = F.timestamp_micros(F.unix_micros(newest) + F.lit(self.slide_s * MICROS_PER_SECOND))
-        start = F.timestamp_micros(F.unix_micros(end) - F.lit(self.length_s * MICROS_PER_SECOND))
-        folded = statistics.merge_keyed(
-            merged.withColumn("pane", F.when(F.col("pane") >= start, F.col("pane"))), by=["pane"]
-        )
-        folded.write.mode("overwrite").parquet(self._path("panes", batch_id))
-        snapshot = spark.read.parquet(self._path("panes", batch_id))
-        keyed = self.scoped_keyed(snapshot).persist()
+    def totals(self, records: DataFrame) -> DataFrame:
+        """Measures per (dimension, key) over all time (``pane`` null) and per pane; in a stream, old panes leave the state."""
+        pane = floor_to_seconds(F.col(self.time_col), self.slide_s)
+        scopes = F.when(F.col(self.time_col).isNull(), F.array(F.lit(None).cast("timestamp"))).otherwise(
+            F.array(F.lit(None).cast("timestamp"), pane))
+        keyed = keyed_rows(records.withColumn("panes", scopes), keep=["panes", "content_size"])
+        by_pane = keyed.select(F.explode("panes").alias("pane"), "dimension", "key", "content_size")
+        return by_pane.withWatermark("pane", f"{self.length_s} seconds").groupBy("pane", "dimension", "key").agg(
+            *statistics.size_measures())
+
+    def _snapshot(self, batch_id: int) -> str:
+        """Two folders take turns: a batch replaces the snapshot before the previous one."""
+        return f"{self.root}/snapshot-{batch_id % 2}"
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` step over the changed rows of ``totals``: merge, publish scopes and comparisons, snapshot."""
+        spark = changed.sparkSession
+        rows = changed.select("pane", *KEYED)
+        if batch_id > 0:
+            rows = rows.unionByName(spark.read.parquet(self._snapshot(batch_id - 1)))
+        measures = F.struct(*statistics.KEYED_MEASURES)
+        merged = rows.groupBy("pane", "dimension", "key").agg(F.max_by(measures, "hits").alias("newest")).select(
+            "pane", "dimension", "key", "newest.*").persist()
+        newest = merged.select(F.max("pane")).first()[0]
+        start = F.lit(newest) - F.expr(f"INTERVAL {self.length_s - self.slide_s} SECONDS")
+        recent = merged.where(F.col("pane") >= start)
+        all_time = merged.where(F.col("pane").isNull())
+        keyed = all_time.select(*KEYED, F.lit(compare.ALL_TIME).alias("scope")).unionByName(
+            statistics.merge_keyed(recent).withColumn("scope", F.lit(compare.LAST_WINDOW)))
+        scopes = statistics.rank_and_cap(keyed, by=["scope"]).select("scope", *statistics.STAT_COLUMNS).coalesce(1).persist()
+        # Both scopes' lists have a fixed greatest length, so what follows is a few thousand rows in one partition.
+        listed = keyed.join(F.broadcast(scopes.select("scope", "dimension", "key")), ["scope", "dimension", "key"], "left_semi")
+        listed = listed.coalesce(1).persist()
         outputs = {
-            "scopes": self.scope_statistics(keyed),
-            "compare_size_stats": compare.compare_size_stats(keyed),
-            "compare_response_codes": compare.compare_response_codes(keyed),
-            "compare_frequent_ips": compare.compare_frequent_ips(keyed),
-            "compare_top_endpoints": compare.compare_top_endpoints(keyed),
+            "scopes": scopes,
+            "compare_size_stats": compare.compare_size_stats(listed),
+            "compare_response_codes": compare.compare_response_codes(listed),
+            "compare_frequent_ips": compare.compare_frequent_ips(listed),
+            "compare_top_endpoints": compare.compare_top_endpoints(listed),
         }
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(self._path(name, batch_id))
-        keyed.unpersist()
-        merged.unpersist()
-
-    @staticmethod
-    def scoped_keyed(snapshot: DataFrame) -> DataFrame:
-        all_time = statistics.merge_keyed(snapshot.select(*KEYED)).withColumn("scope", F.lit(compare.ALL_TIME))
-        recent = snapshot.where(F.col("pane").isNotNull()).select(*KEYED)
-        last = statistics.merge_keyed(recent).withColumn("scope", F.lit(compare.LAST_WINDOW))
-        return all_time.unionByName(last)
-
-    @staticmethod
-    def scope_statistics(keyed: DataFrame) -> DataFrame:
-        stats = statistics.rank_and_cap(keyed, by=["scope"])
-        return stats.select("scope", *statistics.STAT_COLUMNS)
+            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        kept = listed.where(F.col("scope") == compare.ALL_TIME).select(F.lit(None).cast("timestamp").alias("pane"), *KEYED)
+        kept.unionByName(recent.select("pane", *KEYED)).write.mode("overwrite").parquet(self._snapshot(batch_id))
+        for df in (listed, scopes, merged):
+            df.unpersist()
 
     def latest(self, spark: SparkSession, name: str = "scopes") -> DataFrame:
         published = spark.read.parquet(f"{self.root}/{name}")

@@ -19,16 +19,17 @@ rewrites its own folder from the previous batch's lists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from weblog_analytics.operators import counts, statistics
 from weblog_analytics.streaming import feed as fd
 from weblog_analytics.workspace import run_dir
 
 
-def keyed_rows(records: DataFrame) -> DataFrame:
+def keyed_rows(records: DataFrame, keep: Sequence[str] = ("content_size",)) -> DataFrame:
     """Each record as four (dimension, key) rows: 'all', its code, its address and its endpoint."""
     pairs = F.array(
         F.struct(F.lit("all").alias("dimension"), F.lit("").alias("key")),
@@ -36,7 +37,7 @@ def keyed_rows(records: DataFrame) -> DataFrame:
         F.struct(F.lit("ip_address").alias("dimension"), F.col("ip_address").alias("key")),
         F.struct(F.lit("endpoint").alias("dimension"), F.col("endpoint").alias("key")),
     )
-    return records.select(F.inline(pairs), "content_size")
+    return records.select(F.inline(pairs), *keep)
 
 
 def running_keyed(records: DataFrame) -> DataFrame:
