@@ -238,12 +238,22 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert len(got) == 301 and all(r.n_tokens == 41 for r in got if r.doc_id is not None)
     held = [r for r in got if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 5 * len(held)
-    packs = pitman_yor.stored(pitman_yor.vocabulary(made, 1), "test-vocabulary")
-    model = pitman_yor.fit_pitman_yor(packs)
-    word, hashes, contexts, counts = pitman_yor._pack_arrays(packs.toPandas())
-    parents, own = model.predictions(word, hashes, contexts, counts)
-    total = np.einsum("sw,sc->c", parents, model.backing()) / len(parents) + np.bincount(contexts, own, pitman_yor.CONTEXTS)
-    assert np.allclose(total, 1)
+    rows = made.selectExpr("false AS held_out", "coalesce(text, '') AS text")
+    model, blocks = pitman_yor.fit_pitman_yor(pitman_yor.stored(pitman_yor.vocabulary(rows, 1), "test-vocabulary"), 1)
+    block = pitman_yor.Block(blocks.toPandas(), model)
+    parents, backing, own = block.predictions()
+    unknown = [[model.parent(0, 0, s)] for s in range(pitman_yor.SWEEPS + 1 - pitman_yor.AVERAGED, pitman_yor.SWEEPS + 1)]
+    total = np.einsum("sw,sc->c", np.hstack([parents, unknown]), backing) / len(parents) + np.bincount(block.context, own)
+    assert len(total) == len({w for _, t in texts for w in t.split()}) + 1 and np.allclose(total, 1)
+
+
+def test_language_model_tells_words_of_one_ending_apart(spark):
+    """Made-up words that all end alike, each followed by a word of its own."""
+    rng = random.Random(9)
+    texts = [" ".join(f"w{n}ing x{n}ing" for n in rng.choices(range(50), k=20)) for _ in range(300)]
+    held = [r for r in pitman_yor.score_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect() if r.held_out]
+    # Only every other word is open, one of 50; with endings as contexts the others would cost as much.
+    assert held and all(r.score > -1.3 * 20 * math.log10(50) for r in held)
 
 
 def test_empty_tables(spark, nothing):

@@ -1,16 +1,17 @@
 """Scoring texts with a hierarchical Pitman-Yor language model counted over the whole corpus.
 
-A word is predicted in the restaurant of its context, the ending of the word
-before it; all context restaurants share one parent for words without context,
-whose own base is uniform over the known words and one unknown. How many tables
-serve a word in each restaurant is sampled by Gibbs sweeps given the table totals
-of the sweep before; predictions are averaged over the last sweeps.
-
-Counts are exchanged in packs of whole vocabulary shards: first summed per word
-and context, so that a frequent word never gathers in one task, then brought
-together per word. The most frequent words' predictions (a table of fixed size)
-go to every task and are applied where the text is read; only the other tokens
-travel to their word's shard, which returns sums per document.
+A word is predicted in the restaurant of its context, the whole word before it;
+all context restaurants share one parent for words without context, whose own
+base is uniform over the known words and one unknown. How many tables serve a
+word in each restaurant is sampled by Gibbs sweeps given the table totals of the
+sweep before; predictions are averaged over the last sweeps.
+
+Pairs of a word and its context lie in a square of blocks, a row for each class
+of words and a column for each class of contexts, so the pairs of a frequent word
+or context are spread over many tasks. What all pairs of a word or of a context
+add up to is exchanged once a sweep: each block sends one sum for each of its
+words and contexts, and gets the totals back. The pairs of held-out texts lie
+there too, with a count of 0, so that every pair a text asks for is found.
 
 Null texts count as empty and hold the end mark only. Documents without a doc_id
 are learned from and scored. Repeated rows count, and are scored, each time.
@@ -24,7 +25,7 @@ import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -36,18 +37,30 @@ from pyspark.sql import functions as F
 from weblog_analytics.llm.frames import stored, text_or_empty
 from weblog_analytics.sources.tables import read_table
 
-CONTEXTS = 256
-FREQUENT_WORDS = 4096
-SHARD_CHARS = 16_000_000
+SHARD_CHARS = 4_000_000
 SWEEPS, AVERAGED = 3, 2
 END = b"\n"  # no word holds white space
 _EXACT_SEATS = 64
-_PACK = "shard int, words binary, contexts binary, counts binary"
+_PAIRS = "shard int, words binary, contexts binary, counts binary"
+_SUMS = "shard int, block int, contexts boolean, names binary, counts binary, tables binary"
+_TOTALS = "shard int, sweep int, master int, contexts boolean, counts binary, tables binary, top binary, facts array<double>"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, with the shuffles that led to the table dropped once it is written."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
 
 
 @dataclass
 class Tokens:
-    """A batch of texts as numbered words: the batch's vocabulary, and for every token its word, context and text."""
+    """A batch of texts as numbered words: the batch's vocabulary, and for every token its word, the word before and its text."""
 
     hashes: np.ndarray
     word: np.ndarray
@@ -65,50 +78,48 @@ def tokenize(texts: pd.Series) -> Tokens:
         words.append(END)
         runs.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
-    ending = np.fromiter((int.from_bytes(w[-2:], "big") for w in index), np.int64, len(index))
-    classes = (1 + ending * 40_503 // 7 % (CONTEXTS - 1)).astype(np.uint8)
-    classes[0] = 0
     word = np.concatenate(runs) if runs else np.empty(0, np.int32)
-    before = np.concatenate([[0], word[:-1]]) if len(word) else word
-    return Tokens(hashes, word, classes[before], np.repeat(np.arange(len(runs)), [len(r) for r in runs]))
+    before = np.concatenate([[0], word[:-1]]).astype(np.int32) if len(word) else word
+    return Tokens(hashes, word, before, np.repeat(np.arange(len(runs), dtype=np.int32), [len(r) for r in runs]))
+
+
+def _blocks(hashes: np.ndarray, words: np.ndarray, contexts: np.ndarray, side: int) -> np.ndarray:
+    kind = (hashes % np.uint64(side)).astype(np.int32)
+    return kind[words] * side + kind[contexts]
 
 
-def _packs(shard: np.ndarray, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+def _split(shard: np.ndarray, **columns: np.ndarray) -> dict[str, list]:
+    """The columns cut by shard, packed."""
     order = np.argsort(shard, kind="stable")
     found, at = np.unique(shard[order], return_index=True)
-    cut = lambda values, kind: [p.tobytes() for p in np.split(values[order].astype(kind), at[1:])] if len(found) else []
-    return pd.DataFrame({"shard": found.astype(np.int32), "words": cut(words, "<u8"), "contexts": cut(contexts, "u1"), "counts": cut(counts, "<i8")})
+    return {"shard": found.astype(np.int32), **{
+        c: [p.tobytes() for p in np.split(v[order], at[1:])] if len(found) else [] for c, v in columns.items()}}
 
 
-def _summed(packs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, contexts and summed counts of all packs, in ascending order."""
-    words, contexts, counts = (np.frombuffer(b"".join(packs[c]), kind) for c, kind in (("words", "<u8"), ("contexts", "u1"), ("counts", "<i8")))
-    order = np.lexsort((contexts, words))
-    words, contexts, counts = words[order], contexts[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])[:len(words)])
-    return words[first], contexts[first], np.add.reduceat(counts, first) if len(first) else counts
+def _joined(packs: pd.DataFrame, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packs[column]), kind)
 
 
-def vocabulary(docs: DataFrame, shards: int) -> DataFrame:
-    """The counts of every word after every context, one pack per shard of the vocabulary."""
+def vocabulary(docs: DataFrame, side: int) -> DataFrame:
+    """How often every word follows every other in the texts that aren't ``held_out``, one row per block."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             t = tokenize(batch["text"])
-            pairs, counts = np.unique(t.word.astype(np.int64) * CONTEXTS + t.context, return_counts=True)
-            words, contexts = t.hashes[pairs // CONTEXTS], pairs % CONTEXTS
-            yield _packs((words // np.uint64(7) + contexts.astype(np.uint64)) % np.uint64(shards), words, contexts, counts)
+            learned = ~batch["held_out"].to_numpy(bool)
+            keys, counts = np.unique((t.word.astype(np.int64) * len(t.hashes) + t.context) * 2 + learned[t.text], return_counts=True)
+            words, contexts = np.divmod(keys >> 1, len(t.hashes))
+            yield pd.DataFrame(_split(_blocks(t.hashes, words, contexts, side), words=t.hashes[words], contexts=t.hashes[contexts], counts=counts * (keys & 1)))
 
-    def by_pair(packs: pd.DataFrame) -> pd.DataFrame:
-        words, contexts, counts = _summed(packs)
-        return _packs(words % np.uint64(shards), words, contexts, counts)
+    def add(packs: pd.DataFrame) -> pd.DataFrame:
+        words, contexts, counts = (_joined(packs, c, k) for c, k in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<i8")))
+        order = np.lexsort((contexts, words))
+        words, contexts, counts = words[order], contexts[order], counts[order]
+        first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]))
+        return pd.DataFrame({"shard": packs["shard"].iloc[:1], "words": [words[first].tobytes()], "contexts": [contexts[first].tobytes()],
+                             "counts": [np.add.reduceat(counts, first).tobytes()]})
 
-    def by_word(packs: pd.DataFrame) -> pd.DataFrame:
-        words, contexts, counts = _summed(packs)
-        return _packs(np.full(len(words), packs["shard"].iloc[0]), words, contexts, counts)
-
-    return (docs.select(text_or_empty().alias("text")).mapInPandas(count, _PACK)
-            .groupBy("shard").applyInPandas(by_pair, _PACK).groupBy("shard").applyInPandas(by_word, _PACK))
+    return docs.select("held_out", "text").mapInPandas(count, _PAIRS).groupBy("shard").applyInPandas(add, _PAIRS)
 
 
 def _uniform(*keys: np.ndarray | int) -> np.ndarray:
@@ -158,135 +169,131 @@ def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, d
 
 @dataclass
 class PitmanYor:
-    """What all restaurants share: sizes, discounts, and the table totals after every sweep."""
+    """What all restaurants share: sizes, discounts, and the number of tables after every sweep."""
 
-    tokens: int
-    words: int
-    discounts: tuple[float, float]  # of the parent and of the contexts
-    customers: np.ndarray  # by context
-    totals: list[np.ndarray] = field(default_factory=list)  # tables by context, then the parent's tables
+    side: int
+    tokens: int = 0
+    words: int = 0
+    discounts: tuple[float, float] = (0.5, 0.5)  # of the parent and of the contexts
+    totals: list[tuple[float, float]] = field(default_factory=list)  # tables of all contexts, and of the parent
     strength: float = 1.0
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        new = (self.strength + self.discounts[0] * totals[-1]) / (self.words + 1)
-        return (customers - self.discounts[0] * tables + new) / (self.strength + totals[:-1].sum())
-
-    def sweeps(self, word: np.ndarray, hashes: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
-        """Seats the dishes sweep by sweep: tables by (word, context), the parent's customers and tables by word."""
-        tables = np.ones(len(word))
-        served, top = np.bincount(word, tables, len(hashes)), np.ones(len(hashes))
-        for number, totals in enumerate(self.totals):
-            opening = (self.strength + self.discounts[1] * totals[contexts]) * self.parent(served, top, totals)[word]
-            tables = sample_tables(counts, opening, self.discounts[1], _uniform(hashes[word], contexts, number))
-            served = np.bincount(word, tables, len(hashes))
-            opening = np.full(len(hashes), (self.strength + self.discounts[0] * totals[-1]) / (self.words + 1))
-            top = sample_tables(served.astype(np.int64), opening, self.discounts[0], _uniform(hashes, number, 1))
-            yield tables, served, top
-
-    def predictions(self, word: np.ndarray, hashes: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
-        """For the averaged sweeps: the parent's probability of each word (and of the unknown word, last), and what
-        each (word, context) adds to its share of it."""
-        parents, own = [], []
-        for number, (tables, served, top) in enumerate(self.sweeps(word, hashes, contexts, counts)):
-            if number + 1 >= len(self.totals):  # the last totals belong to the last sweep's result
-                break
-            if number + 1 >= len(self.totals) - AVERAGED:
-                after = self.totals[number + 1]
-                parents.append(self.parent(np.append(served, 0), np.append(top, 0), after))
-                own.append((counts - self.discounts[1] * tables) / (self.strength + self.customers[contexts]))
-        return np.array(parents), np.mean(own, 0) if own else np.empty(0)
-
-    def backing(self) -> np.ndarray:
-        """For the averaged sweeps: the weight that each context gives to its parent."""
-        return np.array([(self.strength + self.discounts[1] * t[:-1]) / (self.strength + self.customers) for t in self.totals[-AVERAGED:]])
+    def opening(self, sweep: int) -> float:
+        """The weight of a new table for any word in the parent."""
+        return (self.strength + self.discounts[0] * self.totals[sweep][1]) / (self.words + 1)
+
+    def parent(self, served: np.ndarray, top: np.ndarray, sweep: int) -> np.ndarray:
+        """The parent's probability of words with so many customers and tables there."""
+        return (served - self.discounts[0] * top + self.opening(sweep)) / (self.strength + self.totals[sweep][0])
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
 
 
-def _pack_arrays(packs: pd.DataFrame):
-    words, contexts, counts = _summed(packs)
-    hashes, word = np.unique(words, return_inverse=True)
-    return word, hashes, contexts.astype(np.int64), counts
-
-
-def _totals(packs: DataFrame, of_pack, size: int) -> np.ndarray:
-    """The sum of a fixed-size vector over all packs."""
-
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield pd.DataFrame({"at": range(size), "value": of_pack(*_pack_arrays(batch.iloc[i:i + 1]))})
-
-    total = np.zeros(size)
-    for at, value in packs.mapInPandas(vectors, "at int, value double").groupBy("at").agg(F.sum("value")).collect():
-        total[at] = value
-    return total
-
-
-def fit_pitman_yor(packs: DataFrame) -> PitmanYor:
-    """Runs the sweeps over a stored vocabulary; only vectors with one number per context return to the driver."""
-
-    def sizes(word, hashes, contexts, counts):
-        spread = np.bincount(word, minlength=len(hashes))
-        once = [(counts == 1).sum(), (counts == 2).sum(), (spread == 1).sum(), (spread == 2).sum(), len(hashes)]
-        return np.concatenate([np.bincount(contexts, counts, CONTEXTS), np.bincount(contexts, minlength=CONTEXTS), once])
-
-    found = _totals(packs, sizes, 2 * CONTEXTS + 5)
-    customers, pairs, (n1, n2, s1, s2, words) = found[:CONTEXTS], found[CONTEXTS:-5], found[-5:]
-    discount = lambda one, two: float(np.clip(one / max(one + 2 * two, 1), 0.1, 0.95))
-    model = PitmanYor(int(customers.sum()), int(words), (discount(s1, s2), discount(n1, n2)), customers, [np.append(pairs, words)])
-    for _ in range(SWEEPS):
-
-        def tables(word, hashes, contexts, counts):
-            *_, (seats, _, top) = model.sweeps(word, hashes, contexts, counts)
-            return np.append(np.bincount(contexts, seats, CONTEXTS), top.sum())
-
-        model.totals.append(_totals(packs, tables, CONTEXTS + 1))
-    return model
-
-
-def _frequent(packs: DataFrame, model: PitmanYor) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent words: sorted hashes, counts, and log10 probabilities after every context."""
-
-    def counts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class Block:
+    """The pairs of one block, and the totals of its words and contexts after the sweeps at hand."""
+
+    def __init__(self, rows: pd.DataFrame, model: PitmanYor):
+        self.model = model
+        pairs = rows[rows["words"].notna()]
+        words, contexts, self.counts = (_joined(pairs, c, k) for c, k in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<i8")))
+        self.words, self.word = np.unique(words, return_inverse=True)
+        self.contexts, self.context = np.unique(contexts, return_inverse=True)
+        self.totals = {}
+        for (sweep, of_contexts), totals in rows[rows["words"].isna()].groupby(["sweep", "contexts_of"]) if len(pairs) < len(rows) else ():
+            names, totals = self.contexts if of_contexts else self.words, totals.sort_values("master")
+            order = np.argsort(names % np.uint64(model.side ** 2), kind="stable")
+            for column in ("counts_of", "tables", "top"):
+                values = np.empty(len(names))
+                values[order] = _joined(totals, column, "<i8")
+                self.totals[int(sweep), bool(of_contexts), column] = values
+
+    def parents(self, sweep: int) -> np.ndarray:
+        return self.model.parent(self.totals[sweep, False, "tables"], self.totals[sweep, False, "top"], sweep)
+
+    def seat(self, sweep: int) -> np.ndarray:
+        """The tables of every pair, sampled given the totals of the sweep before."""
+        if not sweep:
+            return np.minimum(self.counts, 1)
+        tables, own = np.minimum(self.counts, 1), self.model.discounts[1]
+        more = np.flatnonzero(self.counts > 1)  # a single customer has one table
+        opening = (self.model.strength + own * self.totals[sweep - 1, True, "tables"])[self.context[more]] * self.parents(sweep - 1)[self.word[more]]
+        draw = _uniform(self.words[self.word[more]], self.contexts[self.context[more]], sweep)
+        tables[more] = sample_tables(self.counts[more], opening, own, draw)
+        return tables
+
+    def predictions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the averaged sweeps, the parent's probability of each word and the weight each context gives to its
+        parent; and what each pair adds to its share of it."""
+        sweeps, model = range(SWEEPS + 1 - AVERAGED, SWEEPS + 1), self.model
+        customers = model.strength + self.totals[SWEEPS, True, "counts_of"]
+        backing = np.array([(model.strength + model.discounts[1] * self.totals[s, True, "tables"]) / customers for s in sweeps])
+        own = self.counts - model.discounts[1] * np.mean([self.seat(s) for s in sweeps], 0)
+        return np.array([self.parents(s) for s in sweeps]), backing, own / customers[self.context]
+
+    def chances(self) -> np.ndarray:
+        """The probability of every pair's word after its context."""
+        parents, backing, own = self.predictions()
+        return own + sum(p[self.word] * b[self.context] for p, b in zip(parents, backing)) / len(parents)
+
+
+def _with_totals(pairs: DataFrame, totals: list[DataFrame]) -> DataFrame:
+    """The blocks' pairs and the totals sent to them, as rows of one table."""
+    rows = pairs
+    for t in totals:
+        rows = rows.unionByName(t.drop("facts").withColumnsRenamed({"contexts": "contexts_of", "counts": "counts_of"}), allowMissingColumns=True)
+    return rows
+
+
+def fit_pitman_yor(pairs: DataFrame, side: int) -> tuple[PitmanYor, DataFrame]:
+    """Runs the sweeps over stored pairs; returns what all restaurants share, and the pairs with the last sweeps' totals."""
+    model, masters = PitmanYor(side), np.uint64(side ** 2)
+    totals: list[DataFrame] = []
+    for sweep in range(SWEEPS + 1):
+
+        def sums(rows: pd.DataFrame) -> pd.DataFrame:
+            block, out = Block(rows, model), []
+            tables = block.seat(sweep)
+            for names, which, of_contexts in ((block.words, block.word, False), (block.contexts, block.context, True)):
+                added = [np.bincount(which, v, len(names)).astype("<i8") for v in (block.counts, tables)]
+                out.append(pd.DataFrame(_split(names % masters, names=names, counts=added[0], tables=added[1])).assign(
+                    block=rows["shard"].iloc[0], contexts=of_contexts))
+            return pd.concat(out)[[c.split()[0] for c in _SUMS.split(", ")]]
+
+        def settle(packs: pd.DataFrame) -> pd.DataFrame:
+            out = []
+            for of_contexts, rows in packs.groupby("contexts"):
+                names, which = np.unique(_joined(rows, "names", "<u8"), return_inverse=True)
+                counts, tables = (np.bincount(which, _joined(rows, c, "<i8"), len(names)).astype("<i8") for c in ("counts", "tables"))
+                top = np.minimum(tables, 1)
+                if sweep and not of_contexts:
+                    top = sample_tables(tables, np.full(len(names), model.opening(sweep - 1)), model.discounts[0], _uniform(names, sweep, 1)).astype("<i8")
+                facts = [] if of_contexts else [counts.sum(), (counts > 0).sum(), tables.sum(), top.sum(), (tables == 1).sum(), (tables == 2).sum()]
+                ends = np.cumsum([len(n) // 8 for n in rows["names"]])[:-1]
+                for i, (block, at) in enumerate(zip(rows["block"], np.split(which, ends))):
+                    out.append((block, sweep, packs["shard"].iloc[0], of_contexts, counts[at].tobytes(), tables[at].tobytes(), top[at].tobytes(),
+                                None if i else [float(f) for f in facts]))
+            return pd.DataFrame(out, columns=[c.split()[0] for c in _TOTALS.split(", ")])
+
+        totals.append(_stored(_with_totals(pairs, totals[-1:]).groupBy("shard").applyInPandas(sums, _SUMS).groupBy("shard").applyInPandas(settle, _TOTALS), f"sweep-{sweep}"))
+        tokens, words, tables, top, s1, s2 = totals[-1].where("size(facts) = 6").agg(*[F.coalesce(F.sum(F.col("facts")[i]), F.lit(0.0)) for i in range(6)]).first()
+        if not sweep:
+            n1, n2 = _pairs_seen(pairs)
+            discount = lambda one, two: float(np.clip(one / max(one + 2 * two, 1), 0.1, 0.95))
+            model.tokens, model.words, model.discounts = int(tokens), int(words), (discount(s1, s2), discount(n1, n2))
+        model.totals.append((tables, top))
+    return model, _with_totals(pairs, totals[-AVERAGED - 1:])
+
+
+def _pairs_seen(pairs: DataFrame) -> tuple[int, int]:
+    """How many pairs were seen once, and how many twice."""
+
+    def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(len(batch)):
-                word, hashes, _, counts = _pack_arrays(batch.iloc[i:i + 1])
-                total = np.bincount(word, counts, len(hashes)).astype(np.int64)
-                top = np.argsort(-total, kind="stable")[:FREQUENT_WORDS]
-                yield pd.DataFrame({"word": hashes[top].view(np.int64), "count": total[top]})
+            counts = _joined(batch, "counts", "<i8")
+            yield pd.DataFrame({"once": [(counts == 1).sum()], "twice": [(counts == 2).sum()]})
 
-    top = packs.mapInPandas(counts_of, "word long, count long").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
-    names = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
-
-    def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(len(batch)):
-                word, hashes, contexts, counts = _pack_arrays(batch.iloc[i:i + 1])
-                parents, own = model.predictions(word, hashes, contexts, counts)
-                chosen = np.flatnonzero(np.isin(hashes, names))
-                chance = np.einsum("sw,sc->wc", parents[:, chosen], model.backing()) / len(parents)
-                slot = np.full(len(hashes), -1)
-                slot[chosen] = np.arange(len(chosen))
-                seen = slot[word] >= 0
-                chance[slot[word[seen]], contexts[seen]] += own[seen]
-                yield pd.DataFrame({"word": hashes[chosen].view(np.int64), "count": np.bincount(word, counts, len(hashes))[chosen].astype(np.int64),
-                                    "chance": [c.tobytes() for c in np.log10(chance)]})
-
-    rows = packs.mapInPandas(rows_of, "word long, count long, chance binary").toPandas()
-    words = rows["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    table = np.frombuffer(b"".join(rows["chance"]), float).reshape(-1, CONTEXTS)
-    return words[order], rows["count"].to_numpy()[order], table[order]
-
-
-def _lookup(names: np.ndarray, asked: np.ndarray) -> np.ndarray:
-    """The position of each asked value in sorted ``names``, or -1."""
-    if not len(names):
-        return np.full(len(asked), -1)
-    at = np.minimum(np.searchsorted(names, asked), len(names) - 1)
-    return np.where(names[at] == asked, at, -1)
+    return tuple(pairs.select("counts").mapInPandas(seen, "once long, twice long").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice")]).first())
 
 
 def held_out() -> Column:
@@ -294,82 +301,81 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
 
 
+def _pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair."""
+    x = (words ^ (contexts >> np.uint64(29)) ^ (contexts * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(31))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores all rows with a model of those that aren't held out."""
     chars = docs.select(F.char_length(text_or_empty()).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shards = max(8, ceil(chars / SHARD_CHARS))
-    packs = stored(vocabulary(docs.where(~held_out()), shards), "vocabulary")
-    model = fit_pitman_yor(packs)
-    names, name_counts, table = _frequent(packs, model)
-    name_base = model.base(name_counts)
+    side = ceil(sqrt(max(8, chars / SHARD_CHARS)))
+    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), held_out().alias("held_out"), text_or_empty().alias("text"))
+    model, blocks = fit_pitman_yor(_stored(vocabulary(rows, side), "vocabulary"), side)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
-            for begin in range(0, len(batch), 4096):
-                rows = batch.iloc[begin:begin + 4096]
-                t, block = tokenize(rows["text"]), (part << 32) + next(number)
-                slot = _lookup(names, t.hashes)[t.word]
-                near, far = np.flatnonzero(slot >= 0), np.flatnonzero(slot < 0)
-                sums = np.stack([np.bincount(t.text[near], v, len(rows)) for v in (
-                    table[slot[near], t.context[near]], name_base[slot[near]], np.ones(len(near)))])
-                far = far[np.lexsort((t.text[far], t.word[far]))]
-                shard = t.hashes[t.word[far]] % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                far, shard = far[order], shard[order]
-                found, at = np.unique(shard, return_index=True)
-                ends = np.append(at[1:], len(far))
+            for begin in range(0, len(batch), 1 << 16):
+                rows = batch.iloc[begin:begin + (1 << 16)]
+                t, request = tokenize(rows["text"]), (part << 32) + next(number)
                 yield pd.DataFrame({
-                    "shard": [block % shards], "block": [block], "size": [len(rows)], "sums": [sums.tobytes()],
+                    "shard": [request % side ** 2], "request": [request], "size": [len(rows)],
                     "ids": [",".join("" if pd.isna(i) else i for i in rows["doc_id"]).encode()], "held": [np.packbits(rows["held_out"].to_numpy(bool)).tobytes()],
                     "lengths": [np.bincount(t.text, minlength=len(rows)).astype("<i8").tobytes()]})
-                asked = []
-                for a, b in zip(at, ends):
-                    words, first = np.unique(t.hashes[t.word[far[a:b]]], return_inverse=True)
-                    asked.append((words.tobytes(), first.astype("<u4").tobytes(), t.context[far[a:b]].tobytes(), t.text[far[a:b]].astype("<u2").tobytes()))
-                yield pd.DataFrame({"shard": found.astype(np.int64), "block": block, "size": len(rows), **{
-                    c: [x[i] for x in asked] for i, c in enumerate(("words", "which", "contexts", "texts"))}})
-
-    asked = ("shard int, block long, size int, sums binary, ids binary, held binary, lengths binary, "
-             "words binary, which binary, contexts binary, texts binary")
+                pairs = t.word.astype(np.int64) * len(t.hashes) + t.context
+                order = np.argsort(pairs, kind="stable")
+                pairs, texts = pairs[order], t.text[order].astype("<u2")
+                first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+                times = np.diff(np.append(first, len(pairs)))
+                words, contexts = np.divmod(pairs[first], len(t.hashes))
+                shard = _blocks(t.hashes, words, contexts, side)
+                asked = _split(shard, pairs=_pair_keys(t.hashes[words], t.hashes[contexts]), times=times.astype("<u4"))
+                yield pd.DataFrame(asked | {"texts": _split(np.repeat(shard, times), texts=texts)["texts"], "request": request, "size": len(rows)})
+
+    asked = "shard int, request long, size int, ids binary, held binary, lengths binary, pairs binary, times binary, texts binary"
     names_of = [c.split()[0] for c in asked.split(", ")]
+    answered = ["request", "size", "ids", "held", "lengths", "texts", "sums"]
 
-    def answer(requests: pd.DataFrame, packs: pd.DataFrame) -> pd.DataFrame:
-        word, hashes, contexts, counts = _pack_arrays(packs)
-        parents, own = model.predictions(word, hashes, contexts, counts)
-        if not len(hashes):
-            parents = np.array([model.parent(np.zeros(1), np.zeros(1), t) for t in model.totals[-AVERAGED:]])
-        backing, pairs = model.backing(), word * CONTEXTS + contexts
-        base = model.base(np.append(np.bincount(word, counts, len(hashes)), 0))
+    def answer(requests: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
+        if len(rows):
+            block = Block(rows, model)
+            keys = _pair_keys(block.words[block.word], block.contexts[block.context])
+            order = np.argsort(keys)
+            keys, word = keys[order], block.word[order]
+            counts = block.totals[SWEEPS, False, "counts_of"]
+            values = np.log10(block.chances())[order], model.base(counts)[word], (counts > 0)[word].astype(float)
         for r in requests.to_dict("records"):
-            if r["sums"] is not None:
-                out.append({c: r[c] for c in ("block", "size", "sums", "ids", "held", "lengths")})
+            if r["pairs"] is None:
+                out.append({c: r.get(c) for c in answered})
                 continue
-            which = _lookup(hashes, np.frombuffer(r["words"], "<u8"))[np.frombuffer(r["which"], "<u4")]
-            context, text = np.frombuffer(r["contexts"], "u1").astype(np.int64), np.frombuffer(r["texts"], "<u2")
-            chance = (parents[:, which] * backing[:, context]).mean(0)  # -1 is the unknown word, which stands last
-            seen = _lookup(pairs, np.where(which < 0, -1, which * CONTEXTS + context))
-            chance[seen >= 0] += own[seen[seen >= 0]]
-            sums = np.stack([np.bincount(text, v, r["size"]) for v in (np.log10(chance), base[which], (which >= 0).astype(float))])
-            out.append({"block": r["block"], "size": r["size"], "sums": sums.tobytes()})
-        return pd.DataFrame(out, columns=["block", "size", "sums", "ids", "held", "lengths"])
-
-    def total(block: pd.DataFrame) -> pd.DataFrame:
-        size = int(block["size"].iloc[0])
-        score, base, known = sum(np.frombuffer(s, float).reshape(3, size) for s in block["sums"])
-        row = block[block["ids"].notna()].iloc[0]
+            at = np.repeat(np.searchsorted(keys, np.frombuffer(r["pairs"], "<u8")), np.frombuffer(r["times"], "<u4"))
+            text = np.frombuffer(r["texts"], "<u2")
+            met = np.flatnonzero(np.bincount(text, minlength=r["size"]))
+            sums = np.stack([np.bincount(text, v[at], r["size"])[met] for v in values])
+            out.append({"request": r["request"], "size": r["size"], "texts": met.astype("<u2").tobytes(), "sums": sums.tobytes()})
+        return pd.DataFrame(out, columns=answered)
+
+    def total(answers: pd.DataFrame) -> pd.DataFrame:
+        size = int(answers["size"].iloc[0])
+        sums = np.zeros((3, size))
+        for texts, part in zip(answers["texts"], answers["sums"]):
+            if part is not None:
+                sums[:, np.frombuffer(texts, "<u2")] += np.frombuffer(part, float).reshape(3, -1)
+        score, base, known = sums
+        row = answers[answers["ids"].notna()].iloc[0]
         return pd.DataFrame({
             "doc_id": [int(i) if i else None for i in row["ids"].split(b",")],
             "held_out": np.unpackbits(np.frombuffer(row["held"], np.uint8), count=size).astype(bool),
             "n_tokens": np.frombuffer(row["lengths"], "<i8"), "n_known": known.round().astype(np.int64),
             "train_tokens": model.tokens, "base_score": base, "score": score}).astype({"doc_id": "Int64"})
 
-    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), held_out().alias("held_out"), text_or_empty().alias("text"))
     requests = rows.mapInPandas(lambda it: (d.reindex(columns=names_of).astype({"shard": int}) for d in ask(it)), asked)
-    sums = requests.groupBy("shard").cogroup(packs.groupBy("shard")).applyInPandas(
-        answer, "block long, size int, sums binary, ids binary, held binary, lengths binary")
-    return sums.groupBy("block").applyInPandas(
+    sums = requests.groupBy("shard").cogroup(blocks.groupBy("shard")).applyInPandas(
+        answer, "request long, size int, ids binary, held binary, lengths binary, texts binary, sums binary")
+    return sums.groupBy("request").applyInPandas(
         total, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
