@@ -229,6 +229,15 @@ def test_addresses_follow_the_longest_rule(spark):
         assert r.verdict == verdict if verdict else r.verdict in ("allow", "block")
 
 
+def test_host_suffixes_outside_the_sample_are_known(spark):
+    """Made-up hosts that differ only in their suffix; the trees see few of them."""
+    hosts = [(f"s{i}.{top}", top) for i in range(100, 500) for top in ("ab", "ba")]
+    pages = [(i, f"http://{host}{path}", None, "x") for i, (host, path) in enumerate((h, p) for h, _ in hosts for p in ("/a", "/b", "/c", ""))]
+    judged = url_filter.judge_addresses(spark.createDataFrame(pages, PAGES), (("block", "ab", "/"), ("allow", "ba", "/")), train_rows=200)
+    open_pages = judged.where("rule IS NULL").collect()
+    assert len(open_pages) == 800 and all(r.verdict == ("block" if r.host.endswith("ab") else "allow") for r in open_pages)
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     rng = random.Random(8)
     nouns, verbs = [_words(rng, 1) + "n" for _ in range(40)], [_words(rng, 1) + "v" for _ in range(40)]

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblog_analytics.llm.frames import stored
+from weblog_analytics.llm.frames import small_side, stored
 from weblog_analytics.sources.tables import read_table
 
 # (verdict, host, start of the path)
@@ -67,23 +67,23 @@ def _lexical(judged: DataFrame) -> DataFrame:
 def judge_addresses(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, train_rows: int = TRAIN_ROWS) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` (null where a rule decided) of every page.
 
-    The trees learn from at most ``train_rows`` addresses decided by rules, chosen by hash over all of them.
+    The trees learn from at most ``train_rows`` addresses decided by rules, chosen by hash over all of them; how often
+    a host suffix was blocked is counted over all of them.
     """
     host, path = address_parts(F.col("url"))
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     judged = parsed.withColumns({"rule": rule, "rule_verdict": verdict})
-    sample = stored(
-        _lexical(judged.where("rule IS NOT NULL").orderBy(F.xxhash64("url"), "page_id").limit(train_rows))
-        .withColumn("label", (F.col("rule_verdict") == "block").cast("double")), "labelled-addresses")
+    decided = _lexical(judged.where("rule IS NOT NULL")).withColumn("label", (F.col("rule_verdict") == "block").cast("double"))
+    sample = stored(decided.orderBy(F.xxhash64("url"), "page_id").limit(train_rows), "labelled-addresses")
     if sample.select("label").distinct().count() < 2:
         return judged.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", F.lit("allow")).alias("verdict"),
                              F.lit(None).cast("double").alias("block_score"))
-    share = sample.agg(F.avg("label")).first()[0]
-    suffixes = F.broadcast(  # at most one row per sampled address
-        sample.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("known")).select(
-            F.col("suffix").alias("known_suffix"), ((F.col("blocked") + 5 * share) / (F.col("known") + 5)).alias("blocked_share"),
-            F.log1p("known").alias("known_log")))
+    counts = stored(decided.groupBy("suffix").agg(F.sum("label").alias("blocked"), F.count("*").alias("known")), "host-suffixes")
+    share = counts.agg(F.sum("blocked") / F.sum("known")).first()[0]
+    suffixes = small_side(counts).select(
+        F.col("suffix").alias("known_suffix"), ((F.col("blocked") + 5 * share) / (F.col("known") + 5)).alias("blocked_share"),
+        F.log1p("known").alias("known_log"))
 
     def features(rows: DataFrame) -> DataFrame:
         known = rows.join(suffixes, F.col("suffix") == F.col("known_suffix"), "left").withColumns(
