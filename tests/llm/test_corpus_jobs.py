@@ -115,7 +115,8 @@ def test_components_of_a_long_path(spark):
     assert {(r.node, r.root) for r in connected_components(links).collect()} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
 
 
-def test_repeated_text_matches_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [repeated_text.CROWD, 1])
+def test_repeated_text_matches_brute_force(docs, rows, crowd):
     data = [(r[1] or "").encode() for r in rows]
     starts = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
     expected = Counter()
@@ -127,10 +128,25 @@ def test_repeated_text_matches_brute_force(docs, rows):
         spans = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         left = bytes(b for b, g in zip(d, gone) if not g)
         expected[(r[0], len(d), int(gone.sum()), spans, hashlib.sha256(left).hexdigest())] += 1
-    got = repeated_text.remove_repeats(docs).collect()
+    got = repeated_text.remove_repeats(docs, crowd=crowd).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == expected
 
 
+def test_a_common_passage_does_not_gather_its_texts(spark, monkeypatch):
+    """Made-up texts that differ but for one passage shorter than a repeat."""
+    rng, sort = random.Random(3), repeated_text.repeated_starts
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = letters(300)
+
+    def bounded(text, wanted, length):
+        assert len(text) < 500_000
+        return sort(text, wanted, length)
+
+    monkeypatch.setattr(repeated_text, "repeated_starts", bounded)
+    made = spark.createDataFrame([(i, letters(400) + passage + letters(400)) for i in range(4000)], "doc_id long, text string")
+    assert repeated_text.remove_repeats(made).where("n_removed > 0").count() == 0
+
+
 def test_packing_keeps_every_character_and_separates_copies(docs, rows):
     packed = packing.pack_documents(docs, capacity=1000).collect()
     parts = Counter()

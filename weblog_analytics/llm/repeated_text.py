@@ -9,6 +9,11 @@ others goes to its hash's shard, where the suffixes are sorted in two stages: th
 smaller than their successor directly, the rest induced from them bucket by
 bucket. Neighbours with a common prefix of 400 bytes are repeats.
 
+A piece common to many different texts would bring all of them to one task. The
+starts under such a hash are filed once more, each by a 128-bit hash of its whole
+string, and strings that share it are repeats; of those met more than once in a
+bucket of texts only one travels.
+
 Equal texts are treated once, with their number. Null texts count as empty;
 texts shorter than the length are kept whole. Repeated rows are equal texts. An
 empty table gives an empty result.
@@ -31,8 +36,9 @@ from weblog_analytics.sources.tables import read_table
 
 LENGTH, PIECE = 400, 100
 SHARD_BYTES = 16_000_000
+CROWD = 1000  # different runs under one hash that are still sorted together
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE, _OTHER_BYTE = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _STEP = 1 << 20
 
 
@@ -45,13 +51,19 @@ def _powers(base: int, count: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _STEP + LENGTH + 1), _powers(pow(_BASE, -1, 1 << 64), _STEP + LENGTH + 1)
 
 
-def filing_hashes(data: np.ndarray, length: int = LENGTH, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
-    """For each start of a string of ``length``: the smallest hash of its pieces; and the hashes of all pieces."""
+def window_hashes(data: np.ndarray, size: int, values: np.ndarray = _BYTE) -> np.ndarray:
+    """The hash of the ``size`` bytes from every position."""
     terms = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _UP[:len(data)], out=terms[1:])
-    hashes = (terms[piece:] - terms[:-piece]) * _DOWN[:len(data) - piece + 1]
+    np.cumsum(values[data] * _UP[:len(data)], out=terms[1:])
+    hashes = (terms[size:] - terms[:-size]) * _DOWN[:len(data) - size + 1]
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def filing_hashes(data: np.ndarray, length: int = LENGTH, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
+    """For each start of a string of ``length``: the smallest hash of its pieces; and the hashes of all pieces."""
+    hashes = window_hashes(data, piece)
     least, span, width = hashes, 1, length - piece + 1
     while span < width:
         step = min(span, width - span)
@@ -170,10 +182,30 @@ def _joined(frame: pd.DataFrame, column: str, kind: str) -> np.ndarray:
 
 
 _RUNS = {"filed": "<u8", "content": "<u8", "id": "<i8", "first": "<i4", "last": "<i4", "state": "u1"}
-_ALONE, _SORT, _KNOWN, _KNOWN_SORT = 0, 1, 2, 3
+_ALONE, _SORT, _KNOWN, _KNOWN_SORT, _REFILE, _KNOWN_REFILE = range(6)
 
 
-def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH) -> DataFrame:
+def _string_hashes(data: dict[int, bytes], ids: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Text, place and 128-bit hash of every string that starts in one of the runs."""
+    found = []
+    for i, a, b in zip(ids.tolist(), first.tolist(), last.tolist()):
+        text = np.frombuffer(data[i], np.uint8)[a:b + length]
+        found.append((window_hashes(text, length), window_hashes(text, length, _OTHER_BYTE)))
+    sizes = last.astype(np.int64) - first + 1
+    at, run = _ranges(first.astype(np.int64), sizes)
+    return {"id": ids[run], "first": at.astype("<i4"), "one": np.concatenate([f[0] for f in found]), "two": np.concatenate([f[1] for f in found])}
+
+
+def _met_again(c: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """The strings in the order of their hashes; which is the first of its kind, and which has others of its kind."""
+    order = np.lexsort((c["two"], c["one"]))
+    c = {n: v[order] for n, v in c.items()}
+    new = np.concatenate([[True], (c["one"][1:] != c["one"][:-1]) | (c["two"][1:] != c["two"][:-1])])
+    kind = np.cumsum(new) - 1
+    return c, new, np.bincount(kind)[kind] > 1
+
+
+def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Per bucket of ``texts`` (``id``, ``bucket``, ``text``): ids and ranges of starts that repeat, as packed arrays."""
 
     def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,9 +225,10 @@ def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH) -> DataF
         new_text = new_hash | np.concatenate([[True], c["content"][1:] != c["content"][:-1]])
         text_of, hash_of = np.cumsum(new_text) - 1, np.cumsum(new_hash) - 1
         twins = np.bincount(text_of)[text_of] > 1
-        partners = np.bincount(hash_of, new_text)[hash_of] > 1  # a run of other content under the same hash
-        sort = new_text & (partners | (c["state"] == 1))
-        c["state"] = np.where(twins, np.where(sort, _KNOWN_SORT, _KNOWN), np.where(sort, _SORT, _ALONE)).astype(np.uint8)
+        different = np.bincount(hash_of, new_text)[hash_of]
+        sort = new_text & ((different > 1) | (c["state"] == 1))  # a run of other content under the same hash, or a repeat inside
+        refile = sort & (different > crowd)
+        c["state"] = np.select([refile & twins, refile, sort & twins, sort, twins], [_KNOWN_REFILE, _REFILE, _KNOWN_SORT, _SORT, _KNOWN], _ALONE).astype(np.uint8)
         keep = c["state"] > 0
         c = {name: values[keep] for name, values in c.items()}
         return _cut(c["id"] % shards, c, "bucket")
@@ -204,9 +237,12 @@ def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH) -> DataF
     found = (texts.select("id", "text").mapInPandas(request, f"shard int, {runs_schema}")
              .groupBy("shard").applyInPandas(classify, f"bucket int, {runs_schema}"))
 
+    ranges = "id binary, first binary, last binary"
+    sent = f"shard int, {ranges}, text binary, one binary, two binary"
+
     def send(packs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         c = {name: _joined(packs, name, kind) for name, kind in _RUNS.items()}
-        known = c["state"] >= _KNOWN
+        known = np.isin(c["state"], (_KNOWN, _KNOWN_SORT, _KNOWN_REFILE))
         out = [_cut(c["id"][known] % shards, {n: c[n][known] for n in ("id", "first", "last")}, "shard").assign(text=None)]
         sort = np.flatnonzero((c["state"] == _SORT) | (c["state"] == _KNOWN_SORT))
         sort = sort[np.argsort(c["filed"][sort] % np.uint64(shards), kind="stable")]
@@ -216,13 +252,20 @@ def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH) -> DataF
             at = sort[shard == s]
             text = b"".join(data[i][a:b + length] for i, a, b in zip(c["id"][at].tolist(), c["first"][at].tolist(), c["last"][at].tolist()))
             out.append(pd.DataFrame({"shard": [s], **{n: [c[n][at].tobytes()] for n in ("id", "first", "last")}, "text": [text]}))
-        return pd.concat(out, ignore_index=True).astype({"shard": np.int32})
+        refile = c["state"] >= _REFILE
+        if refile.any():
+            strings, new, again = _met_again(_string_hashes(data, c["id"][refile], c["first"][refile], c["last"][refile], length))
+            out.append(_cut(strings["id"][again] % shards, {"id": strings["id"][again], "first": strings["first"][again], "last": strings["first"][again]}, "shard"))
+            out.append(_cut(strings["one"][new] % np.uint64(shards), {n: v[new] for n, v in strings.items()}, "shard"))
+        return pd.concat(out, ignore_index=True).reindex(columns=[x.split()[0] for x in sent.split(", ")]).astype({"shard": np.int32})
 
-    ranges = "id binary, first binary, last binary"
     # Both times the texts are dealt out as they are, so that Spark shuffles them once.
-    segments = found.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInPandas(send, f"shard int, {ranges}, text binary")
+    segments = found.groupBy("bucket").cogroup(texts.groupBy("bucket")).applyInPandas(send, sent)
 
     def sort(packs: pd.DataFrame) -> pd.DataFrame:
+        hashed, packs = packs[packs["one"].notna()], packs[packs["one"].isna()]
+        strings, _, again = _met_again({n: _joined(hashed, n, k) for n, k in (("id", "<i8"), ("first", "<i4"), ("one", "<u8"), ("two", "<u8"))}) if len(
+            hashed) else ({"id": np.empty(0, "<i8"), "first": np.empty(0, "<i4")}, None, np.empty(0, bool))
         has_text = packs["text"].notna()
         known, packs = packs[~has_text], packs[has_text]
         ids, first, last = (_joined(packs, c, k) for c, k in (("id", "<i8"), ("first", "<i4"), ("last", "<i4")))
@@ -238,9 +281,9 @@ def repeated_spans(texts: DataFrame, shards: int, length: int = LENGTH) -> DataF
         start = np.flatnonzero(edge)
         end = np.append(start[1:], len(at))[:len(start)] - 1
         shift = first[run[start]] - begin[run[start]]
-        ids = np.concatenate([ids[run[start]], _joined(known, "id", "<i8")])
-        first = np.concatenate([at[start] + shift, _joined(known, "first", "<i4")]).astype("<i4")
-        last = np.concatenate([at[end] + shift, _joined(known, "last", "<i4")]).astype("<i4")
+        ids = np.concatenate([ids[run[start]], _joined(known, "id", "<i8"), strings["id"][again]])
+        first = np.concatenate([at[start] + shift, _joined(known, "first", "<i4"), strings["first"][again]]).astype("<i4")
+        last = np.concatenate([at[end] + shift, _joined(known, "last", "<i4"), strings["first"][again]]).astype("<i4")
         return _cut(ids % shards, {"id": ids, "first": first, "last": last}, "bucket")
 
     return segments.groupBy("shard").applyInPandas(sort, f"bucket int, {ranges}")
@@ -257,14 +300,14 @@ def covered(first: np.ndarray, last: np.ndarray, length: int = LENGTH) -> list[t
     return [(a, b) for a, b in merged]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """For every row: its size, how much was removed in how many spans, the hash of the remaining bytes, and the spans."""
     total = docs.select(F.octet_length(text_or_empty()).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     shards = max(8, ceil(total / SHARD_BYTES))
     distinct = docs.groupBy(text_or_empty().alias("text")).agg(F.count("*").alias("copies"))
     texts = stored(distinct.withColumn("id", F.monotonically_increasing_id()).withColumn(
         "bucket", (F.col("id") % shards).cast("int")), "distinct-texts")
-    spans = repeated_spans(texts, shards, length)
+    spans = repeated_spans(texts, shards, length, crowd)
 
     def clean(packs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         ids, first, last = (_joined(packs, c, k) for c, k in (("id", "<i8"), ("first", "<i4"), ("last", "<i4")))
