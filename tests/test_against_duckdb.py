@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from support import diff, duckdb_over, duckdb_rows, scale_dir, spark_rows
 
-from weblog_analytics.plans import analytics, batch_reports, export_jobs, feed_reports, sql_reports, window_reports
+from weblog_analytics.plans import analytics, batch_reports, export_jobs, feed_reports, sql_reports, visitors, window_reports
 from weblog_analytics.streaming import ingest, running
 
 CASES = {
@@ -47,6 +47,12 @@ CASES = {
     "redelivered_files": (analytics.redelivered_files, analytics.DUCKDB_REDELIVERED_FILES),
     "event_time_window_stats": (analytics.event_time_window_stats, analytics.DUCKDB_EVENT_TIME_WINDOW_STATS),
     "window_assign": (analytics.window_assign, analytics.DUCKDB_WINDOW_ASSIGN),
+    "daily_restatement": (analytics.daily_restatement, analytics.DUCKDB_DAILY_RESTATEMENT),
+    "visitor_groups": (visitors.visitor_groups, visitors.DUCKDB_VISITOR_GROUPS),
+    "endpoint_recommendations": (visitors.endpoint_recommendations, visitors.DUCKDB_ENDPOINT_RECOMMENDATIONS),
+    "entry_exit_pages": (visitors.entry_exit_pages, visitors.DUCKDB_ENTRY_EXIT_PAGES),
+    "search_terms": (visitors.search_terms, visitors.DUCKDB_SEARCH_TERMS),
+    "broken_link_sources": (visitors.broken_link_sources, visitors.DUCKDB_BROKEN_LINK_SOURCES),
     "late_feed_lines": (feed_reports.late_feed_lines, feed_reports.DUCKDB_LATE_FEED_LINES),
     "arrival_lag_stats": (feed_reports.arrival_lag_stats, feed_reports.DUCKDB_ARRIVAL_LAG_STATS),
     "compare_size_stats": (feed_reports.compare_size_stats, feed_reports.DUCKDB_COMPARE_SIZE_STATS),
@@ -109,7 +115,8 @@ def test_larger_scale(spark, name):
 # The odd tables hold nulls, repeated rows and repeated keys.
 ODD = ["batch_log_report", "parse_access_lines", "reject_lines", "feed_to_table", "compare_size_stats",
        "compare_frequent_ips", "file_audit", "redelivered_files", "client_sessions", "endpoint_transitions",
-       "late_feed_lines", "window_empty_intervals", "database_import_report", "running_log_report"]
+       "daily_restatement", "visitor_groups", "endpoint_recommendations", "entry_exit_pages", "search_terms",
+       "broken_link_sources", "late_feed_lines", "window_empty_intervals", "database_import_report", "running_log_report"]
 
 
 @pytest.mark.parametrize("name", ODD)

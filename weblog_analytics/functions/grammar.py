@@ -42,14 +42,23 @@ FIELDS = (
 _REWRITE_PATTERN = "(?s)^(?:" + LINE_PATTERN[1:] + ".*|.*)$"
 _REWRITE_TEMPLATE = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
 
+# Combined format goes on with the quoted referrer. It is read in the same pass
+# and put behind the date and a quote, which neither of the two can hold.
+_REFERRER_PATTERN = "(?s)^(?:" + LINE_PATTERN[1:] + '(?: "([^"]*)")?.*|.*)$'
+_REFERRER_TEMPLATE = _REWRITE_TEMPLATE + '"$10'
+
 REJECT_NO_MATCH = "no_match"
 REJECT_SIZE_OVERFLOW = "size_overflow"
 
 
-def line_parts(value: Column | str) -> Column:
-    """The nine raw group texts of a line as ``array<string>`` (all '' on no match)."""
+def line_parts(value: Column | str, with_referrer: bool = False) -> Column:
+    """The nine raw group texts of a line as ``array<string>`` (all '' on no match).
+
+    ``with_referrer`` adds a quote and the referrer ('' if the line names none) to the last part, the date.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(value, _REWRITE_PATTERN, _REWRITE_TEMPLATE), " ", 9)
+    pattern, template = (_REFERRER_PATTERN, _REFERRER_TEMPLATE) if with_referrer else (_REWRITE_PATTERN, _REWRITE_TEMPLATE)
+    return F.split(F.regexp_replace(value, pattern, template), " ", 9)
 
 
 def event_time_of(date_time: Column) -> Column:

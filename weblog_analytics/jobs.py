@@ -11,6 +11,7 @@ from weblog_analytics.plans import (
     feed_reports,
     learning,
     sql_reports,
+    visitors,
     window_reports,
 )
 from weblog_analytics.streaming import ingest, running
@@ -28,7 +29,7 @@ def _public(module) -> dict:
 
 
 JOBS = {}
-for _module in (batch_reports, sql_reports, window_reports, analytics, feed_reports, export_jobs, learning,
+for _module in (batch_reports, sql_reports, window_reports, analytics, visitors, feed_reports, export_jobs, learning,
                 running, ingest):
     JOBS.update(_public(_module))
 

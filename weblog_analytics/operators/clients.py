@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import utc_day, utc_minute
+from weblog_analytics.operators.graph import connected_components
 from weblog_analytics.operators.traffic import in_range, timed
+from weblog_analytics.workspace import evaluated_once
 
 ANONYMOUS_USER = "-"
 
@@ -74,3 +76,32 @@ def profile_measures() -> list[Column]:
 def client_features(records: DataFrame) -> DataFrame:
     """One behaviour profile per address."""
     return records.groupBy("ip_address").agg(*profile_measures())
+
+
+def visitor_groups(records: DataFrame) -> DataFrame:
+    """Addresses joined into visitors through the users they share, directly or over a chain of addresses.
+
+    Addresses and users are the nodes of a graph with a link for each user
+    seen at an address, so a user shared by many addresses adds one link per
+    address, not one per pair. Nodes carry their kind as first letter; ``a``
+    sorts before ``u``, so the smallest node of a visitor is its smallest
+    address. Every user is a node of one component, which makes the numbers of
+    addresses and users plain counts of nodes.
+    """
+    seen = evaluated_once(records.groupBy("ip_address", "user_id").agg(F.count(F.lit(1)).alias("requests")))
+    links = seen.where(F.col("user_id") != ANONYMOUS_USER).select(
+        F.concat(F.lit("a"), "ip_address").alias("address"), F.concat(F.lit("u"), "user_id").alias("user"))
+    members = connected_components(links)
+    is_address = F.col("node").startswith("a")
+    sizes = members.groupBy(F.substring("root", 2, 1 << 30).alias("visitor")).agg(
+        (F.count_if(is_address) + 1).alias("addresses"), F.count_if(~is_address).alias("users"))
+    joined = members.where(is_address).select(
+        F.substring("node", 2, 1 << 30).alias("ip_address"), F.substring("root", 2, 1 << 30).alias("visitor"))
+    return (
+        seen.groupBy("ip_address").agg(F.sum("requests").alias("requests"))
+        .join(joined, "ip_address", "left")
+        .withColumn("visitor", F.coalesce("visitor", "ip_address"))
+        .join(sizes, "visitor", "left")
+        .select("ip_address", "visitor", F.coalesce("addresses", F.lit(1)).cast("bigint").alias("addresses"),
+                F.coalesce("users", F.lit(0)).cast("bigint").alias("users"), "requests")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import utc_day
@@ -118,6 +118,39 @@ def server_daily_traffic(log_files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def daily_restatement(log_files: DataFrame, lines: DataFrame, records: DataFrame, delay_seconds: int = 21600) -> DataFrame:
+    """What each day's nightly report counted, beside what it should count now that all files are in.
+
+    The report of a day ran ``delay_seconds`` after its end and saw every
+    file that had come by then, repeated shipments included. The corrected
+    figures take each file once, whenever it came. Records are summed up per
+    file and day before they meet the list of files.
+    """
+    per_file_day = (
+        records.where(F.col("event_time").isNotNull())
+        .groupBy("file_id", utc_day(F.col("event_time")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("bytes"))
+    )
+    copies = redelivered_files(log_files, lines).select("file_id", F.lit(True).alias("copy"))
+    report_time = (F.unix_date("day").cast("bigint") + 1) * 86400 + delay_seconds
+    seen = F.unix_micros("modified_at") < report_time * 1_000_000
+    placed = per_file_day.join(log_files.select("file_id", "modified_at"), "file_id").join(copies, "file_id", "left").select(
+        "day", "n", "bytes", seen.alias("seen"), F.col("copy").isNotNull().alias("copy"))
+
+    def total(what: str, which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col(what))), F.lit(0)).cast("bigint")
+
+    published, once = F.col("seen"), ~F.col("copy")
+    return placed.groupBy("day").agg(
+        total("n", published).alias("published_requests"),
+        total("bytes", published).alias("published_bytes"),
+        total("n", once & ~published).alias("late_requests"),
+        total("n", ~once & published).alias("copied_requests"),
+        total("n", once).alias("corrected_requests"),
+        total("bytes", once).alias("corrected_bytes"),
+    )
+
+
 def duplicate_records(records: DataFrame, id_col: str = "record_id") -> DataFrame:
     """Groups of rows equal in every column but the id (nulls equal): smallest id and copy count."""
     others = [c for c in records.columns if c != id_col]

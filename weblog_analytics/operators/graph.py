@@ -1,9 +1,9 @@
-"""Link ranking of endpoints over the visitors' navigation graph.
+"""Graphs held as tables of links: link ranking and connected components.
 
-PageRank by power iteration, written as DataFrame joins so the graph can be
-as large as the cluster: each step joins the current scores to the
-normalised edge list and sums the contributions per target. Lineage is cut
-with reliable checkpoints every few steps.
+Both are written as DataFrame joins so the graph can be as large as the
+cluster. PageRank joins the current scores to the normalised edge list and
+sums the contributions per target; components are found by contracting every
+path towards its smallest node. Lineage is cut with reliable checkpoints.
 """
 
 from __future__ import annotations
@@ -62,3 +62,44 @@ def endpoint_rank(transitions: DataFrame) -> DataFrame:
     """Endpoint importance in the transition graph, ranked by score then endpoint."""
     scores = pagerank(transitions).select(F.col("node").alias("endpoint"), "score")
     return dense_global_rank(scores, [F.col("score").desc(), F.col("endpoint").asc()])
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to the smallest node around it."""
+    both = links.union(links.select("low", "high"))
+    least = both.groupBy("high").agg(F.min("low").alias("least")).select(
+        F.col("high").alias("node"), F.least("least", "high").alias("least"))
+    return both.join(least, F.col("high") == F.col("node")).where("low > high").select(
+        F.col("low").alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "node")
+    moved = links.join(least, F.col("high") == F.col("node")).where("low > least").select(
+        F.col("low").alias("high"), F.col("least").alias("low"))
+    return moved.union(least.select("node", "least")).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(``node``, ``root``) for every node that isn't the smallest of its component.
+
+    ``links`` holds two columns of one ordered type. Each round contracts
+    paths towards the smallest node, so the number of rounds grows with the
+    logarithm of the longest path. Links are kept after every round and never
+    gathered in one place.
+    """
+    a, b = links.columns
+    links = evaluated_once(links.where(f"`{a}` <> `{b}`").select(
+        F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
+    state = _state(links)
+    while state[0]:
+        links = evaluated_once(_small_star(_large_star(links)))
+        before, state = state, _state(links)
+        if state == before:
+            break
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -61,6 +61,48 @@ def is_page_view() -> Column:
     return (F.col("method") == "GET") & (F.col("response_code") >= 200) & (F.col("response_code") <= 399)
 
 
+def visit_pages(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The distinct pages viewed in each visit: client, ``session_start`` and ``page`` (the endpoint before '?')."""
+    t = F.col("event_time")
+    page = F.when(is_page_view(), F.substring_index("endpoint", "?", 1))
+    per_page = evaluated_once(
+        records.where(t.isNotNull())
+        .groupBy("ip_address", F.unix_micros(floor_to_seconds(t, gap_seconds)).alias("_unit"), page.alias("page"))
+        .agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    )
+    spans = per_page.groupBy(*_BY_CLIENT).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    starts = with_visit_start(spans, gap_seconds).select(*_BY_CLIENT, "session_start")
+    return per_page.where(F.col("page").isNotNull()).join(starts, [*_BY_CLIENT]).select(
+        "ip_address", "session_start", "page").distinct()
+
+
+def entry_exit_pages(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per page, the visits that begin there, end there, and see no other page (bounces).
+
+    What a visit needs is mergeable: its earliest and latest view and the
+    smallest and largest page name, equal only if all views are of one page.
+    So requests are summed up per client and time unit before any window runs,
+    and a busy client costs one row per unit.
+    """
+    t = F.col("event_time")
+    page = F.substring_index("endpoint", "?", 1)
+    view = F.when(is_page_view(), F.struct(t.alias("t"), "file_id", "line_no", page.alias("page")))
+    spans = (
+        records.where(t.isNotNull())
+        .groupBy("ip_address", F.unix_micros(floor_to_seconds(t, gap_seconds)).alias("_unit"))
+        .agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.min(view).alias("_entry"), F.max(view).alias("_exit"),
+             F.min(F.when(is_page_view(), page)).alias("_least"), F.max(F.when(is_page_view(), page)).alias("_greatest"))
+    )
+    visits = with_visit_start(spans, gap_seconds).groupBy("ip_address", "session_start").agg(
+        F.min("_entry").alias("entry"), F.max("_exit").alias("exit"),
+        (F.min("_least") == F.max("_greatest")).cast("int").alias("bounce"))
+    ends = F.array(
+        F.struct(F.col("entry.page").alias("endpoint"), F.lit(1).alias("entry"), F.lit(0).alias("exit"), "bounce"),
+        F.struct(F.col("exit.page").alias("endpoint"), F.lit(0).alias("entry"), F.lit(1).alias("exit"), F.lit(0).alias("bounce")))
+    return visits.where(F.col("entry").isNotNull()).select(F.inline(ends)).groupBy("endpoint").agg(
+        F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), F.sum("bounce").alias("bounces"))
+
+
 def endpoint_transitions(records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Counts of consecutive page views (from differs from to) within visits, and visits holding each pair.
 

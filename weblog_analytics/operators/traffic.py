@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import utc_day, utc_hour, utc_minute
+from weblog_analytics.functions.urls import percent_decoded, query_value
 from weblog_analytics.operators.counts import numbered
 from weblog_analytics.operators.statistics import ranked
 
@@ -195,3 +196,23 @@ def error_bursts(records: DataFrame, min_errors: int = 5, min_share: float = 0.2
     ).select(
         "minute", "requests", "server_errors", "error_share", "burst_start"
     )
+
+
+def search_terms(records: DataFrame, name: str = "q") -> DataFrame:
+    """What visitors searched for: searches and distinct clients per term.
+
+    The term is the value of query parameter ``name``, decoded, in lower case
+    and with single spaces. Values that can't be decoded or are empty are no
+    searches.
+    """
+    decoded = F.lower(percent_decoded(query_value(F.col("endpoint"), name)))
+    term = F.trim(F.regexp_replace(decoded, " +", " "))
+    return records.select(term.alias("term"), "ip_address").where("term <> ''").groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("ip_address").alias("clients"))
+
+
+def broken_link_sources(referred: DataFrame) -> DataFrame:
+    """Pages that link to missing ones: hits, distinct clients and latest time per referrer and missing endpoint."""
+    return referred.where(F.col("response_code") == 404).groupBy("referrer", "endpoint").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("ip_address").alias("clients"),
+        F.max("event_time").alias("last_seen"))

@@ -108,6 +108,12 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.duplicate_records(tables.access_records(spark, data_dir))
 
 
+def daily_restatement(spark: SparkSession, data_dir: str, delay_seconds: int = 21600) -> DataFrame:
+    """Which nightly reports miss late files or count a shipment twice, and what they should say."""
+    lines = tables.access_lines(spark, data_dir)
+    return files.daily_restatement(tables.log_files(spark, data_dir), lines, rec.parse_lines(lines), delay_seconds)
+
+
 def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four statistics per UTC day of the requests' own time."""
     records = traffic.timed(line_records(spark, data_dir)).withColumn("day", utc_day(F.col("event_time")))
@@ -283,13 +289,15 @@ n AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(pr
       FROM t)
 """
 
-DUCKDB_CLIENT_SESSIONS = _RECORDS + _SESSIONS.replace("{src}", "records") + """
+DUCKDB_VISITS = _RECORDS + _SESSIONS.replace("{src}", "records")
+
+DUCKDB_CLIENT_SESSIONS = DUCKDB_VISITS + """
 SELECT ip_address, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
        count(DISTINCT endpoint) AS endpoints, CAST(sum(content_size) AS BIGINT) AS bytes
 FROM n GROUP BY ip_address, sid
 """
 
-DUCKDB_ENDPOINT_TRANSITIONS = _RECORDS + _SESSIONS.replace("{src}", "records") + """
+DUCKDB_ENDPOINT_TRANSITIONS = DUCKDB_VISITS + """
 , views AS (SELECT * REPLACE (split_part(endpoint, '?', 1) AS endpoint) FROM n
             WHERE method = 'GET' AND response_code BETWEEN 200 AND 399),
 m AS (SELECT ip_address, sid, endpoint,
@@ -348,3 +356,16 @@ o AS (SELECT *, first_value(file_id) OVER (PARTITION BY n, body ORDER BY modifie
       FROM f)
 SELECT file_id, original_file_id, path FROM o WHERE file_id <> original_file_id
 """
+
+DUCKDB_DAILY_RESTATEMENT = DUCKDB_REDELIVERED_FILES.replace("SELECT file_id, original_file_id", ", copies AS (SELECT file_id").replace(
+    ", path FROM o WHERE file_id <> original_file_id", " FROM o WHERE file_id <> original_file_id),") + (
+    rec.DUCKDB_RECORDS_CTE.replace("{lines}", "access_lines")) + f"""
+, d AS (SELECT CAST({_UTC} AS DATE) AS day, content_size AS b, file_id IN (SELECT file_id FROM copies) AS copy,
+               timezone('UTC', modified_at) < CAST({_UTC} AS DATE) + INTERVAL 30 HOUR AS seen
+        FROM records JOIN log_files USING (file_id) WHERE event_time IS NOT NULL)
+SELECT day, count(*) FILTER (seen) AS published_requests, CAST(coalesce(sum(b) FILTER (seen), 0) AS BIGINT) AS published_bytes,
+       count(*) FILTER (NOT copy AND NOT seen) AS late_requests, count(*) FILTER (copy AND seen) AS copied_requests,
+       count(*) FILTER (NOT copy) AS corrected_requests,
+       CAST(coalesce(sum(b) FILTER (NOT copy), 0) AS BIGINT) AS corrected_bytes
+FROM d GROUP BY day
+"""

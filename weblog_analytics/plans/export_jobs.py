@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblog_analytics.functions.pseudonyms import pseudonyms
 from weblog_analytics.functions.timebuckets import utc_day
 from weblog_analytics.operators import statistics
+from weblog_analytics.operators.clients import ANONYMOUS_USER
 from weblog_analytics.operators.text_report import statistics_lines
 from weblog_analytics.plans.batch_reports import (
     PARSED_COLUMNS,
@@ -56,6 +59,27 @@ def sharded_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return exports.export_sharded(r, out_dir, "shard")
 
 
+def anonymized_export(spark: SparkSession, data_dir: str, key: bytes | None = None, out_dir: str | None = None) -> DataFrame:
+    """The logs for outside use: log lines under ``out_dir`` and the same rows returned.
+
+    Addresses and user names are replaced by pseudonyms that stay the same as
+    long as ``key`` does; without a key, this export gets a random one that is
+    kept nowhere. Query strings, identd names, referrers and agents are left
+    out. What remains still reads as access-log lines.
+    """
+    pseudonym = pseudonyms(spark, key or secrets.token_bytes(32))
+    user, path = F.col("user_id"), F.substring_index("endpoint", "?", 1)
+    rows = line_records(spark, data_dir).select(
+        "file_id", "line_no", pseudonym(F.col("ip_address"), "address").alias("ip_address"),
+        F.lit(ANONYMOUS_USER).alias("client_identd"),
+        F.when(user == ANONYMOUS_USER, user).otherwise(pseudonym(user, "user")).alias("user_id"),
+        "date_time", "method", F.when(path == "", F.lit("/")).otherwise(path).alias("endpoint"), "protocol",
+        "response_code", "content_size",
+    )
+    exports.export_text(rows, out_dir or run_dir(spark, "anonymized-text"), files=None)
+    return rows
+
+
 def database_import_report(records: DataFrame) -> DataFrame:
     """The four statistics over imported records; rows loaded twice count twice, null sizes are skipped."""
     return statistics.log_statistics(records.select("ip_address", "endpoint", "response_code", "content_size"))

@@ -31,10 +31,10 @@ _CSV_OPTIONS = {
 _JSON_OPTIONS = {"timestampFormat": _TIMESTAMP_FORMAT}
 
 
-def export_text(records: DataFrame, out_dir: str, files: int = 2) -> None:
-    """Records written back as Common Log Format lines into exactly ``files`` text files."""
+def export_text(records: DataFrame, out_dir: str, files: int | None = 2) -> None:
+    """Records written back as Common Log Format lines into exactly ``files`` text files, or one per task with None."""
     lines = records.select(format_line().alias("value"))
-    lines.repartition(files).write.mode("overwrite").text(out_dir)
+    (lines.repartition(files) if files else lines).write.mode("overwrite").text(out_dir)
 
 
 def _options(fmt: str) -> dict:

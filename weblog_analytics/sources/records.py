@@ -24,11 +24,12 @@ from weblog_analytics.functions.grammar import (
 RECORD_COLUMNS = (*FIELDS, "event_time")
 
 
-def _raw_groups(df: DataFrame, value_col: str, keep: Sequence[str], with_value: bool) -> DataFrame:
+def _raw_groups(df: DataFrame, value_col: str, keep: Sequence[str], with_value: bool,
+                with_referrer: bool = False) -> DataFrame:
     """Rows of ``keep`` columns plus the raw group texts g0..g8 of each line."""
     parts = F.col("_parts")
     carried = [*keep, value_col] if with_value else list(keep)
-    staged = df.select(*carried, line_parts(value_col).alias("_parts"))
+    staged = df.select(*carried, line_parts(value_col, with_referrer).alias("_parts"))
     groups = F.struct(*[parts[i].alias(f"_g{i}") for i in range(9)])
     return staged.select(*carried, F.inline(F.array(groups)))
 
@@ -81,6 +82,15 @@ def parse_lines(
     return checked.select(*_typed(keep))
 
 
+def referred_records(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Valid lines that name a referrer, as typed records with ``referrer``; an empty one and '-' name none."""
+    groups = _raw_groups(lines, value_col, [], with_value=False, with_referrer=True).where(_valid())
+    quote = F.locate('"', F.col("_g8"))
+    named = groups.withColumn("referrer", F.col("_g8").substr(quote + 1, F.length("_g8"))).withColumn(
+        "_g8", F.substring_index("_g8", '"', 1))
+    return named.where(~F.col("referrer").isin("", "-")).select(*_typed(["referrer"]))
+
+
 def reject_lines(lines: DataFrame, value_col: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
     """Invalid lines: the ``keep`` columns, ``reason`` and the line unchanged as ``value``."""
     keep = _default_keep(lines, value_col) if keep is None else list(keep)
