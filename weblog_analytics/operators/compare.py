@@ -119,3 +119,40 @@ def compare_frequent_ips(keyed: DataFrame, threshold: int = THRESHOLD, cap: int
 def compare_top_endpoints(keyed: DataFrame, k: int = TOP_K) -> DataFrame:
     """Both scopes' top-k endpoint lists paired by position, names only."""
     return _paired_rankings(keyed, "endpoint", k, None)
+
+
+def monitor_page(scopes: DataFrame) -> DataFrame:
+    """The monitor's page: each scope's statistics beside the other's, as text, by ``section`` and ``position``.
+
+    ``scopes`` are the ranked statistics of both scopes. Response codes are
+    matched by code, the two lists by position; the all-time lists set the
+    lengths. Missing counts are '0', other missing values null.
+    """
+    names = scopes.sparkSession.range(1, numPartitions=1)
+    at_all = F.col("dimension") == "all"
+
+    def entry(section: str, position: Column, label: Column, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), position.cast("int").alias("position"),
+                        label.cast("string").alias("label"), value.cast("string").alias("value"))
+
+    def totals(hits: Column, avg: Column, least: Column, greatest: Column) -> Column:
+        sizes = (("avg", avg), ("min", least), ("max", greatest))
+        return F.array(entry("lines", F.lit(1), F.lit("lines"), hits),
+                       *[entry("sizes", F.lit(i + 1), F.lit(name), value) for i, (name, value) in enumerate(sizes)])
+
+    rank, key, none = F.col("rank"), F.col("key"), F.lit(None)
+    entries = (
+        F.when(at_all, totals(F.col("hits"), F.col("size_avg"), F.col("size_min"), F.col("size_max")))
+        .when(F.col("dimension") == "response_code", F.array(entry("response_codes", rank, key, F.col("hits"))))
+        .when(F.col("dimension") == "ip_address", F.array(entry("frequent_ips", rank, none, key)))
+        .otherwise(F.array(entry("top_endpoints", rank, none, key)))
+    )
+    always = names.select(F.lit(ALL_TIME).alias("scope"), F.inline(totals(none, none, none, none)))
+    rows = scopes.select("scope", F.inline(entries)).unionByName(always)
+    in_all = F.col("scope") == ALL_TIME
+    paired = rows.groupBy("section", F.coalesce("label", F.col("position").cast("string")).alias("_match")).agg(
+        F.max(F.when(in_all, F.col("position"))).alias("position"), F.max("label").alias("label"),
+        F.max(F.when(in_all, F.col("value"))).alias(ALL_TIME), F.max(F.when(~in_all, F.col("value"))).alias(LAST_WINDOW))
+    zero = F.when(F.col("section").isin("lines", "response_codes"), F.lit("0"))
+    return paired.where(F.col("position").isNotNull()).select(
+        "section", "position", "label", *[F.coalesce(c, zero).alias(c) for c in (ALL_TIME, LAST_WINDOW)])

@@ -102,8 +102,9 @@ def also_viewed(visit_pages: DataFrame, k: int = 5, long_visit: int = LONG_VISIT
     comes out.
     """
     visit_pages = evaluated_once(visit_pages)
-    once = visit_pages.groupBy("page").count().where("count = 1").select("page")
-    pages = evaluated_once(visit_pages.join(once, "page", "left_anti"))
+    # Pages of one visit are taken out by visit and page, so that no much visited page gathers in one task.
+    once = visit_pages.groupBy("page").agg(F.count("*").alias("n"), F.min(F.struct(*VISIT)).alias("visit")).where("n = 1")
+    pages = evaluated_once(visit_pages.join(once.select("visit.*", "page"), [*VISIT, "page"], "left_anti"))
     long_visits = evaluated_once(pages.groupBy(*VISIT).count().where(F.col("count") > long_visit).select(*VISIT))
     pairs = _pair_counts(pages.join(long_visits, [*VISIT], "left_anti"))
     blocks = None

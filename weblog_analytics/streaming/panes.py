@@ -17,6 +17,8 @@ batch's own folders, so it changes nothing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,18 +96,40 @@ class WindowReport:
         return published.join(newest, ["window_start", "batch_id"], "left_semi").drop("batch_id")
 
 
+SCOPES_SCHEMA = ("scope string, dimension string, key string, hits bigint, size_sum bigint, size_min bigint, "
+                 "size_max bigint, size_avg bigint, rank int")
+PAGE_SCHEMA = "section string, position int, label string, all_time string, last_window string"
+
+# The comparison tables as parts of the page: sections, and columns read from it.
+COMPARISONS = {
+    "compare_size_stats": (("lines", "sizes"), ("label AS metric", "CAST(all_time AS bigint)", "CAST(last_window AS bigint)")),
+    "compare_response_codes": (("response_codes",), ("CAST(label AS int) AS response_code", "CAST(all_time AS bigint)",
+                                                     "CAST(last_window AS bigint)")),
+    "compare_frequent_ips": (("frequent_ips",), ("position AS rank", "all_time", "last_window")),
+    "compare_top_endpoints": (("top_endpoints",), ("position AS rank", "all_time", "last_window")),
+}
+
+
 class Monitor:
     """All-time and last-window statistics of a stream, side by side, from one state.
 
     Counts never decrease, so a key can enter an all-time list only when it
-    changes: the snapshot keeps the listed keys and no others.
+    changes: the snapshot keeps the listed keys and no others. A tick writes
+    the snapshot, and from it the published tables in one job. A few published
+    ticks are kept, so that a reader isn't overtaken by the next tick.
+
+    The last window ends after the newest record. With ``live`` it ends after
+    the present moment, so that old records leave it although no new ones come.
     """
 
-    def __init__(self, root: str, time_col: str = "received_at", length_s: int = 30, slide_s: int = 5):
+    PUBLISHED_TICKS = 4
+
+    def __init__(self, root: str, time_col: str = "received_at", length_s: int = 30, slide_s: int = 5, live: bool = False):
         self.root = root
         self.time_col = time_col
         self.length_s = length_s
         self.slide_s = slide_s
+        self.live = live
 
     def totals(self, records: DataFrame) -> DataFrame:
         """Measures per (dimension, key) over all time (``pane`` null) and per pane; in a stream, old panes leave the state."""
@@ -122,39 +146,47 @@ class Monitor:
         return f"{self.root}/snapshot-{batch_id % 2}"
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` step over the changed rows of ``totals``: merge, publish scopes and comparisons, snapshot."""
+        """The ``foreachBatch`` step over the changed rows of ``totals``: merge them into the snapshot, then publish."""
         spark = changed.sparkSession
         rows = changed.select("pane", *KEYED)
         if batch_id > 0:
             rows = rows.unionByName(spark.read.parquet(self._snapshot(batch_id - 1)))
-        measures = F.struct(*statistics.KEYED_MEASURES)
-        merged = rows.groupBy("pane", "dimension", "key").agg(F.max_by(measures, "hits").alias("newest")).select(
-            "pane", "dimension", "key", "newest.*").persist()
-        newest = merged.select(F.max("pane")).first()[0]
-        start = F.lit(newest) - F.expr(f"INTERVAL {self.length_s - self.slide_s} SECONDS")
-        recent = merged.where(F.col("pane") >= start)
-        all_time = merged.where(F.col("pane").isNull())
-        keyed = all_time.select(*KEYED, F.lit(compare.ALL_TIME).alias("scope")).unionByName(
-            statistics.merge_keyed(recent).withColumn("scope", F.lit(compare.LAST_WINDOW)))
-        scopes = statistics.rank_and_cap(keyed, by=["scope"]).select("scope", *statistics.STAT_COLUMNS).coalesce(1).persist()
-        # Both scopes' lists have a fixed greatest length, so what follows is a few thousand rows in one partition.
-        listed = keyed.join(F.broadcast(scopes.select("scope", "dimension", "key")), ["scope", "dimension", "key"], "left_semi")
-        listed = listed.coalesce(1).persist()
-        outputs = {
-            "scopes": scopes,
-            "compare_size_stats": compare.compare_size_stats(listed),
-            "compare_response_codes": compare.compare_response_codes(listed),
-            "compare_frequent_ips": compare.compare_frequent_ips(listed),
-            "compare_top_endpoints": compare.compare_top_endpoints(listed),
-        }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
-        kept = listed.where(F.col("scope") == compare.ALL_TIME).select(F.lit(None).cast("timestamp").alias("pane"), *KEYED)
-        kept.unionByName(recent.select("pane", *KEYED)).write.mode("overwrite").parquet(self._snapshot(batch_id))
-        for df in (listed, scopes, merged):
-            df.unpersist()
+        rows = rows.persist()
+        try:
+            newest = F.lit(rows.select(F.max("pane")).first()[0])
+            if self.live:
+                newest = F.greatest(newest, floor_to_seconds(F.current_timestamp(), self.slide_s))
+            start = newest - F.expr(f"INTERVAL {self.length_s - self.slide_s} SECONDS")
+            merged = rows.groupBy("pane", "dimension", "key").agg(
+                F.max_by(F.struct(*statistics.KEYED_MEASURES), "hits").alias("newest")).select("pane", "dimension", "key", "newest.*")
+            all_time = merged.where(F.col("pane").isNull())
+            # The all-time lists have a fixed greatest length.
+            listed = F.broadcast(statistics.rank_and_cap(all_time).select("dimension", "key"))
+            kept = all_time.join(listed, ["dimension", "key"], "left_semi").select("pane", *KEYED)
+            kept.unionByName(merged.where(F.col("pane") >= start)).write.mode("overwrite").parquet(self._snapshot(batch_id))
+        finally:
+            rows.unpersist()
+        self._publish(spark.read.parquet(self._snapshot(batch_id)), batch_id)
+
+    def _publish(self, snapshot: DataFrame, batch_id: int) -> None:
+        scope = F.when(F.col("pane").isNull(), F.lit(compare.ALL_TIME)).otherwise(F.lit(compare.LAST_WINDOW))
+        keyed = statistics.merge_keyed(snapshot.withColumn("scope", scope), by=["scope"])
+        scopes = statistics.rank_and_cap(keyed, by=["scope"]).select("scope", *statistics.STAT_COLUMNS).coalesce(1)
+        tables = scopes.withColumn("table", F.lit("scopes")).unionByName(
+            compare.monitor_page(scopes).withColumn("table", F.lit("page")), allowMissingColumns=True)
+        tables.coalesce(1).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id", "table").parquet(
+            f"{self.root}/published/turn={batch_id % self.PUBLISHED_TICKS}")
 
     def latest(self, spark: SparkSession, name: str = "scopes") -> DataFrame:
-        published = spark.read.parquet(f"{self.root}/{name}")
-        newest = published.select(F.max("batch_id")).scalar()
-        return published.where(F.col("batch_id") == newest).drop("batch_id")
+        """A table of the newest tick: ``scopes``, ``page`` or one of the comparisons."""
+        schema = f"{SCOPES_SCHEMA}, {PAGE_SCHEMA}, turn int, batch_id bigint, table string"
+        published = spark.read.schema(schema).parquet(f"{self.root}/published")
+        newest = max(int(re.search(r"batch_id=(\d+)", file)[1]) for file in published.inputFiles())
+        tick = published.where(F.col("batch_id") == newest)
+        if name == "scopes":
+            return tick.where("table = 'scopes'").select("scope", *statistics.STAT_COLUMNS)
+        page = tick.where("table = 'page'").select("section", "position", "label", "all_time", "last_window")
+        if name == "page":
+            return page
+        sections, columns = COMPARISONS[name]
+        return page.where(F.col("section").isin(*sections)).selectExpr(*columns)
