@@ -264,3 +264,48 @@ def test_followed_feed_goes_on_where_it_stopped(spark, scratch):
     published = spark.read.parquet(f"{work}/published")
     assert published.select("batch_id").distinct().count() == 2
     assert spark_rows(latest_batch(published)) == duckdb_rows(duckdb_over(data_dir), feed_reports.DUCKDB_RUNNING_LOG_REPORT)
+
+
+def log_file(folder, name, hosts):
+    """Moves a made-up log file into a watched folder."""
+    draft = os.path.join(os.path.dirname(folder), name)
+    with open(draft, "w") as out:
+        out.writelines(f'{host} - - [10/Mar/2024:12:00:05 +0000] "GET /{host} HTTP/1.1" 200 5\n' for host in hosts)
+    os.makedirs(folder, exist_ok=True)
+    os.rename(draft, os.path.join(folder, name))
+
+
+def page_of(monitor, spark, section):
+    rows = monitor.latest(spark, "page").where(F.col("section") == section).orderBy("position").collect()
+    return [(r.all_time, r.last_window) for r in rows]
+
+
+def test_folder_monitor_goes_on_over_restarts_and_without_new_files(spark, scratch):
+    folder, work = os.path.join(scratch, "logs"), os.path.join(scratch, "work")
+    log_file(folder, "a.log", ["x"] * 12 + ["y"])
+    follow.main(["folder_monitor", folder, work, "--window", "2 seconds", "--slide", "1 second"])
+    log_file(folder, "b.log", ["y"] * 3)
+    monitor = ingest.run_folder_monitor(spark, folder, work, "2 seconds", "1 second", refresh_seconds=1)
+    query = spark.streams.active[0]
+    try:
+        deadline = dt.datetime.now() + dt.timedelta(seconds=90)
+        while page_of(monitor, spark, "lines") != [("16", "0")] and dt.datetime.now() < deadline:
+            query.awaitTermination(1)
+        assert query.exception() is None
+    finally:
+        query.stop()
+    assert page_of(monitor, spark, "lines") == [("16", "0")]
+    assert page_of(monitor, spark, "sizes") == [("5", None)] * 3
+    assert page_of(monitor, spark, "response_codes") == [("16", "0")]
+    assert page_of(monitor, spark, "frequent_ips") == [("x", None)]
+    assert page_of(monitor, spark, "top_endpoints") == [("/x", None), ("/y", None)]
+    ticks = len(os.listdir(f"{monitor.root}/published"))
+    assert ticks <= monitor.PUBLISHED_TICKS
+
+
+def test_page_of_an_empty_folder(spark, scratch):
+    os.makedirs(os.path.join(scratch, "logs"))
+    monitor = ingest.run_folder_monitor(spark, os.path.join(scratch, "logs"), os.path.join(scratch, "work"))
+    rows = monitor.latest(spark, "page").collect()
+    assert {(r.section, r.label, r.all_time, r.last_window) for r in rows} == {
+        ("lines", "lines", "0", "0"), ("sizes", "avg", None, None), ("sizes", "min", None, None), ("sizes", "max", None, None)}

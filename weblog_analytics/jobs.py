@@ -33,7 +33,7 @@ for _module in (batch_reports, sql_reports, window_reports, analytics, visitors,
                 running, ingest):
     JOBS.update(_public(_module))
 
-# Jobs that follow a feed: ``(spark, feed_path, work_dir, refresh_seconds=...)``, by the name of their finite replay.
+# Jobs that follow a feed or a folder: ``(spark, path, work_dir, refresh_seconds=...)``, by the name of their finite replay.
 FOLLOWING = {
     "running_log_report": running.run_running_log_report,
     "running_frequent_ips": running.run_running_frequent_ips,
@@ -42,4 +42,5 @@ FOLLOWING = {
     "feed_to_table": ingest.run_feed_to_table,
     "window_log_report": ingest.run_window_log_report,
     "traffic_monitor": ingest.run_traffic_monitor,
+    "folder_monitor": ingest.run_folder_monitor,
 }

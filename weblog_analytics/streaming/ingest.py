@@ -141,6 +141,43 @@ def run_traffic_monitor(spark: SparkSession, feed_path: str, work_dir: str, leng
     return monitor
 
 
+def arriving_records(spark: SparkSession, folder: str, registry: DataFrame | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid lines of log files under ``folder`` as records that arrive with their file, at ``arrived_at``.
+
+    A file arrives at its modification time or, given a ``registry``, at the
+    ``modified_at`` of its entry there (see ``registered_lines``).
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    lines = reader.text(folder).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("arrived_at"))
+    if registry is not None:
+        file_id = F.regexp_extract("path", r"file_id=(\d+)", 1).cast("long")
+        lines = lines.drop("arrived_at").withColumn("file_id", file_id).join(
+            registry.select("file_id", F.col("modified_at").alias("arrived_at")), "file_id")
+    return rec.parse_lines(lines, keep=["arrived_at"])
+
+
+def run_folder_monitor(spark: SparkSession, folder: str, work_dir: str, length: str = "30 seconds",
+                       slide: str = "5 seconds", refresh_seconds: float | None = None,
+                       max_files_per_trigger: int | None = None, registry: DataFrame | None = None) -> Monitor:
+    """Watch a folder of log files and keep the monitor's page current; each file counts once, also over restarts.
+
+    A clock runs beside the files. Its rows count nothing, but every tick has
+    news, so the page is published on time when no file arrives, and old files
+    leave the last window. Move files into the folder whole: one is read once.
+    """
+    monitor = Monitor(f"{work_dir}/monitor", "arrived_at", seconds_of(length), seconds_of(slide), live=refresh_seconds is not None)
+    records = arriving_records(spark, folder, registry, max_files_per_trigger)
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load().where(F.lit(False))
+    ticks = clock.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in records.schema.fields])
+    totals = monitor.totals(records.unionByName(ticks))
+    fd.run(totals.writeStream.outputMode("update").foreachBatch(monitor.process), f"{work_dir}/checkpoint", refresh_seconds)
+    return monitor
+
+
 def _feed_path(data_dir: str) -> str:
     return fd.table_stream_path(data_dir, "feed_lines")
 

@@ -153,7 +153,7 @@ class Monitor:
             rows = rows.unionByName(spark.read.parquet(self._snapshot(batch_id - 1)))
         rows = rows.persist()
         try:
-            newest = F.lit(rows.select(F.max("pane")).first()[0])
+            newest = F.timestamp_micros(F.lit(rows.select(F.unix_micros(F.max("pane"))).first()[0]).cast("bigint"))
             if self.live:
                 newest = F.greatest(newest, floor_to_seconds(F.current_timestamp(), self.slide_s))
             start = newest - F.expr(f"INTERVAL {self.length_s - self.slide_s} SECONDS")
