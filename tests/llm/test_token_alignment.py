@@ -64,13 +64,17 @@ def test_alignment_matches_a_plain_loop(spark, files, monkeypatch):
     assert {(r.a, r.b): r.docs for r in pairs.collect()} == docs_of
 
 
-def test_long_texts_are_cut_where_no_token_is(files, monkeypatch):
+def test_words_are_tokenized_as_in_their_texts(spark, files, monkeypatch):
+    """Real punctuation, white space and languages: the documents of the smallest data set, beside odd made-up texts."""
     tok = alignment._tokenizers(*files)
-    texts = [(t or "") * 5 for t in TEXTS]
-    whole = tok.encode(texts)
-    monkeypatch.setattr(alignment, "PART_CHARS", 7)
-    monkeypatch.setattr(alignment, "_ENCODED_CHARS", 50)
-    assert tok.encode(texts) == whole
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    texts = [r.text or "" for r in table.select("text").collect()] + [(t or "") * 3 for t in TEXTS]
+    texts += ["it 's a  b\x1c c\u00a0d \u3000e 1 2 ½ x' s ! ?", " a b ", "a\n b \r\n c"]
+    monkeypatch.setattr(alignment, "_ENCODED_CHARS", 5000)
+    for text, a, b in zip(texts, *tok.encode(texts)):
+        if a:
+            assert a == tok._a.encode(" " + text, add_special_tokens=False).ids and b == tok._b.encode(text)
+    assert sum(map(bool, tok.encode(texts)[0])) > 0.9 * sum(map(bool, texts))
 
 
 def test_many_blocks_give_the_same_documents(files, monkeypatch):

@@ -8,9 +8,9 @@ vector as long as its vocabulary. Only the pairs of the other groups are
 shuffled, and each once per block of texts instead of once per document.
 
 Null and empty texts have no tokens, nor have texts that a tokenizer doesn't
-give back byte for byte. Texts of any length are tokenized whole, in parts cut
-before a space between letters, where neither tokenizer joins. Repeated rows
-count as documents of their own. More columns are ignored.
+give back byte for byte. Whole texts are tokenized, word by word: no token of
+either tokenizer goes on over a single space between two other characters.
+Repeated rows count as documents of their own. More columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,9 @@ from weblog_analytics.llm.frames import stored
 from weblog_analytics.sources.tables import read_table
 
 BLOCK_CHARS = 4_000_000
-PART_CHARS = 100_000
 _ENCODED_CHARS = 500_000
-_CUT = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+_SMALL_GROUP = 256
+_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 _LISTS = ["n_a", "n_b", "n_groups", "n_links", "same_doc", "same_a", "same_times", "other_doc", "other_group", "other_times",
           "link_group", "link_pair", "link_times", "pair_a", "pair_b", "pair_docs", "counted_a", "counted_docs"]
@@ -68,6 +69,8 @@ class Tokenizers:
             self.a_bytes[at] = bytes(alphabet[c] for c in token) if alphabet.keys() >= set(token) else token.encode()
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        if any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError("the piece model has tokens that go on over a space")
         same = {}
         for i in sorted(range(len(pieces)), key=self._b.is_byte):
             if not (self._b.is_control(i) or self._b.is_unknown(i)):
@@ -77,33 +80,23 @@ class Tokenizers:
         self.a_length, self.b_length = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for each text, empty for texts that don't come back byte for byte."""
-        parts, owners = [], []
-        for i, text in enumerate(texts):
-            start = 0
-            while len(text) - start > PART_CHARS and (cut := _CUT.search(text, start + PART_CHARS)):
-                parts.append(text[start:cut.start()])
-                start = cut.end()
-                owners.append(i)
-            if text:
-                parts.append(text[start:])
-                owners.append(i)
-        a, b = ([[] for _ in texts] for _ in range(2))
-        start = size = 0
-        for end in range(1, len(parts) + 1):
-            size += len(parts[end - 1])
-            if size >= _ENCODED_CHARS or end == len(parts):
-                some = parts[start:end]
-                coded = self._a.encode_batch_fast([" " + part for part in some], add_special_tokens=False)
-                for i, ours, theirs in zip(owners[start:end], coded, self._b.encode(some, num_threads=1)):
-                    a[i] += ours.ids
-                    b[i] += theirs
-                start, size = end, 0
-        for i, text in enumerate(texts):
-            if text:
-                whole = b" " + text.encode("utf-8", "surrogatepass")
-                if b"".join(map(self.a_bytes.__getitem__, a[i])) != whole or b"".join(map(self.b_bytes.__getitem__, b[i])) != whole:
-                    a[i], b[i] = [], []
+        """Ids of both for each text, empty for texts that don't come back byte for byte.
+
+        Each different word is tokenized once, however many of the texts hold it.
+        """
+        numbers: dict[str, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        held = [[numbers[word] for word in _CUT.split(text)] if text else [] for text in texts]
+        words, ours, theirs = list(numbers), [], []
+        runs = np.cumsum([len(word) for word in words]) // _ENCODED_CHARS
+        for begin, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(words)]):
+            some = words[begin:end]
+            ours += [coded.ids for coded in self._a.encode_batch_fast([" " + word for word in some], add_special_tokens=False)]
+            theirs += self._b.encode(some, num_threads=1)
+        same = [b"".join(map(self.a_bytes.__getitem__, one)) == b"".join(map(self.b_bytes.__getitem__, other)) == b" " + word.encode(
+            "utf-8", "surrogatepass") for word, one, other in zip(words, ours, theirs)]
+        held = [own if all(map(same.__getitem__, own)) else [] for own in held]
+        a, b = ([list(chain.from_iterable(map(ids.__getitem__, own))) for own in held] for ids in (ours, theirs))
         return a, b
 
 
@@ -140,7 +133,10 @@ def _irregular(a: np.ndarray, b: np.ndarray, bounds: np.ndarray, width: int) ->
     for ours, theirs in numbers:
         ours, theirs = np.frombuffer(ours, np.int32), np.frombuffer(theirs, np.int32)
         texts.append(f"{','.join(map(str, ours.tolist()))}|{','.join(map(str, theirs.tolist()))}")
-        (one, many), (other, more) = (np.unique(side, return_counts=True) for side in (ours, theirs))
+        if len(ours) * len(theirs) <= _SMALL_GROUP:  # may name a pair twice
+            (one, many), (other, more) = ((side, np.ones(len(side), np.int64)) for side in (ours, theirs))
+        else:
+            (one, many), (other, more) = (np.unique(side, return_counts=True) for side in (ours, theirs))
         pairs.append(np.add.outer(one.astype(np.int64) * width, other).ravel())
         times.append(np.multiply.outer(many, more).ravel())
     return np.array(which, np.int64), texts, pairs, times
