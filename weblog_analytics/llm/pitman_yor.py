@@ -10,7 +10,7 @@ Pairs of a word and its context lie in a square of blocks, a row for each class
 of words and a column for each class of contexts, so the pairs of a frequent word
 or context are spread over many tasks. What all pairs of a word or of a context
 add up to is exchanged once a sweep: each block sends one sum for each of its
-words and contexts, and gets the totals back. The pairs of held-out texts lie
+words and contexts to the task of their class, and gets the totals back. The pairs of held-out texts lie
 there too, with a count of 0, so that every pair a text asks for is found.
 
 Null texts count as empty and hold the end mark only. Documents without a doc_id
@@ -38,12 +38,14 @@ from weblog_analytics.llm.frames import stored, text_or_empty
 from weblog_analytics.sources.tables import read_table
 
 SHARD_CHARS = 4_000_000
+READ_CHARS = 2_000_000  # of texts tokenized at once
 SWEEPS, AVERAGED = 3, 2
 END = b"\n"  # no word holds white space
 _EXACT_SEATS = 64
 _PAIRS = "shard int, words binary, contexts binary, counts binary"
+_BLOCKS = "shard int, words binary, follows binary, contexts binary, context binary, counts binary"
 _SUMS = "shard int, block int, contexts boolean, names binary, counts binary, tables binary"
-_TOTALS = "shard int, sweep int, master int, contexts boolean, counts binary, tables binary, top binary, facts array<double>"
+_TOTALS = "shard int, sweep int, contexts boolean, counts binary, tables binary, top binary, facts array<double>"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -83,6 +85,15 @@ def tokenize(texts: pd.Series) -> Tokens:
     return Tokens(hashes, word, before, np.repeat(np.arange(len(runs), dtype=np.int32), [len(r) for r in runs]))
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows in runs of some ``READ_CHARS``, at most 65,536 of them."""
+    for batch in batches:
+        ends = batch["text"].str.len().to_numpy(np.int64).cumsum()
+        run = np.maximum(ends // READ_CHARS, np.arange(len(batch)) >> 16)
+        for begin, end in itertools.pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(batch)]):
+            yield batch.iloc[begin:end]
+
+
 def _blocks(hashes: np.ndarray, words: np.ndarray, contexts: np.ndarray, side: int) -> np.ndarray:
     kind = (hashes % np.uint64(side)).astype(np.int32)
     return kind[words] * side + kind[contexts]
@@ -101,10 +112,14 @@ def _joined(packs: pd.DataFrame, column: str, kind: str) -> np.ndarray:
 
 
 def vocabulary(docs: DataFrame, side: int) -> DataFrame:
-    """How often every word follows every other in the texts that aren't ``held_out``, one row per block."""
+    """How often every word follows every other in the texts that aren't ``held_out``, one row per block.
+
+    A block lists its words and its contexts once. For each word in turn come the contexts that it follows, by their place
+    in the list, and the counts.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _pieces(batches):
             t = tokenize(batch["text"])
             learned = ~batch["held_out"].to_numpy(bool)
             keys, counts = np.unique((t.word.astype(np.int64) * len(t.hashes) + t.context) * 2 + learned[t.text], return_counts=True)
@@ -116,10 +131,14 @@ def vocabulary(docs: DataFrame, side: int) -> DataFrame:
         order = np.lexsort((contexts, words))
         words, contexts, counts = words[order], contexts[order], counts[order]
         first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]))
-        return pd.DataFrame({"shard": packs["shard"].iloc[:1], "words": [words[first].tobytes()], "contexts": [contexts[first].tobytes()],
-                             "counts": [np.add.reduceat(counts, first).tobytes()]})
+        counts = np.add.reduceat(counts, first)
+        words, follows = np.unique(words[first], return_counts=True)
+        contexts, context = np.unique(contexts[first], return_inverse=True)
+        return pd.DataFrame({
+            "shard": packs["shard"].iloc[:1], "words": [words.tobytes()], "follows": [follows.astype("<i4").tobytes()],
+            "contexts": [contexts.tobytes()], "context": [context.astype("<i4").tobytes()], "counts": [counts.tobytes()]})
 
-    return docs.select("held_out", "text").mapInPandas(count, _PAIRS).groupBy("shard").applyInPandas(add, _PAIRS)
+    return docs.select("held_out", "text").mapInPandas(count, _PAIRS).groupBy("shard").applyInPandas(add, _BLOCKS)
 
 
 def _uniform(*keys: np.ndarray | int) -> np.ndarray:
@@ -146,24 +165,20 @@ def _log_seatings(discount: float) -> np.ndarray:
 def sample_tables(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.ndarray) -> np.ndarray:
     """How many tables serve a dish, given its customers and the weight of opening one, by its exact conditional.
 
-    Beyond 64 customers the others arrive in doubling groups that open their expected number of tables.
+    The first 64 customers are seated exactly. As more come, the odds of each table shrink with the power ``-discount`` of
+    their number, and a Poisson number of tables is opened; the exact numbers tend to this as customers grow.
     """
     tables, seatings = np.minimum(customers, 1).astype(float), _log_seatings(discount)
     first = np.minimum(customers, _EXACT_SEATS)
+    fewer = (first / np.maximum(customers, 1)) ** discount
     for n in np.unique(first[first > 1]):
         at = np.flatnonzero(first == n)
-        weight = np.log(opening[at])[:, None] * np.arange(1, n + 1) + seatings[n, 1:n + 1]
+        weight = np.log(opening[at] * fewer[at])[:, None] * np.arange(1, n + 1) + seatings[n, 1:n + 1]
         chance = np.cumsum(np.exp(weight - weight.max(1, keepdims=True)), 1)
         tables[at] = 1 + (chance < draw[at, None] * chance[:, -1:]).sum(1)
-    seated = np.full(len(customers), float(_EXACT_SEATS))
     rest = np.flatnonzero(customers > _EXACT_SEATS)
-    while len(rest):
-        group = np.minimum(seated[rest], customers[rest] - seated[rest])
-        a = opening[rest]
-        tables[rest] += np.floor(group * a / (a + seated[rest] + group / 2 - discount * tables[rest]) + draw[rest])
-        tables[rest] = np.minimum(tables[rest], seated[rest] + group)
-        seated[rest] += group
-        rest = rest[seated[rest] < customers[rest]]
+    rng = np.random.default_rng(np.ascontiguousarray(draw[rest[:8]]).view(np.uint64))  # a repeated task draws the same
+    tables[rest] = np.minimum(tables[rest] + rng.poisson(opening[rest] / discount * (1 - fewer[rest])), customers[rest])
     return tables
 
 
@@ -196,17 +211,11 @@ class Block:
     def __init__(self, rows: pd.DataFrame, model: PitmanYor):
         self.model = model
         pairs = rows[rows["words"].notna()]
-        words, contexts, self.counts = (_joined(pairs, c, k) for c, k in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<i8")))
-        self.words, self.word = np.unique(words, return_inverse=True)
-        self.contexts, self.context = np.unique(contexts, return_inverse=True)
-        self.totals = {}
-        for (sweep, of_contexts), totals in rows[rows["words"].isna()].groupby(["sweep", "contexts_of"]) if len(pairs) < len(rows) else ():
-            names, totals = self.contexts if of_contexts else self.words, totals.sort_values("master")
-            order = np.argsort(names % np.uint64(model.side ** 2), kind="stable")
-            for column in ("counts_of", "tables", "top"):
-                values = np.empty(len(names))
-                values[order] = _joined(totals, column, "<i8")
-                self.totals[int(sweep), bool(of_contexts), column] = values
+        self.words, self.contexts, self.counts = (_joined(pairs, c, k) for c, k in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<i8")))
+        self.word = np.repeat(np.arange(len(self.words)), _joined(pairs, "follows", "<i4"))
+        self.context = _joined(pairs, "context", "<i4")
+        self.totals = {(int(row["sweep"]), bool(row["contexts_of"]), column): np.frombuffer(row[column], "<i8").astype(float)
+                       for row in rows[rows["words"].isna()].to_dict("records") for column in ("counts_of", "tables", "top") if row[column]}
 
     def parents(self, sweep: int) -> np.ndarray:
         return self.model.parent(self.totals[sweep, False, "tables"], self.totals[sweep, False, "top"], sweep)
@@ -247,7 +256,7 @@ def _with_totals(pairs: DataFrame, totals: list[DataFrame]) -> DataFrame:
 
 def fit_pitman_yor(pairs: DataFrame, side: int) -> tuple[PitmanYor, DataFrame]:
     """Runs the sweeps over stored pairs; returns what all restaurants share, and the pairs with the last sweeps' totals."""
-    model, masters = PitmanYor(side), np.uint64(side ** 2)
+    model = PitmanYor(side)
     totals: list[DataFrame] = []
     for sweep in range(SWEEPS + 1):
 
@@ -255,10 +264,10 @@ def fit_pitman_yor(pairs: DataFrame, side: int) -> tuple[PitmanYor, DataFrame]:
             block, out = Block(rows, model), []
             tables = block.seat(sweep)
             for names, which, of_contexts in ((block.words, block.word, False), (block.contexts, block.context, True)):
-                added = [np.bincount(which, v, len(names)).astype("<i8") for v in (block.counts, tables)]
-                out.append(pd.DataFrame(_split(names % masters, names=names, counts=added[0], tables=added[1])).assign(
-                    block=rows["shard"].iloc[0], contexts=of_contexts))
-            return pd.concat(out)[[c.split()[0] for c in _SUMS.split(", ")]]
+                counts, opened = (np.bincount(which, v, len(names)).astype("<i8").tobytes() for v in (block.counts, tables))
+                kind = int(names[0] % np.uint64(side))  # all words of a block are of one class, and all contexts
+                out.append((2 * kind + of_contexts, rows["shard"].iloc[0], of_contexts, names.tobytes(), counts, opened))
+            return pd.DataFrame(out, columns=[c.split()[0] for c in _SUMS.split(", ")])
 
         def settle(packs: pd.DataFrame) -> pd.DataFrame:
             out = []
@@ -271,8 +280,9 @@ def fit_pitman_yor(pairs: DataFrame, side: int) -> tuple[PitmanYor, DataFrame]:
                 facts = [] if of_contexts else [counts.sum(), (counts > 0).sum(), tables.sum(), top.sum(), (tables == 1).sum(), (tables == 2).sum()]
                 ends = np.cumsum([len(n) // 8 for n in rows["names"]])[:-1]
                 for i, (block, at) in enumerate(zip(rows["block"], np.split(which, ends))):
-                    out.append((block, sweep, packs["shard"].iloc[0], of_contexts, counts[at].tobytes(), tables[at].tobytes(), top[at].tobytes(),
-                                None if i else [float(f) for f in facts]))
+                    # Customers are read after the last sweep only, and the parent's tables only for words.
+                    out.append((block, sweep, of_contexts, counts[at].tobytes() if sweep == SWEEPS else None, tables[at].tobytes(),
+                                None if of_contexts else top[at].tobytes(), None if i else [float(f) for f in facts]))
             return pd.DataFrame(out, columns=[c.split()[0] for c in _TOTALS.split(", ")])
 
         totals.append(_stored(_with_totals(pairs, totals[-1:]).groupBy("shard").applyInPandas(sums, _SUMS).groupBy("shard").applyInPandas(settle, _TOTALS), f"sweep-{sweep}"))
@@ -316,23 +326,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), itertools.count()
-        for batch in batches:
-            for begin in range(0, len(batch), 1 << 16):
-                rows = batch.iloc[begin:begin + (1 << 16)]
-                t, request = tokenize(rows["text"]), (part << 32) + next(number)
-                yield pd.DataFrame({
-                    "shard": [request % side ** 2], "request": [request], "size": [len(rows)],
-                    "ids": [",".join("" if pd.isna(i) else i for i in rows["doc_id"]).encode()], "held": [np.packbits(rows["held_out"].to_numpy(bool)).tobytes()],
-                    "lengths": [np.bincount(t.text, minlength=len(rows)).astype("<i8").tobytes()]})
-                pairs = t.word.astype(np.int64) * len(t.hashes) + t.context
-                order = np.argsort(pairs, kind="stable")
-                pairs, texts = pairs[order], t.text[order].astype("<u2")
-                first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-                times = np.diff(np.append(first, len(pairs)))
-                words, contexts = np.divmod(pairs[first], len(t.hashes))
-                shard = _blocks(t.hashes, words, contexts, side)
-                asked = _split(shard, pairs=_pair_keys(t.hashes[words], t.hashes[contexts]), times=times.astype("<u4"))
-                yield pd.DataFrame(asked | {"texts": _split(np.repeat(shard, times), texts=texts)["texts"], "request": request, "size": len(rows)})
+        for rows in _pieces(batches):
+            t, request = tokenize(rows["text"]), (part << 32) + next(number)
+            yield pd.DataFrame({
+                "shard": [request % side ** 2], "request": [request], "size": [len(rows)],
+                "ids": [",".join("" if pd.isna(i) else i for i in rows["doc_id"]).encode()], "held": [np.packbits(rows["held_out"].to_numpy(bool)).tobytes()],
+                "lengths": [np.bincount(t.text, minlength=len(rows)).astype("<i8").tobytes()]})
+            pairs = t.word.astype(np.int64) * len(t.hashes) + t.context
+            order = np.argsort(pairs, kind="stable")
+            pairs, texts = pairs[order], t.text[order].astype("<u2")
+            first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+            times = np.diff(np.append(first, len(pairs)))
+            words, contexts = np.divmod(pairs[first], len(t.hashes))
+            shard = _blocks(t.hashes, words, contexts, side)
+            asked = _split(shard, pairs=_pair_keys(t.hashes[words], t.hashes[contexts]), times=times.astype("<u4"))
+            yield pd.DataFrame(asked | {"texts": _split(np.repeat(shard, times), texts=texts)["texts"], "request": request, "size": len(rows)})
 
     asked = "shard int, request long, size int, ids binary, held binary, lengths binary, pairs binary, times binary, texts binary"
     names_of = [c.split()[0] for c in asked.split(", ")]
