@@ -6,8 +6,8 @@ with that mean, taken by inverting the distribution at a hash of the document
 and the seed, so a rerun, a retried task or a single document looked at alone
 gives the same copies. The copies are then dealt out and ordered by hash.
 
-Sources not named in the weights, and null sources, take part with a share
-that follows ``temperature``. Repeated rows draw the same number. Documents
+Sources not named in the weights, and null sources, share what the others
+leave. Repeated rows draw the same number. Documents
 with empty texts take part like others; an empty table gives an empty mix.
 """
 
@@ -28,18 +28,23 @@ PART_MEAN, STEPS = 8, 64
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5) -> DataFrame:
     """The mean number of copies of a document of each source (``_mix_source``, ``_mix_rate``).
 
-    ``weights`` are relative to each other. A source that isn't named weighs as
-    many documents as it has to the power of ``temperature``: 1 leaves the
-    sources as they are, 0 evens them out.
+    ``weights`` are shares of the mix. Sources that aren't named, null among
+    them, split what the named ones leave of 1: each weighs as many documents as
+    it has to the power of ``temperature``, where 1 leaves them as they are and 0
+    evens them out. If nothing is left for them, that is an error. Weights that
+    add up to more than 1, or name every source, count relative to each other.
     """
-    named = F.create_map(*[F.lit(x) for k, w in (weights or {}).items() for x in (k, float(w))]) if weights else None
-    own = F.pow(F.col("documents").cast("double"), F.lit(float(temperature)))
+    named = F.create_map(*[F.lit(x) for k, w in weights.items() for x in (k, float(w))])[F.col("_mix_source")] if weights else F.lit(None)
     sizes = docs.groupBy(F.col("source").cast("string").alias("_mix_source")).agg(F.count("*").alias("documents"))
-    sizes = sizes.withColumn("weight", own if named is None else F.coalesce(named[F.col("_mix_source")], own))
-    sizes = stored(sizes, "source-sizes")
-    documents, weight = sizes.agg(F.sum("documents"), F.sum("weight")).first()
-    return sizes.select(
-        "_mix_source", (F.col("weight") / F.lit(weight) * F.lit(documents) / F.col("documents")).alias("_mix_rate"))
+    sizes = stored(sizes.select("*", named.cast("double").alias("named"), F.pow(F.col("documents").cast("double"), F.lit(float(temperature))).alias("own")),
+                   "source-sizes")
+    own = F.when(F.col("named").isNull(), F.col("own"))
+    documents, asked, others = sizes.agg(F.sum("documents"), F.coalesce(F.sum("named"), F.lit(0.0)), F.sum(own)).first()
+    left = 1.0 if not asked else 0.0 if others is None else 1.0 - sum(weights.values())
+    if others is not None and left < 1e-9:
+        raise ValueError("the weights leave no share for the sources that they don't name")
+    share = F.coalesce(F.col("named") * F.lit((1 - left) / (asked or 1.0)), own * F.lit(left / (others or 1.0)))
+    return sizes.select("_mix_source", (share * F.lit(documents) / F.col("documents")).alias("_mix_rate"))
 
 
 def _with_distribution(rates: DataFrame) -> DataFrame:
@@ -67,16 +72,19 @@ def _copies(seed: int) -> Column:
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, temperature: float = 0.5,
                 seed: int = 17, copy_column: str | None = None) -> DataFrame:
-    """Each document repeated by its draw and the whole put in random order; ``copy_column`` adds the copies' numbers from 1."""
+    """Each document repeated by its draw and the whole put in random order; ``copy_column`` adds the copies' numbers from 1.
+
+    A column of ``docs`` that already has this name gives way to it.
+    """
     rates = small_side(stored(_with_distribution(source_rates(docs, weights, temperature)), "source-rates"))
     drawn = docs.join(rates, docs["source"].cast("string").eqNullSafe(rates["_mix_source"]), "left")
     dealt = (
         drawn.withColumn("_mix_copies", _copies(seed)).where("_mix_copies > 0")
         .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))).alias("_mix_copy"))
-        .withColumn("_mix_place", F.xxhash64(F.lit(seed + 1), F.col("doc_id"), F.col("_mix_copy")))
+        .withColumn("_mix_place", F.xxhash64(F.lit(seed + 1), F.col("doc_id"), text_key(), F.col("_mix_copy")))
         .repartition("_mix_place").sortWithinPartitions("_mix_place").drop("_mix_place")
     )
-    return dealt.withColumnRenamed("_mix_copy", copy_column) if copy_column else dealt.drop("_mix_copy")
+    return dealt.drop(copy_column).withColumnRenamed("_mix_copy", copy_column) if copy_column else dealt.drop("_mix_copy")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
