@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from weblog_analytics.llm.frames import stored
 from weblog_analytics.sources.tables import read_table
 
-BLOCK_CHARS = 4_000_000
-_ENCODED_CHARS = 500_000
+BLOCK_CHARS = 2_000_000
+_ENCODED_CHARS = 100_000
 _SMALL_GROUP = 256
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
