@@ -30,6 +30,7 @@ from math import ceil, sqrt
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ SWEEPS, AVERAGED = 3, 2
 END = b"\n"  # no word holds white space
 _EXACT_SEATS = 64
 _PAIRS = "shard int, words binary, contexts binary, counts binary"
-_BLOCKS = "shard int, words binary, follows binary, contexts binary, context binary, counts binary"
+_BLOCKS = "shard int, words binary, contexts binary, gaps binary, counts binary"
 _SUMS = "shard int, block int, contexts boolean, names binary, counts binary, tables binary"
 _TOTALS = "shard int, sweep int, contexts boolean, counts binary, tables binary, top binary, facts array<double>"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -111,11 +112,21 @@ def _joined(packs: pd.DataFrame, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(packs[column]), kind)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers compressed with all their lowest bytes first, then all the next ones: small numbers leave long runs of zeros."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def unsqueeze(packed: bytes, kind: str) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def vocabulary(docs: DataFrame, side: int) -> DataFrame:
     """How often every word follows every other in the texts that aren't ``held_out``, one row per block.
 
-    A block lists its words and its contexts once. For each word in turn come the contexts that it follows, by their place
-    in the list, and the counts.
+    A block lists its words and its contexts once. The cells of this table that hold a pair are numbered row by row and
+    stored as the gaps between them, with the counts.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,11 +143,11 @@ def vocabulary(docs: DataFrame, side: int) -> DataFrame:
         words, contexts, counts = words[order], contexts[order], counts[order]
         first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]))
         counts = np.add.reduceat(counts, first)
-        words, follows = np.unique(words[first], return_counts=True)
+        words, word = np.unique(words[first], return_inverse=True)
         contexts, context = np.unique(contexts[first], return_inverse=True)
         return pd.DataFrame({
-            "shard": packs["shard"].iloc[:1], "words": [words.tobytes()], "follows": [follows.astype("<i4").tobytes()],
-            "contexts": [contexts.tobytes()], "context": [context.astype("<i4").tobytes()], "counts": [counts.tobytes()]})
+            "shard": packs["shard"].iloc[:1], "words": [words.tobytes()], "contexts": [contexts.tobytes()],
+            "gaps": [squeeze(np.diff(word * len(contexts) + context, prepend=0).astype("<i8"))], "counts": [squeeze(counts)]})
 
     return docs.select("held_out", "text").mapInPandas(count, _PAIRS).groupBy("shard").applyInPandas(add, _BLOCKS)
 
@@ -211,9 +222,9 @@ class Block:
     def __init__(self, rows: pd.DataFrame, model: PitmanYor):
         self.model = model
         pairs = rows[rows["words"].notna()]
-        self.words, self.contexts, self.counts = (_joined(pairs, c, k) for c, k in (("words", "<u8"), ("contexts", "<u8"), ("counts", "<i8")))
-        self.word = np.repeat(np.arange(len(self.words)), _joined(pairs, "follows", "<i4"))
-        self.context = _joined(pairs, "context", "<i4")
+        self.words, self.contexts = (_joined(pairs, c, "<u8") for c in ("words", "contexts"))
+        gaps, self.counts = (unsqueeze(pairs[c].iloc[0], "<i8") for c in ("gaps", "counts"))
+        self.word, self.context = (x.astype(np.int32) for x in np.divmod(np.cumsum(gaps), len(self.contexts)))
         self.totals = {(int(row["sweep"]), bool(row["contexts_of"]), column): np.frombuffer(row[column], "<i8").astype(float)
                        for row in rows[rows["words"].isna()].to_dict("records") for column in ("counts_of", "tables", "top") if row[column]}
 
@@ -300,8 +311,8 @@ def _pairs_seen(pairs: DataFrame) -> tuple[int, int]:
 
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = _joined(batch, "counts", "<i8")
-            yield pd.DataFrame({"once": [(counts == 1).sum()], "twice": [(counts == 2).sum()]})
+            counts = [unsqueeze(c, "<i8") for c in batch["counts"]]
+            yield pd.DataFrame({"once": [(c == 1).sum() for c in counts], "twice": [(c == 2).sum() for c in counts]})
 
     return tuple(pairs.select("counts").mapInPandas(seen, "once long, twice long").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice")]).first())
 
@@ -332,15 +343,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "shard": [request % side ** 2], "request": [request], "size": [len(rows)],
                 "ids": [",".join("" if pd.isna(i) else i for i in rows["doc_id"]).encode()], "held": [np.packbits(rows["held_out"].to_numpy(bool)).tobytes()],
                 "lengths": [np.bincount(t.text, minlength=len(rows)).astype("<i8").tobytes()]})
-            pairs = t.word.astype(np.int64) * len(t.hashes) + t.context
-            order = np.argsort(pairs, kind="stable")
-            pairs, texts = pairs[order], t.text[order].astype("<u2")
-            first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-            times = np.diff(np.append(first, len(pairs)))
-            words, contexts = np.divmod(pairs[first], len(t.hashes))
-            shard = _blocks(t.hashes, words, contexts, side)
-            asked = _split(shard, pairs=_pair_keys(t.hashes[words], t.hashes[contexts]), times=times.astype("<u4"))
-            yield pd.DataFrame(asked | {"texts": _split(np.repeat(shard, times), texts=texts)["texts"], "request": request, "size": len(rows)})
+            keys, shard = _pair_keys(t.hashes[t.word], t.hashes[t.context]), _blocks(t.hashes, t.word, t.context, side)
+            order = np.lexsort((keys, shard))
+            keys, shard, texts = keys[order], shard[order], t.text[order].astype("<u2")
+            ends = np.append(np.flatnonzero(np.diff(shard)) + 1, len(shard))
+            asked = []
+            for begin, end in itertools.pairwise([0, *ends]):
+                pairs, times = np.unique(keys[begin:end], return_counts=True)
+                asked.append((shard[begin], squeeze(np.diff(pairs, prepend=np.uint64(0))), squeeze(times.astype("<u4")), squeeze(texts[begin:end])))
+            yield pd.DataFrame(asked, columns=["shard", "pairs", "times", "texts"]).assign(request=request, size=len(rows))
 
     asked = "shard int, request long, size int, ids binary, held binary, lengths binary, pairs binary, times binary, texts binary"
     names_of = [c.split()[0] for c in asked.split(", ")]
@@ -359,8 +370,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             if r["pairs"] is None:
                 out.append({c: r.get(c) for c in answered})
                 continue
-            at = np.repeat(np.searchsorted(keys, np.frombuffer(r["pairs"], "<u8")), np.frombuffer(r["times"], "<u4"))
-            text = np.frombuffer(r["texts"], "<u2")
+            at = np.repeat(np.searchsorted(keys, np.cumsum(unsqueeze(r["pairs"], "<u8"))), unsqueeze(r["times"], "<u4"))
+            text = unsqueeze(r["texts"], "<u2")
             met = np.flatnonzero(np.bincount(text, minlength=r["size"]))
             sums = np.stack([np.bincount(text, v[at], r["size"])[met] for v in values])
             out.append({"request": r["request"], "size": r["size"], "texts": met.astype("<u2").tobytes(), "sums": sums.tobytes()})
