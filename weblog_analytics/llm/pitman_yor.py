@@ -43,8 +43,10 @@ READ_CHARS = 2_000_000  # of texts tokenized at once
 SWEEPS, AVERAGED = 3, 2
 END = b"\n"  # no word holds white space
 _EXACT_SEATS = 64
+_UNIT = 2.0 ** -32  # sums of logarithms travel as whole multiples of this
+_COMPRESSOR = zstandard.ZstdCompressor(level=1)
 _PAIRS = "shard int, words binary, contexts binary, counts binary"
-_BLOCKS = "shard int, words binary, contexts binary, gaps binary, counts binary"
+_BLOCKS = "shard int, words binary, contexts binary, cells binary, counts binary"
 _SUMS = "shard int, block int, contexts boolean, names binary, counts binary, tables binary"
 _TOTALS = "shard int, sweep int, contexts boolean, counts binary, tables binary, top binary, facts array<double>"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -114,7 +116,7 @@ def _joined(packs: pd.DataFrame, column: str, kind: str) -> np.ndarray:
 
 def squeeze(values: np.ndarray) -> bytes:
     """Numbers compressed with all their lowest bytes first, then all the next ones: small numbers leave long runs of zeros."""
-    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+    return _COMPRESSOR.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
 def unsqueeze(packed: bytes, kind: str) -> np.ndarray:
@@ -122,6 +124,14 @@ def unsqueeze(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
+def squeeze_sorted(values: np.ndarray) -> bytes:
+    return squeeze(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unsqueeze_sorted(packed: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(unsqueeze(packed, kind), dtype=kind)
+
+
 def vocabulary(docs: DataFrame, side: int) -> DataFrame:
     """How often every word follows every other in the texts that aren't ``held_out``, one row per block.
 
@@ -146,8 +156,8 @@ def vocabulary(docs: DataFrame, side: int) -> DataFrame:
         words, word = np.unique(words[first], return_inverse=True)
         contexts, context = np.unique(contexts[first], return_inverse=True)
         return pd.DataFrame({
-            "shard": packs["shard"].iloc[:1], "words": [words.tobytes()], "contexts": [contexts.tobytes()],
-            "gaps": [squeeze(np.diff(word * len(contexts) + context, prepend=0).astype("<i8"))], "counts": [squeeze(counts)]})
+            "shard": packs["shard"].iloc[:1], "words": [squeeze_sorted(words)], "contexts": [squeeze_sorted(contexts)],
+            "cells": [squeeze_sorted(word * len(contexts) + context)], "counts": [squeeze(counts)]})
 
     return docs.select("held_out", "text").mapInPandas(count, _PAIRS).groupBy("shard").applyInPandas(add, _BLOCKS)
 
@@ -221,11 +231,11 @@ class Block:
 
     def __init__(self, rows: pd.DataFrame, model: PitmanYor):
         self.model = model
-        pairs = rows[rows["words"].notna()]
-        self.words, self.contexts = (_joined(pairs, c, "<u8") for c in ("words", "contexts"))
-        gaps, self.counts = (unsqueeze(pairs[c].iloc[0], "<i8") for c in ("gaps", "counts"))
-        self.word, self.context = (x.astype(np.int32) for x in np.divmod(np.cumsum(gaps), len(self.contexts)))
-        self.totals = {(int(row["sweep"]), bool(row["contexts_of"]), column): np.frombuffer(row[column], "<i8").astype(float)
+        pair = rows[rows["words"].notna()].iloc[0]
+        self.words, self.contexts = (unsqueeze_sorted(pair[c], "<u8") for c in ("words", "contexts"))
+        self.counts = unsqueeze(pair["counts"], "<i8")
+        self.word, self.context = (x.astype(np.int32) for x in np.divmod(unsqueeze_sorted(pair["cells"], "<i8"), len(self.contexts)))
+        self.totals = {(int(row["sweep"]), bool(row["contexts_of"]), column): unsqueeze(row[column], "<i8").astype(float)
                        for row in rows[rows["words"].isna()].to_dict("records") for column in ("counts_of", "tables", "top") if row[column]}
 
     def parents(self, sweep: int) -> np.ndarray:
@@ -292,8 +302,8 @@ def fit_pitman_yor(pairs: DataFrame, side: int) -> tuple[PitmanYor, DataFrame]:
                 ends = np.cumsum([len(n) // 8 for n in rows["names"]])[:-1]
                 for i, (block, at) in enumerate(zip(rows["block"], np.split(which, ends))):
                     # Customers are read after the last sweep only, and the parent's tables only for words.
-                    out.append((block, sweep, of_contexts, counts[at].tobytes() if sweep == SWEEPS else None, tables[at].tobytes(),
-                                None if of_contexts else top[at].tobytes(), None if i else [float(f) for f in facts]))
+                    out.append((block, sweep, of_contexts, squeeze(counts[at]) if sweep == SWEEPS else None, squeeze(tables[at]),
+                                None if of_contexts else squeeze(top[at].astype("<i8")), None if i else [float(f) for f in facts]))
             return pd.DataFrame(out, columns=[c.split()[0] for c in _TOTALS.split(", ")])
 
         totals.append(_stored(_with_totals(pairs, totals[-1:]).groupBy("shard").applyInPandas(sums, _SUMS).groupBy("shard").applyInPandas(settle, _TOTALS), f"sweep-{sweep}"))
@@ -344,13 +354,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 "ids": [",".join("" if pd.isna(i) else i for i in rows["doc_id"]).encode()], "held": [np.packbits(rows["held_out"].to_numpy(bool)).tobytes()],
                 "lengths": [np.bincount(t.text, minlength=len(rows)).astype("<i8").tobytes()]})
             keys, shard = _pair_keys(t.hashes[t.word], t.hashes[t.context]), _blocks(t.hashes, t.word, t.context, side)
-            order = np.lexsort((keys, shard))
+            order = np.argsort(keys)
+            order = order[np.argsort(shard[order].astype(np.min_scalar_type(side ** 2)), kind="stable")]
             keys, shard, texts = keys[order], shard[order], t.text[order].astype("<u2")
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            times = np.diff(np.append(first, len(keys))).astype("<u4")
             ends = np.append(np.flatnonzero(np.diff(shard)) + 1, len(shard))
             asked = []
             for begin, end in itertools.pairwise([0, *ends]):
-                pairs, times = np.unique(keys[begin:end], return_counts=True)
-                asked.append((shard[begin], squeeze(np.diff(pairs, prepend=np.uint64(0))), squeeze(times.astype("<u4")), squeeze(texts[begin:end])))
+                own = slice(*np.searchsorted(first, (begin, end)))
+                asked.append((shard[begin], squeeze_sorted(keys[first[own]]), squeeze(times[own]), squeeze(texts[begin:end])))
             yield pd.DataFrame(asked, columns=["shard", "pairs", "times", "texts"]).assign(request=request, size=len(rows))
 
     asked = "shard int, request long, size int, ids binary, held binary, lengths binary, pairs binary, times binary, texts binary"
@@ -370,20 +383,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
             if r["pairs"] is None:
                 out.append({c: r.get(c) for c in answered})
                 continue
-            at = np.repeat(np.searchsorted(keys, np.cumsum(unsqueeze(r["pairs"], "<u8"))), unsqueeze(r["times"], "<u4"))
+            at = np.repeat(np.searchsorted(keys, unsqueeze_sorted(r["pairs"], "<u8")), unsqueeze(r["times"], "<u4"))
             text = unsqueeze(r["texts"], "<u2")
             met = np.flatnonzero(np.bincount(text, minlength=r["size"]))
-            sums = np.stack([np.bincount(text, v[at], r["size"])[met] for v in values])
-            out.append({"request": r["request"], "size": r["size"], "texts": met.astype("<u2").tobytes(), "sums": sums.tobytes()})
+            sums = np.concatenate([np.bincount(text, v[at], r["size"])[met] for v in values])
+            out.append({"request": r["request"], "size": r["size"], "texts": squeeze(met.astype("<u2")), "sums": squeeze(np.rint(sums / _UNIT).astype("<i8"))})
         return pd.DataFrame(out, columns=answered)
 
     def total(answers: pd.DataFrame) -> pd.DataFrame:
         size = int(answers["size"].iloc[0])
-        sums = np.zeros((3, size))
+        sums = np.zeros((3, size), np.int64)
         for texts, part in zip(answers["texts"], answers["sums"]):
             if part is not None:
-                sums[:, np.frombuffer(texts, "<u2")] += np.frombuffer(part, float).reshape(3, -1)
-        score, base, known = sums
+                sums[:, unsqueeze(texts, "<u2")] += unsqueeze(part, "<i8").reshape(3, -1)
+        score, base, known = sums * _UNIT
         row = answers[answers["ids"].notna()].iloc[0]
         return pd.DataFrame({
             "doc_id": [int(i) if i else None for i in row["ids"].split(b",")],
