@@ -51,6 +51,9 @@ CASES = {
     "visitor_groups": (visitors.visitor_groups, visitors.DUCKDB_VISITOR_GROUPS),
     "endpoint_recommendations": (visitors.endpoint_recommendations, visitors.DUCKDB_ENDPOINT_RECOMMENDATIONS),
     "entry_exit_pages": (visitors.entry_exit_pages, visitors.DUCKDB_ENTRY_EXIT_PAGES),
+    "conversion_by_page": (visitors.conversion_by_page, visitors.DUCKDB_CONVERSION_BY_PAGE),
+    "concurrent_visits": (visitors.concurrent_visits, visitors.DUCKDB_CONCURRENT_VISITS),
+    "client_retention": (visitors.client_retention, visitors.DUCKDB_CLIENT_RETENTION),
     "search_terms": (visitors.search_terms, visitors.DUCKDB_SEARCH_TERMS),
     "broken_link_sources": (visitors.broken_link_sources, visitors.DUCKDB_BROKEN_LINK_SOURCES),
     "late_feed_lines": (feed_reports.late_feed_lines, feed_reports.DUCKDB_LATE_FEED_LINES),
@@ -116,6 +119,7 @@ def test_larger_scale(spark, name):
 ODD = ["batch_log_report", "parse_access_lines", "reject_lines", "feed_to_table", "compare_size_stats",
        "compare_frequent_ips", "file_audit", "redelivered_files", "client_sessions", "endpoint_transitions",
        "daily_restatement", "visitor_groups", "endpoint_recommendations", "entry_exit_pages", "search_terms",
+       "conversion_by_page", "concurrent_visits", "client_retention",
        "broken_link_sources", "late_feed_lines", "window_empty_intervals", "database_import_report", "running_log_report"]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from support import scale_dir
 
 from weblog_analytics.functions.pseudonyms import PSEUDONYM_DIGITS, pseudonyms
-from weblog_analytics.operators import clients, recommendations, traffic
+from weblog_analytics.operators import clients, recommendations, sessions, traffic
 from weblog_analytics.plans import batch_reports, export_jobs
 from weblog_analytics.sources import records as rec
 
@@ -63,6 +63,41 @@ def test_no_visits_no_recommendations(spark):
     assert recommendations.also_viewed(table).count() == 0
 
 
+def _requests(spark, rows):
+    """Made-up requests of (address, time, method, endpoint, code)."""
+    return spark.createDataFrame(rows, "ip_address string, t string, method string, endpoint string, response_code int").withColumn(
+        "event_time", F.to_timestamp(F.concat("t", F.lit("+00:00"))))
+
+
+def test_pages_seen_after_the_order_get_no_credit(spark):
+    day = "2024-03-10 "
+    rows = [("a", day + "10:00:00", "GET", "/home?x=1", 200), ("a", day + "10:20:00", "GET", "/cart", 304),
+            ("a", day + "10:40:00", "POST", "/buy?id=1", 201), ("a", day + "10:40:00", "GET", "/same", 200),
+            ("a", day + "10:40:01", "GET", "/thanks", 200), ("a", day + "10:41:00", "POST", "/buy", 200), ("a", day + "10:42:00", "GET", "/home", 200),
+            ("a", day + "12:00:00", "GET", "/thanks", 200), ("b", day + "10:00:00", "GET", "/home", 200), ("b", day + "10:01:00", "POST", "/buy", 500),
+            ("c", None, "GET", "/never", 200)]
+    got = {r.page: tuple(r)[1:] for r in sessions.conversion_by_page(_requests(spark, rows + rows[:3]), "/buy").collect()}
+    assert got == {"/home": (2, 1, 0.5), "/cart": (1, 1, 1.0), "/same": (1, 1, 1.0), "/thanks": (1, 0, 0.0)}
+
+
+def test_visits_count_in_every_hour_they_touch(spark):
+    day = "2024-03-10 "
+    times = {"a": ["09:50:00", "10:15:00", "10:40:00", "11:00:00"], "b": ["10:40:00"], "c": ["10:50:00", "10:55:00"], "d": ["10:55:00", "12:59:59"]}
+    rows = [(ip, day + t, "GET", "/", 200) for ip, held in times.items() for t in held]
+    got = sessions.concurrent_visits(_requests(spark, rows)).select(F.hour(F.to_utc_timestamp("hour", F.current_timezone())), "visits", "peak",
+                                                                    F.unix_seconds("peak_at") % 86400).collect()
+    assert {tuple(r) for r in got} == {(9, 1, 1, 35400), (10, 4, 3, 39300), (11, 1, 1, 39600), (12, 1, 1, 46799)}
+
+
+def test_clients_return_by_week(spark):
+    """Sunday and Monday are different weeks; a clock that was never set founds no cohort."""
+    times = {"a": ["1970-01-01", "2024-03-10", "2024-03-11", "2024-03-25"], "b": ["2024-03-04", "2024-03-04"], "c": ["2024-03-11"]}
+    rows = [(ip, t + " 00:00:00", "GET", "/", 200) for ip, held in times.items() for t in held]
+    got = clients.client_retention(_requests(spark, rows)).collect()
+    assert {(str(r[0]), *r[1:]) for r in got} == {
+        ("2024-03-04", 0, 2, 1.0), ("2024-03-04", 1, 1, 0.5), ("2024-03-04", 3, 1, 0.5), ("2024-03-11", 0, 1, 1.0)}
+
+
 def test_search_terms_read_every_encoding(spark):
     """Made-up searches; the broken ones are damaged on purpose."""
     asked = ["/s?q=caf%C3%A9", "/s?a=1&q=CAF%c3%89&q=no", "/s?q=++Caf%C3%A9%20", "/s?q=a%2Bb+%20+c#&q=d", "/s?x#&q=no",

@@ -105,3 +105,21 @@ def visitor_groups(records: DataFrame) -> DataFrame:
         .select("ip_address", "visitor", F.coalesce("addresses", F.lit(1)).cast("bigint").alias("addresses"),
                 F.coalesce("users", F.lit(0)).cast("bigint").alias("users"), "requests")
     )
+
+
+def client_retention(records: DataFrame) -> DataFrame:
+    """Of the addresses first seen in a week, how many are seen again in each week after.
+
+    Weeks begin on Monday, 00:00 UTC. Records dated before 1971 come from
+    clocks that were never set and would found a cohort of their own, so they
+    are left out. Requests shrink to one row per address and week before any
+    address is gathered.
+    """
+    day = F.datediff(utc_day(F.col("event_time")), F.lit("1969-12-29").cast("date"))
+    dated = timed(records).where(F.unix_seconds("event_time") >= 365 * 86400)
+    active = dated.select("ip_address", F.floor(day / 7).cast("int").alias("week")).distinct()
+    cohorts = active.withColumn("cohort", F.min("week").over(Window.partitionBy("ip_address")))
+    kept = cohorts.groupBy("cohort", (F.col("week") - F.col("cohort")).alias("weeks_later")).agg(F.count(F.lit(1)).alias("clients"))
+    return kept.select(
+        F.date_add(F.lit("1969-12-29").cast("date"), F.col("cohort") * 7).alias("cohort_week"), "weeks_later", "clients",
+        (F.col("clients") / F.max("clients").over(Window.partitionBy("cohort"))).alias("share"))

@@ -103,6 +103,61 @@ def entry_exit_pages(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), F.sum("bounce").alias("bounces"))
 
 
+def conversion_by_page(records: DataFrame, goal: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per page, the visits that viewed it and how many of them went on to a successful POST to ``goal``.
+
+    Views after the first such POST earn no credit for it. A page counts in a
+    visit if its first view there is not later than the visit's goal, so the
+    first views per client, time unit and page are all that is kept.
+    """
+    t, page = F.col("event_time"), F.substring_index("endpoint", "?", 1)
+    reached = (F.col("method") == "POST") & (page == goal) & (F.col("response_code") >= 200) & (F.col("response_code") <= 299)
+    per_page = evaluated_once(
+        records.where(t.isNotNull())
+        .groupBy("ip_address", F.unix_micros(floor_to_seconds(t, gap_seconds)).alias("_unit"), F.when(is_page_view(), page).alias("page"))
+        .agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.min(F.when(reached, t)).alias("_goal"))
+    )
+    spans = per_page.groupBy(*_BY_CLIENT).agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.min("_goal").alias("_goal"))
+    visits = with_visit_start(spans, gap_seconds).select(
+        *_BY_CLIENT, "session_start", F.min("_goal").over(Window.partitionBy("ip_address", "session_start")).alias("goal_at"))
+    seen = (
+        per_page.where(F.col("page").isNotNull()).drop("_goal").join(visits, [*_BY_CLIENT])
+        .groupBy("ip_address", "session_start", "page").agg(F.min("_first").alias("_seen"), F.min("goal_at").alias("goal_at"))
+        .where(F.col("goal_at").isNull() | (F.col("_seen") <= F.col("goal_at")))
+    )
+    counted = seen.groupBy("page").agg(F.count(F.lit(1)).alias("visits"), F.count("goal_at").alias("conversions"))
+    return counted.withColumn("share", F.col("conversions") / F.col("visits"))
+
+
+def concurrent_visits(records: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per UTC hour, the visits open in it, the most open at one instant, and the first instant with that many.
+
+    A visit adds a row to each hour it touches, with the instants in the hour
+    at which it opens and closes. These are summed per instant before an hour
+    is put in order, so an hour has as many rows as it has distinct times.
+    """
+    t = F.col("event_time")
+    spans = records.where(t.isNotNull()).groupBy(
+        "ip_address", F.unix_micros(floor_to_seconds(t, gap_seconds)).alias("_unit")).agg(F.min(t).alias("_first"), F.max(t).alias("_last"))
+    visits = with_visit_start(spans, gap_seconds).groupBy("ip_address", "session_start").agg(
+        F.unix_micros(F.max("_last")).alias("_end"), F.unix_micros("session_start").alias("_start"))
+    hour = 3600 * MICROS
+    begun = lambda c: F.col(c) - F.pmod(F.col(c), F.lit(hour))
+    hours = visits.select("_start", "_end", F.explode(F.sequence(begun("_start"), begun("_end"), F.lit(hour))).alias("_hour"))
+    ends = F.array(
+        F.struct(F.greatest("_start", "_hour").alias("_at"), F.lit(1).alias("opens"), F.lit(0).alias("closes")),
+        F.struct(F.least("_end", F.col("_hour") + hour - 1).alias("_at"), F.lit(0).alias("opens"), F.lit(1).alias("closes")))
+    instants = hours.select("_hour", F.inline(ends)).groupBy("_hour", "_at").agg(F.sum("opens").alias("opens"), F.sum("closes").alias("closes"))
+    so_far = Window.partitionBy("_hour").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A visit is still open at the instant it closes.
+    is_open = F.sum("opens").over(so_far) - F.sum("closes").over(so_far) + F.col("closes")
+    busiest = F.max(F.struct("_open", (-F.col("_at")).alias("_earliest")))
+    return instants.withColumn("_open", is_open).groupBy("_hour").agg(F.sum("opens").alias("visits"), busiest.alias("_peak")).select(
+        F.timestamp_micros("_hour").alias("hour"), "visits", F.col("_peak._open").alias("peak"),
+        F.timestamp_micros(-F.col("_peak._earliest")).alias("peak_at"))
+
+
 def endpoint_transitions(records: DataFrame, gap_seconds: int = 1800, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Counts of consecutive page views (from differs from to) within visits, and visits holding each pair.
 

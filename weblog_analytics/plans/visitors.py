@@ -26,6 +26,21 @@ def entry_exit_pages(spark: SparkSession, data_dir: str, gap_seconds: int = 1800
     return sessions.entry_exit_pages(line_records(spark, data_dir), gap_seconds)
 
 
+def conversion_by_page(spark: SparkSession, data_dir: str, goal: str = "/api/v2/orders", gap_seconds: int = 1800) -> DataFrame:
+    """Which pages lead visitors to an order and which don't."""
+    return sessions.conversion_by_page(line_records(spark, data_dir), goal, gap_seconds)
+
+
+def concurrent_visits(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """How many visits are open at the same time, hour by hour."""
+    return sessions.concurrent_visits(line_records(spark, data_dir), gap_seconds)
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new clients come back in the weeks after."""
+    return clients.client_retention(line_records(spark, data_dir))
+
+
 def search_terms(spark: SparkSession, data_dir: str, name: str = "q") -> DataFrame:
     """What visitors look for in the site search, however their browser encoded it."""
     return traffic.search_terms(line_records(spark, data_dir), name)
@@ -76,6 +91,35 @@ SELECT endpoint, CAST(sum(entries) AS BIGINT) AS entries, CAST(sum(exits) AS BIG
 FROM ends GROUP BY endpoint
 """
 
+DUCKDB_CONVERSION_BY_PAGE = _VIEWS + """
+, goals AS (SELECT ip_address, sid, min(event_time) AS goal_at FROM n
+            WHERE method = 'POST' AND split_part(endpoint, '?', 1) = '/api/v2/orders' AND response_code BETWEEN 200 AND 299
+            GROUP BY ALL),
+held AS (SELECT DISTINCT ip_address, sid, endpoint, goal_at FROM views LEFT JOIN goals USING (ip_address, sid)
+         WHERE goal_at IS NULL OR event_time <= goal_at)
+SELECT endpoint AS page, count(*) AS visits, count(goal_at) AS conversions, count(goal_at) / count(*) AS share
+FROM held GROUP BY endpoint
+"""
+
+DUCKDB_CONCURRENT_VISITS = DUCKDB_VISITS + """
+, visits AS (SELECT epoch_us(min(event_time)) AS s, epoch_us(max(event_time)) AS e FROM n GROUP BY ip_address, sid),
+hours AS (SELECT s, unnest(generate_series(s // 3600000000, e // 3600000000)) AS hour FROM visits),
+instants AS (SELECT DISTINCT hour, greatest(s, hour * 3600000000) AS t FROM hours),
+open AS (SELECT hour, t, count(*) AS n FROM instants JOIN visits ON s <= t AND e >= t GROUP BY hour, t),
+busiest AS (SELECT * FROM open QUALIFY row_number() OVER (PARTITION BY hour ORDER BY n DESC, t) = 1)
+SELECT make_timestamptz(hour * 3600000000) AS hour, count(*) AS visits, any_value(n) AS peak, make_timestamptz(any_value(t)) AS peak_at
+FROM hours JOIN busiest USING (hour) GROUP BY hour
+"""
+
+DUCKDB_CLIENT_RETENTION = "WITH " + _RECORDS + """
+, active AS (SELECT DISTINCT ip_address, CAST(floor((epoch_us(event_time) / 86400000000 + 3) / 7) AS INTEGER) AS week
+             FROM records WHERE event_time >= TIMESTAMPTZ '1971-01-01 00:00:00+00'),
+cohorts AS (SELECT ip_address, min(week) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY 1)
+SELECT DATE '1969-12-29' + cohort * 7 AS cohort_week, week - cohort AS weeks_later, count(*) AS clients, count(*) / any_value(size) AS share
+FROM active JOIN cohorts USING (ip_address) JOIN sizes USING (cohort) GROUP BY cohort, week
+"""
+
 DUCKDB_SEARCH_TERMS = "WITH " + _RECORDS + r"""
 , raw AS (SELECT ip_address, regexp_extract(endpoint, '^[^?]*\?(?:[^#&]*&)*?q=([^#&]*)', 1) AS value FROM records
           WHERE regexp_matches(endpoint, '^[^?]*\?(?:[^#&]*&)*?q=')),
