@@ -82,6 +82,7 @@ def tokenize(texts: pd.Series) -> Tokens:
         words = text.encode("utf-8", "surrogatepass").lower().split()
         words.append(END)
         runs.append(np.fromiter(map(index.__getitem__, words), np.int32, len(words)))
+    index.default_factory = None  # it holds the index, which would outlive this call
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
     word = np.concatenate(runs) if runs else np.empty(0, np.int32)
     before = np.concatenate([[0], word[:-1]]).astype(np.int32) if len(word) else word
