@@ -20,7 +20,7 @@ from weblog_analytics.sources import tables
 from weblog_analytics.workspace import run_dir
 
 PARSED_COLUMNS = ("file_id", "line_no", *rec.RECORD_COLUMNS)
-REPORT_COLUMNS = ("file_id", "line_no", "ip_address", "endpoint", "response_code", "content_size")
+REPORT_COLUMNS = ("ip_address", "endpoint", "response_code", "content_size")
 STORED_SCHEMA = (
     "file_id long, line_no int, ip_address string, client_identd string, user_id string, date_time string, method string, "
     "endpoint string, protocol string, response_code int, content_size long, event_time timestamp, "
@@ -70,21 +70,24 @@ def write_rejects(lines: DataFrame, out_dir: str) -> None:
     rec.reject_lines(lines).write.mode("overwrite").parquet(out_dir)
 
 
-def store_lines(lines: DataFrame, out_dir: str, columns: Sequence[str] = PARSED_COLUMNS, rejects_dir: str | None = None) -> None:
+def store_lines(lines: DataFrame, out_dir: str, columns: Sequence[str] = PARSED_COLUMNS, rejects_dir: str | None = None,
+                by_day: bool = True) -> None:
     """Parse every line once and store it under ``status=valid`` or ``status=rejected`` of ``out_dir``.
 
-    Valid records keep ``columns`` and are further split by the UTC day of their
-    time (``day=``). With ``rejects_dir`` the rejects are also copied there as a
+    Valid records keep ``columns`` and, unless ``by_day`` is off, are further split
+    by the UTC day of their time (``day=``). With ``rejects_dir`` the rejects are also copied there as a
     table of their own.
     """
+    place = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_id", "line_no") if c not in columns]
     classified = rec.classify_lines(lines, keep=["file_id", "line_no", "value"]).select(
+        *place,
         *columns,
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
-        utc_day(F.col("event_time")).alias("day"),
+        *([utc_day(F.col("event_time")).alias("day")] if by_day else []),
     )
-    classified.write.mode("overwrite").partitionBy("status", "day").parquet(out_dir)
+    classified.write.mode("overwrite").partitionBy("status", *(["day"] if by_day else [])).parquet(out_dir)
     if rejects_dir:
         rejected = _stored(lines.sparkSession, out_dir, "rejected")
         rejected.select("file_id", "line_no", "reason", "value").write.mode("overwrite").parquet(rejects_dir)
@@ -127,7 +130,7 @@ def batch_log_report(
     lines = lines_of_matching_files(spark, data_dir, pattern)
     if on_error == "quarantine":
         parsed_dir = run_dir(spark, "batch-records")
-        store_lines(lines, parsed_dir, REPORT_COLUMNS, rejects_dir)
+        store_lines(lines, parsed_dir, REPORT_COLUMNS, rejects_dir, by_day=False)
         records = stored_records(spark, parsed_dir)
     elif on_error in ("fail", "drop"):
         records = rec.parse_lines(lines, on_error=on_error)
