@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from weblog_analytics.llm import token_alignment as alignment
@@ -87,6 +89,15 @@ def test_many_blocks_give_the_same_documents(files, monkeypatch):
     assert (together == apart).all() and whole["sha"] == [s["sha"][0] for s in single]
 
 
+def test_a_reader_holds_few_blocks_at_once(spark, files, monkeypatch):
+    """A task reads the blocks of a whole file, but only a few of them at a time."""
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 1)
+    blocks = alignment._blocks(spark.createDataFrame([(i, f"made-up text {i}", "", 0, "") for i in range(40)], DOCS).coalesce(1), *files)
+    groups = [file.row_group(i).num_rows for path in blocks.inputFiles() for file in [pq.ParquetFile(urlparse(path).path).metadata]
+              for i in range(file.num_row_groups)]
+    assert max(groups) <= 2 and sum(groups) == blocks.count()
+
+
 def test_no_documents(spark, files):
     documents, pairs = alignment.aligned_documents(spark.createDataFrame([], DOCS), *files)
     assert documents.count() == pairs.count() == 0

@@ -34,6 +34,7 @@ from weblog_analytics.llm.frames import stored
 from weblog_analytics.sources.tables import read_table
 
 BLOCK_CHARS = 2_000_000
+_BLOCKS_AT_ONCE = 2  # a coded block takes some 10 MB
 _ENCODED_CHARS = 100_000
 _SMALL_GROUP = 256
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -211,7 +212,7 @@ def _blocks(docs: DataFrame, byte_bpe: str, piece_model: str) -> DataFrame:
         yield pd.DataFrame([{"block": None, **none, "counted_a": held, "counted_docs": counted[held]}])
 
     rows = docs.select(F.col("doc_id").cast("string").alias("doc"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return stored(rows.mapInPandas(code, _BLOCKS), "token-blocks")
+    return stored(rows.mapInPandas(code, _BLOCKS), "token-blocks", rows_at_once=_BLOCKS_AT_ONCE)
 
 
 def _unrolled(blocks: DataFrame, *columns: str) -> DataFrame:
