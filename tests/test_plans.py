@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from support import scale_dir
 
+from weblog_analytics.operators import models
 from weblog_analytics.plans import analytics, batch_reports, sql_reports
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
@@ -35,6 +36,13 @@ def test_visits_scan_once(spark):
     assert "FileScan" not in final_plan(analytics.client_sessions(spark, scale_dir("sf0.001")))
 
 
+def test_client_values_are_gathered_without_other_aggregates(spark):
+    """Different endpoints and minutes are as many as the requests, so a task holds nothing beside them."""
+    lines = rec.parse_lines(tables.access_lines(spark, scale_dir("sf0.001")), keep=["value"])
+    plan = final_plan(models.client_profiles(lines))
+    assert "Expand" not in plan and "functions=[]" in plan
+
+
 def test_column_pruning_reaches_the_scan(spark):
     plan = final_plan(analytics.server_daily_traffic(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<file_id:bigint,server:string>" in plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,24 +60,31 @@ def authenticated_user_activity(records: DataFrame) -> DataFrame:
     )
 
 
-def profile_measures() -> list[Column]:
-    """A client's volume, variety, error and HEAD shares, size, activity and login, as aggregates."""
+def client_features(records: DataFrame, shares: Sequence[Column] = (), values: Mapping[str, Column] | None = None) -> DataFrame:
+    """One behaviour profile per address: volume, variety, error and HEAD shares, size, activity and login.
+
+    ``shares`` are further aggregates, ``values`` further texts of which the different ones are counted.
+    Almost every request brings a value its address didn't have, so values are gathered apart from the
+    aggregates: a task then holds an address and a text for each, and nothing else.
+    """
+    counted = {"endpoints": F.col("endpoint"), "active_minutes": F.unix_seconds(utc_minute(F.col("event_time"))), **(values or {})}
     n = F.count(F.lit(1))
-    return [
+    measured = records.groupBy("ip_address").agg(
         n.alias("requests"),
-        F.count_distinct("endpoint").alias("endpoints"),
         (F.count_if(F.col("method") == "HEAD") / n).alias("head_share"),
         (F.count_if(in_range("response_code", 400, 599)) / n).alias("error_share"),
         (F.count_if(F.col("response_code") == 404) / n).alias("not_found_share"),
         F.avg(F.col("content_size").cast("double")).alias("avg_size"),
-        F.count_distinct(utc_minute(F.col("event_time"))).alias("active_minutes"),
         F.max((F.col("user_id") != ANONYMOUS_USER).cast("int")).alias("has_user"),
-    ]
-
-
-def client_features(records: DataFrame) -> DataFrame:
-    """One behaviour profile per address."""
-    return records.groupBy("ip_address").agg(*profile_measures())
+        *shares,
+    )
+    marked = [F.concat(F.lit(f"{i}:"), value.cast("string")) for i, value in enumerate(counted.values())]
+    seen = records.select("ip_address", F.explode(F.array(*marked)).alias("value")).distinct()
+    variety = seen.groupBy("ip_address").agg(
+        *[F.count_if(F.col("value").startswith(f"{i}:")).alias(name) for i, name in enumerate(counted)])
+    first = ["ip_address", "requests", "endpoints", "head_share", "error_share", "not_found_share", "avg_size", "active_minutes", "has_user"]
+    profiles = measured.join(variety, "ip_address")
+    return profiles.select(*first, *[c for c in profiles.columns if c not in first])
 
 
 def visitor_groups(records: DataFrame) -> DataFrame:

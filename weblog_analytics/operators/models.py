@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import MICROS_PER_SECOND, utc_hour
-from weblog_analytics.operators.clients import profile_measures
+from weblog_analytics.operators.clients import client_features
 from weblog_analytics.workspace import evaluated_once
 
 AGENT_FEATURES = ("crawler_agent_share", "tool_agent_share", "no_agent_share", "log_agents")
@@ -34,16 +34,19 @@ def client_profiles(lines: DataFrame) -> DataFrame:
     """``client_features`` and, from the raw ``value``, each address's shares of crawler, tool and missing user agents.
 
     The agent is the last quoted text of a combined-format line; lines in
-    common format carry none. The lines are read once.
+    common format carry none.
     """
     agent = F.regexp_extract(F.col("value"), r'"([^"]*)"\s*$', 1)
-    return lines.withColumn("agent", agent).groupBy("ip_address").agg(
-        *profile_measures(),
-        F.avg(F.col("agent").rlike(CRAWLER_AGENT).cast("double")).alias("crawler_agent_share"),
-        F.avg(F.col("agent").rlike(TOOL_AGENT).cast("double")).alias("tool_agent_share"),
-        F.avg((F.col("agent") == "").cast("double")).alias("no_agent_share"),
-        F.log1p(F.count_distinct("agent")).alias("log_agents"),
+    profiles = client_features(
+        lines.withColumn("agent", agent),
+        shares=[
+            F.avg(F.col("agent").rlike(CRAWLER_AGENT).cast("double")).alias("crawler_agent_share"),
+            F.avg(F.col("agent").rlike(TOOL_AGENT).cast("double")).alias("tool_agent_share"),
+            F.avg((F.col("agent") == "").cast("double")).alias("no_agent_share"),
+        ],
+        values={"agents": F.col("agent")},
     )
+    return profiles.withColumn("log_agents", F.log1p("agents")).drop("agents")
 
 
 HOLDOUT_BUCKETS = 5
