@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 from support import duckdb_over, duckdb_rows, scale_dir, spark_rows
 
+from weblog_analytics.functions.grammar import format_line
 from weblog_analytics.plans import analytics, batch_reports, export_jobs
+from weblog_analytics.sinks import exports
 from weblog_analytics.sources import tables
 
 
@@ -68,6 +70,13 @@ def test_report_from_stored_records_equals_report_from_text(spark, scratch):
         assert spark_rows(stored) == spark_rows(text)
 
 
+def test_text_export_sends_compressed_lines(spark):
+    """A file's task gets all of its lines, so a line travels in less than a third of its bytes."""
+    lines = batch_reports.line_records(spark, scale_dir("sf0.01")).select(format_line().alias("value"))
+    sent = exports.dealt_lines(lines, 2).agg(F.sum("size"), F.sum(F.octet_length("lines")), F.count_distinct("file")).first()
+    assert sent[1] < sent[0] / 3 and sent[2] == 2
+
+
 def test_text_export_writes_the_requested_number_of_files(spark, scratch):
     import glob
 

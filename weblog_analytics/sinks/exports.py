@@ -7,6 +7,10 @@ they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,10 +35,40 @@ _CSV_OPTIONS = {
 _JSON_OPTIONS = {"timestampFormat": _TIMESTAMP_FORMAT}
 
 
+def dealt_lines(lines: DataFrame, files: int) -> DataFrame:
+    """The lines in compressed packs (``lines``, ``size`` unpacked), dealt out in turn to the numbers of ``files`` files."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId()
+        for batch in batches:
+            values = batch.column(0).to_pylist()
+            packs = [b"\n".join(values[i::files]) for i in range(min(files, len(values)))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([(first + i) % files for i in range(len(packs))], pa.int32()),
+                pa.array([len(p) for p in packs], pa.int64()),
+                pa.array([pa.compress(p, "zstd", asbytes=True) for p in packs], pa.binary()),
+            ], ["file", "size", "lines"])
+
+    return lines.select(F.col("value").cast("binary")).mapInArrow(pack, "file int, size long, lines binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for size, lines in zip(batch.column("size").to_pylist(), batch.column("lines").to_pylist()):
+            yield pa.RecordBatch.from_arrays([pa.array([pa.decompress(lines, size, "zstd", asbytes=True)], pa.binary())], ["value"])
+
+
 def export_text(records: DataFrame, out_dir: str, files: int | None = 2) -> None:
-    """Records written back as Common Log Format lines into exactly ``files`` text files, or one per task with None."""
+    """Records written back as Common Log Format lines into exactly ``files`` text files, or one per task with None.
+
+    One task writes each file and gets all of its lines, so they travel
+    compressed. A pack is written at once, as its lines already end as in the file.
+    """
     lines = records.select(format_line().alias("value"))
-    (lines.repartition(files) if files else lines).write.mode("overwrite").text(out_dir)
+    if files:
+        packs = dealt_lines(lines, files).repartitionById(files, "file")
+        lines = packs.mapInArrow(_unpacked, "value binary").select(F.col("value").cast("string"))
+    lines.write.mode("overwrite").text(out_dir)
 
 
 def _options(fmt: str) -> dict:
