@@ -79,6 +79,21 @@ def test_words_are_tokenized_as_in_their_texts(spark, files, monkeypatch):
     assert sum(map(bool, tok.encode(texts)[0])) > 0.9 * sum(map(bool, texts))
 
 
+def test_different_words_share_calls_of_the_tokenizer(files, monkeypatch):
+    """A text of its own costs more than its tokens, so words don't go to the byte-level tokenizer one by one."""
+    tok, sent = alignment._tokenizers(*files), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, _real=tok._a, **options):
+            sent.extend(texts)
+            return _real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tok, "_a", Recorder())
+    texts = [" ".join(f"made-up{i}" for i in range(at, at + 100)) for at in range(0, 1000, 50)]
+    alignment._coded_block("0", texts, texts, tok, np.zeros(len(tok.a_bytes), np.int64))
+    assert 0 < len(sent) <= 100
+
+
 def test_many_blocks_give_the_same_documents(files, monkeypatch):
     """Blocks of one text each count the same pairs as one block of all texts."""
     tok = alignment._tokenizers(*files)

@@ -10,6 +10,8 @@ shuffled, and each once per block of texts instead of once per document.
 Null and empty texts have no tokens, nor have texts that a tokenizer doesn't
 give back byte for byte. Whole texts are tokenized, word by word: no token of
 either tokenizer goes on over a single space between two other characters.
+No group does either, so each different word of a block is tokenized and
+aligned once, however many texts hold it.
 Repeated rows count as documents of their own. More columns are ignored.
 """
 
@@ -36,6 +38,7 @@ from weblog_analytics.sources.tables import read_table
 BLOCK_CHARS = 2_000_000
 _BLOCKS_AT_ONCE = 2  # a coded block takes some 10 MB
 _ENCODED_CHARS = 100_000
+_WORDS_AT_ONCE = 50
 _SMALL_GROUP = 256
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -80,25 +83,52 @@ class Tokenizers:
         self.same_text = np.array([f"{a}|{b}" for a, b in enumerate(self.same)], dtype=object)
         self.a_length, self.b_length = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for each text, empty for texts that don't come back byte for byte.
+    def _byte_level_ids(self, words: list[str], written: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A's ids of the words, each after a space, how many each has, and which words they give back.
 
-        Each different word is tokenized once, however many of the texts hold it.
+        Many words are tokenized as one text, which costs half as much as each by itself.
+        """
+        apart = np.flatnonzero([word != word.strip() for word in words])
+        joined = np.unique(np.concatenate([np.arange(0, len(words), _WORDS_AT_ONCE), apart, apart + 1, [len(words)]]))
+        for starts in (joined.tolist(), range(len(words) + 1)):
+            lists = [coded.ids for coded in self._a.encode_batch_fast(
+                [" " + " ".join(words[i:j]) for i, j in pairwise(starts)], add_special_tokens=False)]
+            ids = _flat(lists)
+            if b"".join(map(self.a_bytes.__getitem__, ids.tolist())) == b"".join(written):
+                ends = np.searchsorted(np.cumsum(self.a_length[ids]), np.cumsum([len(word) for word in written]), "right")
+                return ids, np.diff(ends, prepend=0), np.ones(len(words), bool)
+        sizes = np.array([len(own) for own in lists])  # the vocabulary lacks some bytes
+        return ids, sizes, _given_back(ids, sizes, self.a_bytes, self.a_length, written)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A one word after the other, how many each word has, and the same of B.
+
+        Words that don't come back byte for byte have none.
         """
-        numbers: dict[str, int] = defaultdict()
-        numbers.default_factory = numbers.__len__
-        held = [[numbers[word] for word in _CUT.split(text)] if text else [] for text in texts]
-        words, ours, theirs = list(numbers), [], []
+        parts = [(np.empty(0, np.int64),) * 4]
         runs = np.cumsum([len(word) for word in words]) // _ENCODED_CHARS
         for begin, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(words)]):
             some = words[begin:end]
-            ours += [coded.ids for coded in self._a.encode_batch_fast([" " + word for word in some], add_special_tokens=False)]
-            theirs += self._b.encode(some, num_threads=1)
-        same = [b"".join(map(self.a_bytes.__getitem__, one)) == b"".join(map(self.b_bytes.__getitem__, other)) == b" " + word.encode(
-            "utf-8", "surrogatepass") for word, one, other in zip(words, ours, theirs)]
-        held = [own if all(map(same.__getitem__, own)) else [] for own in held]
-        a, b = ([list(chain.from_iterable(map(ids.__getitem__, own))) for own in held] for ids in (ours, theirs))
-        return a, b
+            written = [b" " + word.encode("utf-8", "surrogatepass") for word in some]
+            a, n_a, same = self._byte_level_ids(some, written)
+            theirs = self._b.encode(some, num_threads=1)
+            b, n_b = _flat(theirs), np.array([len(own) for own in theirs])
+            same &= _given_back(b, n_b, self.b_bytes, self.b_length, written)
+            parts.append((a[np.repeat(same, n_a)], n_a * same, b[np.repeat(same, n_b)], n_b * same))
+        a, n_a, b, n_b = map(np.concatenate, zip(*parts))
+        return a, n_a, b, n_b
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of both for each text, empty for texts that don't come back byte for byte."""
+        words, held, owner = _words(texts)
+        a, n_a, b, n_b = self.encode_words(words)
+        held, owner = _whole(held, owner, n_a)
+        sides = []
+        for ids, sizes in ((a, n_a), (b, n_b)):
+            member, row = _spread(held, np.cumsum(sizes) - sizes, sizes)
+            stops = np.cumsum(np.bincount(owner[row], minlength=len(texts)))
+            sides.append([own.tolist() for own in np.split(ids[member], stops[:-1])])
+        return sides[0], sides[1]
 
 
 @lru_cache(maxsize=2)
@@ -111,6 +141,28 @@ def _flat(lists: list[list[int]]) -> np.ndarray:
     return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
 
 
+def _given_back(ids: np.ndarray, sizes: np.ndarray, token_bytes: list[bytes], lengths: np.ndarray, written: list[bytes]) -> np.ndarray:
+    """Which words the tokens give back byte for byte."""
+    text = b"".join(map(token_bytes.__getitem__, ids.tolist()))
+    at = np.append(0, np.cumsum(lengths[ids]))[np.append(0, np.cumsum(sizes))].tolist()
+    return np.fromiter((text[i:j] == word for (i, j), word in zip(pairwise(at), written)), bool, len(written))
+
+
+def _words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of the texts, and for each word of each text its number and that of its text."""
+    numbers: dict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    held = [list(map(numbers.__getitem__, _CUT.split(text))) if text else [] for text in texts]
+    return list(numbers), _flat(held), np.repeat(np.arange(len(texts)), [len(own) for own in held])
+
+
+def _whole(held: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``held`` and ``owner`` without the texts that hold a word without tokens."""
+    lost = np.zeros(int(owner.max(initial=-1)) + 1, bool)
+    lost[owner[sizes[held] == 0]] = True
+    return held[~lost[owner]], owner[~lost[owner]]
+
+
 def _tally(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct combinations of two non-negative columns and how often each occurs."""
     first, second = keys
@@ -144,15 +196,18 @@ def _irregular(a: np.ndarray, b: np.ndarray, bounds: np.ndarray, width: int) ->
 
 
 def _coded_block(block: str, docs: list, texts: list[str], tok: Tokenizers, counted: np.ndarray) -> dict:
-    """Everything later steps need of a block of texts; ``counted`` takes in its same-bytes pairs."""
-    a_lists, b_lists = tok.encode(texts)
-    n_a, n_b = (np.array([len(ids) for ids in lists]) for lists in (a_lists, b_lists))
-    a, b = _flat(a_lists), _flat(b_lists)
+    """Everything later steps need of a block of texts; ``counted`` takes in its same-bytes pairs.
+
+    Tokens are aligned in the different words; texts then sum over the words they hold.
+    """
+    words, held, owner = _words(texts)
+    a, n_a, b, n_b = tok.encode_words(words)
+    held, owner = _whole(held, owner, n_a)
     a_ends, b_ends = np.cumsum(tok.a_length[a]), np.cumsum(tok.b_length[b])
     cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
     a_stop, b_stop = np.searchsorted(a_ends, cuts, "right"), np.searchsorted(b_ends, cuts, "right")
     bounds = np.stack([np.append(0, a_stop)[:-1], a_stop, np.append(0, b_stop)[:-1], b_stop], axis=1)
-    owner = np.repeat(np.arange(len(docs)), n_a)[bounds[:, 0]]
+    word = np.repeat(np.arange(len(words)), n_a)[bounds[:, 0]]
     a_size, b_size = bounds[:, 1] - bounds[:, 0], bounds[:, 3] - bounds[:, 2]
 
     first = a[bounds[:, 0]]
@@ -163,8 +218,14 @@ def _coded_block(block: str, docs: list, texts: list[str], tok: Tokenizers, coun
     pair_keys, link_pair = np.unique(np.concatenate([np.empty(0, np.int64), *pairs]), return_inverse=True)
     pair_a, pair_b = pair_keys // width, pair_keys % width
 
-    same_doc, same_a, same_times = _tally(owner[fast], first[fast])
-    other_doc, other_group, other_times = _tally(owner[~fast], which)
+    def in_texts(chosen: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The texts and values of the chosen groups, and how often each text has each."""
+        many = np.bincount(word[chosen], minlength=len(words))
+        member, row = _spread(held, np.cumsum(many) - many, many)
+        return _tally(owner[row], value[member])
+
+    same_doc, same_a, same_times = in_texts(fast, first[fast])
+    other_doc, other_group, other_times = in_texts(~fast, which)
     member, row = _spread(other_group, np.cumsum(sizes) - sizes, sizes)
     held_doc, held_pair, _ = _tally(other_doc[row], link_pair[member])
     known = tok.same[pair_a] == pair_b
@@ -175,12 +236,17 @@ def _coded_block(block: str, docs: list, texts: list[str], tok: Tokenizers, coun
     groups = np.empty(len(cuts), dtype=object)
     groups[fast] = tok.same_text[first[fast]]
     groups[~fast] = np.array(texts_of, dtype=object)[which] if len(which) else []
-    n_groups = np.bincount(owner, minlength=len(docs))
-    stops = np.cumsum(n_groups)
-    sha = [hashlib.sha256(";".join(groups[stop - n:stop]).encode()).hexdigest() if n else "" for stop, n in zip(stops, n_groups)]
+    n_groups, n_links = (np.bincount(word, each, len(words)).astype(np.int64) for each in (np.ones(len(word)), a_size * b_size))
+    groups = groups.tolist()
+    spelled = [";".join(groups[i:j]) for i, j in pairwise([0, *np.cumsum(n_groups).tolist()])]
+    stops = np.cumsum(np.bincount(owner, minlength=len(docs))).tolist()
+    held_words = held.tolist()
+    sha = [hashlib.sha256(";".join(map(spelled.__getitem__, held_words[i:j])).encode()).hexdigest() if j > i else ""
+           for i, j in pairwise([0, *stops])]
+    per_text = {name: np.bincount(owner, of_word[held], len(docs)).astype(np.int64)
+                for name, of_word in {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links}.items()}
     return {
-        "block": block, "doc": docs, "sha": sha, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
-        "n_links": np.bincount(owner, a_size * b_size, len(docs)).astype(np.int64),
+        "block": block, "doc": docs, "sha": sha, **per_text,
         "same_doc": same_doc, "same_a": same_a, "same_times": same_times,
         "other_doc": other_doc, "other_group": other_group, "other_times": other_times,
         "link_group": np.repeat(np.arange(len(sizes)), sizes), "link_pair": link_pair,
