@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from support import scale_dir
 
-from weblog_analytics.operators import models
+from weblog_analytics.operators import clients, models
 from weblog_analytics.plans import analytics, batch_reports, sql_reports
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
@@ -43,6 +45,22 @@ def test_client_values_are_gathered_without_other_aggregates(spark):
     assert "Expand" not in plan and "functions=[]" in plan
 
 
+def test_tasks_for_client_values_grow_with_the_requests(spark, monkeypatch):
+    """A task holds the different values of a fixed number of requests, those of a busy address included."""
+    # Made up for the test: one address with most of the requests, each in a minute of its own.
+    rows = [("10.0.0.1", f"/{i % 3}", i) for i in range(900)] + [(f"10.0.1.{i % 50}", f"/{i}", i % 4) for i in range(100)]
+    records = spark.createDataFrame(rows, "ip_address string, endpoint string, minute int").selectExpr(
+        "*", "timestamp_seconds(minute * 60) AS event_time", "'GET' AS method", "200 AS response_code",
+        "1L AS content_size", "'-' AS user_id")
+    monkeypatch.setattr(clients, "REQUESTS_PER_TASK", 10, raising=False)
+    profiles = clients.client_features(records)
+    found = {r.ip_address: (r.requests, r.endpoints, r.active_minutes) for r in profiles.collect()}
+    assert found == {"10.0.0.1": (900, 3, 900), **{f"10.0.1.{i}": (2, 2, 2) for i in range(50)}}
+    plan = final_plan(profiles)
+    assert re.search(r"hashpartitioning\(ip_address#\d+, part#\d+, 100\)", plan)
+    assert re.search(r"hashpartitioning\(ip_address#\d+, value#\d+, 100\)", plan)
+
+
 def test_column_pruning_reaches_the_scan(spark):
     plan = final_plan(analytics.server_daily_traffic(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<file_id:bigint,server:string>" in plan

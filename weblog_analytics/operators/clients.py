@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from weblog_analytics.operators.traffic import in_range, timed
 from weblog_analytics.workspace import evaluated_once
 
 ANONYMOUS_USER = "-"
+REQUESTS_PER_TASK = 250_000  # whose different values one task holds
 
 
 def distinct_clients_daily(records: DataFrame) -> DataFrame:
@@ -60,16 +62,38 @@ def authenticated_user_activity(records: DataFrame) -> DataFrame:
     )
 
 
+def _different_values(records: DataFrame, counted: Mapping[str, Column], requests: int) -> DataFrame:
+    """Number of different values of each kind per address, null left out.
+
+    Almost every request brings a value its address didn't have, so what a task must hold grows with
+    its requests. More requests than one task should hold are therefore dealt to as many tasks as their
+    number asks for before anything is held. A busy address is dealt over many of them by the minute,
+    each of which keeps one of its equal values; those left are dealt once more, by value.
+    """
+    marked = [F.concat(F.lit(f"{i}:"), F.col(name).cast("string")) for i, name in enumerate(counted)]
+    value = F.explode(F.array(*marked)).alias("value")
+    named = [c.alias(name) for name, c in counted.items()]
+    if requests <= REQUESTS_PER_TASK:
+        seen = records.select("ip_address", *named).select("ip_address", value).distinct()
+    else:
+        tasks = max(records.sparkSession.sparkContext.defaultParallelism, ceil(requests / REQUESTS_PER_TASK))
+        part = F.pmod(F.hash(utc_minute(F.col("event_time"))), F.lit(ceil(tasks / 4))).alias("part")
+        dealt = records.select("ip_address", part, *named).repartition(tasks, "ip_address", "part")
+        in_part = dealt.select("ip_address", "part", value).distinct()
+        seen = in_part.select("ip_address", "value").repartition(tasks, "ip_address", "value").distinct()
+    return seen.groupBy("ip_address").agg(
+        *[F.count_if(F.col("value").startswith(f"{i}:")).alias(name) for i, name in enumerate(counted)])
+
+
 def client_features(records: DataFrame, shares: Sequence[Column] = (), values: Mapping[str, Column] | None = None) -> DataFrame:
     """One behaviour profile per address: volume, variety, error and HEAD shares, size, activity and login.
 
     ``shares`` are further aggregates, ``values`` further texts of which the different ones are counted.
-    Almost every request brings a value its address didn't have, so values are gathered apart from the
-    aggregates: a task then holds an address and a text for each, and nothing else.
+    The aggregates are evaluated at once, since their sum of requests tells how many tasks the values need.
     """
     counted = {"endpoints": F.col("endpoint"), "active_minutes": F.unix_seconds(utc_minute(F.col("event_time"))), **(values or {})}
     n = F.count(F.lit(1))
-    measured = records.groupBy("ip_address").agg(
+    measured = evaluated_once(records.groupBy("ip_address").agg(
         n.alias("requests"),
         (F.count_if(F.col("method") == "HEAD") / n).alias("head_share"),
         (F.count_if(in_range("response_code", 400, 599)) / n).alias("error_share"),
@@ -77,13 +101,10 @@ def client_features(records: DataFrame, shares: Sequence[Column] = (), values: M
         F.avg(F.col("content_size").cast("double")).alias("avg_size"),
         F.max((F.col("user_id") != ANONYMOUS_USER).cast("int")).alias("has_user"),
         *shares,
-    )
-    marked = [F.concat(F.lit(f"{i}:"), value.cast("string")) for i, value in enumerate(counted.values())]
-    seen = records.select("ip_address", F.explode(F.array(*marked)).alias("value")).distinct()
-    variety = seen.groupBy("ip_address").agg(
-        *[F.count_if(F.col("value").startswith(f"{i}:")).alias(name) for i, name in enumerate(counted)])
+    ))
+    requests = measured.agg(F.sum("requests")).first()[0] or 0
+    profiles = measured.join(_different_values(records, counted, requests), "ip_address")
     first = ["ip_address", "requests", "endpoints", "head_share", "error_share", "not_found_share", "avg_size", "active_minutes", "has_user"]
-    profiles = measured.join(variety, "ip_address")
     return profiles.select(*first, *[c for c in profiles.columns if c not in first])
 
 
