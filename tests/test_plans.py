@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 from support import scale_dir
@@ -10,6 +11,8 @@ from weblog_analytics.operators import clients, models
 from weblog_analytics.plans import analytics, batch_reports, sql_reports
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
+from weblog_analytics.sources.text import placed_lines, split_offsets
+from weblog_analytics.streaming.ingest import registered_lines
 
 
 def final_plan(df) -> str:
@@ -75,3 +78,24 @@ def test_batch_jobs_stay_in_the_jvm(spark):
     for job in jobs:
         plan = final_plan(job(spark, scale_dir("sf0.001")))
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan, job.__name__
+
+
+def test_landed_lines_are_numbered_where_they_were_read(spark, scratch):
+    """A few counted splits and files are taken to the lines, so the lines aren't shuffled."""
+    for file_id in (1, 2):
+        os.makedirs(os.path.join(scratch, f"file_id={file_id}"))
+        with open(os.path.join(scratch, f"file_id={file_id}", "part.txt"), "w") as f:
+            f.writelines(f"line {i}\n" for i in range(100 * file_id))
+    registry = spark.sql("SELECT * FROM VALUES (1L, 'a', now()), (2L, 'b', now()) AS t(file_id, path, modified_at)")
+    landed = placed_lines(spark.read.text(scratch, lineSep="\n")).persist()
+    offsets = split_offsets(landed).persist()
+    try:
+        assert offsets.count() == 2
+        lines = registered_lines(landed, registry, offsets)
+        assert {(r.path, r.line_no, r.value) for r in lines.collect()} == {
+            (path, i + 1, f"line {i}") for path, count in (("a", 100), ("b", 200)) for i in range(count)}
+        plan = final_plan(lines)
+        assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    finally:
+        offsets.unpersist()
+        landed.unpersist()

@@ -187,6 +187,35 @@ def test_directory_ingest_takes_each_file_once_across_a_restart(spark, scratch):
     assert table.groupBy("file_id", "line_no").count().where(F.col("count") > 1).count() == 0
 
 
+def test_landed_files_with_odd_lines(spark, scratch):
+    """Made-up files read in many splits: repeated, empty and broken lines, an empty file and one without a registry entry."""
+    def good(size):
+        return f'192.0.2.1 - - [10/Mar/2024:12:00:05 +0000] "GET /a HTTP/1.1" 200 {size}'
+
+    files = {1: [good(5), "", good(5), "broken"] * 50, 2: ["broken"] * 3, 3: [], 4: [good(7)]}
+    landing = os.path.join(scratch, "landing")
+    for file_id, lines in files.items():
+        os.makedirs(f"{landing}/file_id={file_id}")
+        with open(f"{landing}/file_id={file_id}/part.txt", "w") as f:
+            f.writelines(f"{line}\n" for line in lines)
+    registry = spark.sql("SELECT id AS file_id, concat('web-', id) AS path, timestamp'2024-03-10 12:00:07' AS modified_at FROM range(1, 4)")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        ingest.run_directory_ingest(spark, landing, registry, f"{scratch}/table")
+        report = ingest.run_directory_stream_report(spark, landing, registry, f"{scratch}/report")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    numbered = [(file_id, i, line) for file_id in (1, 2) for i, line in enumerate(files[file_id], 1)]
+    typed = spark.read.parquet(f"{scratch}/table/table").select("file_id", "line_no", "path", "content_size").collect()
+    assert sorted(map(tuple, typed)) == [(f, i, f"web-{f}", 5) for f, i, line in numbered if line == good(5)]
+    for job in ("table", "report"):
+        rejects = spark.read.parquet(f"{scratch}/{job}/quarantine").select("file_id", "line_no", "value").collect()
+        assert sorted(map(tuple, rejects)) == [row for row in numbered if row[2] != good(5)]
+    totals = report.result(spark).where("dimension = 'all'").select("hits", "size_sum").collect()
+    assert [tuple(r) for r in totals] == [(100, 500)] * 3
+
+
 def test_window_report_keeps_records_that_come_late(spark, scratch):
     """The feed arrives in shuffled files, so most windows get records from several batches."""
     data_dir = scale_dir("sf0.001")

Landed log files: read and parse each line once (directory_stream_report)

Symptom: The window report over a folder of log files kept every line twice, as text and as parsed rows with their text, and shuffled all text to number the lines.
Evidence: Over 1.8 million lines the report took 1,205 JVM CPU seconds a GB and shuffled 423 MB; the largest executor used 1,782 MB.
Fix: Lines are parsed as they are read and kept once, with text only for rejects. The line counts of the file splits are made first, so Spark can take them to the lines when they are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1750 -> 1580 s, shuffle 4.38 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 5.78 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 755 -> 755 MB; at 6 GB of input CPU 7070 -> 5221 s, shuffle 25.29 -> 18.30 GB, spill 0.00 -> 0.00 GB, read 84.66 -> 35.56 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 748 -> 748 MB; with hot keys, at 1 GB of input CPU 1847 -> 1601 s, shuffle 4.38 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 19.01 -> 5.78 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -19,15 +19,28 @@ def placed_lines(text: DataFrame) -> DataFrame:
                        F.col("_metadata.file_block_start").alias("split_start"), "value")
 
 
-def numbered_lines(placed: DataFrame) -> DataFrame:
-    """(file_path, line_no, value) from the ``placed_lines`` of whole files, in the order they were read."""
-    rows = placed.withColumn("_at", F.monotonically_increasing_id())
-    splits = rows.groupBy("file_path", "split_start").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+def _in_reading_order(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("_at", F.monotonically_increasing_id())
+
+
+def split_offsets(placed: DataFrame) -> DataFrame:
+    """(file_path, split_start, offset): from a line's place in the reading order to its place in the file, for each split."""
+    splits = _in_reading_order(placed).groupBy("file_path", "split_start").agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_lines"))
     earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    before = splits.select("file_path", "split_start", "_first",
-                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
-    return rows.join(before, ["file_path", "split_start"]).select(
-        "file_path", (F.col("_before") + F.col("_at") - F.col("_first") + 1).cast("int").alias("line_no"), "value")
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    return splits.select("file_path", "split_start", (before - F.col("_first") + 1).alias("offset"))
+
+
+def numbered_lines(placed: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """(file_path, line_no, value) from the ``placed_lines`` of whole files, in the order they were read.
+
+    Columns added to the placed lines stay. Who has the lines' ``split_offsets`` at hand can pass them.
+    """
+    offsets = split_offsets(placed) if offsets is None else offsets
+    others = [c for c in placed.columns if c not in ("file_path", "split_start")]
+    return _in_reading_order(placed).join(offsets, ["file_path", "split_start"]).select(
+        "file_path", (F.col("_at") + F.col("offset")).cast("int").alias("line_no"), *others)
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weblog_analytics.functions.timebuckets import seconds_of
+from weblog_analytics.operators import statistics
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources.records import RECORD_COLUMNS
-from weblog_analytics.sources.text import numbered_lines, placed_lines
+from weblog_analytics.sources.text import numbered_lines, placed_lines, split_offsets
 from weblog_analytics.streaming import feed as fd
 from weblog_analytics.streaming.panes import Monitor, WindowReport
 from weblog_analytics.workspace import run_dir
@@ -56,17 +57,42 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return placed_lines(reader.text(landing_dir))
 
 
-def registered_lines(landed: DataFrame, registry: DataFrame) -> DataFrame:
+def registered_lines(landed: DataFrame, registry: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """The numbered lines of one micro-batch of ``landed_lines``, with their file's registry entry.
 
     Each file lands in a folder ``file_id=<id>`` named after its registry
     entry (``log_files``), which adds the path and the arrival time
     (``modified_at``). A micro-batch holds files whole, so line numbers are exact.
+    Columns added to the landed lines stay.
     """
-    numbered = numbered_lines(landed).select(
-        F.regexp_extract(F.col("file_path"), r"file_id=(\d+)", 1).cast("long").alias("file_id"), "line_no", "value"
-    )
-    return numbered.join(registry.select("file_id", "path", "modified_at"), "file_id")
+    numbered = numbered_lines(landed, offsets)
+    file_id = F.regexp_extract(F.col("file_path"), r"file_id=(\d+)", 1).cast("long").alias("file_id")
+    return numbered.select(file_id, *[c for c in numbered.columns if c != "file_path"]).join(
+        registry.select("file_id", "path", "modified_at"), "file_id")
+
+
+def classified_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``landed_lines`` parsed as they are read; only lines with a ``reason`` to reject them keep their text."""
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
+    return rec.classify_lines(lines, keep=["file_path", "split_start", "value"]).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def _on_registered_lines(step, registry: DataFrame):
+    """A foreachBatch function calling ``step`` with the ``registered_lines`` of landed lines, which are read once."""
+
+    def process(landed: DataFrame, batch_id: int) -> None:
+        landed = landed.persist()
+        offsets = split_offsets(landed).persist()
+        try:
+            # With their size known, Spark takes few offsets to the lines instead of shuffling the lines.
+            offsets.count()
+            step(registered_lines(landed, registry, offsets), batch_id)
+        finally:
+            offsets.unpersist()
+            landed.unpersist()
+
+    return process
 
 
 def run_directory_ingest(spark: SparkSession, landing_dir: str, registry: DataFrame, work_dir: str,
@@ -93,20 +119,14 @@ def run_directory_stream_report(spark: SparkSession, landing_dir: str, registry:
     """Statistics per sliding window of file arrival (``modified_at``), invalid lines quarantined."""
     report = WindowReport(f"{work_dir}/windows", "modified_at", seconds_of(length), seconds_of(slide))
 
-    def step(landed: DataFrame, batch_id: int) -> None:
-        landed = landed.persist()
-        lines = registered_lines(landed, registry)
-        batch = rec.classify_lines(lines, keep=["file_id", "line_no", "modified_at", "value"]).persist()
-        try:
-            bad = batch.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "value")
-            bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
-            report.process(batch.where(F.col("reason").isNull()), batch_id)
-        finally:
-            batch.unpersist()
-            landed.unpersist()
+    def step(lines: DataFrame, batch_id: int) -> None:
+        bad = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "value")
+        bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
+        report.process(lines.where(F.col("reason").isNull()), batch_id)
 
-    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
-    fd.run(lines.writeStream.foreachBatch(step), f"{work_dir}/checkpoint", refresh_seconds)
+    lines = classified_landed_lines(spark, landing_dir, max_files_per_trigger).select(
+        "file_path", "split_start", "reason", "value", *statistics.DIMENSIONS, "content_size")
+    fd.run(lines.writeStream.foreachBatch(_on_registered_lines(step, registry)), f"{work_dir}/checkpoint", refresh_seconds)
     return report
 
 
