@@ -12,7 +12,7 @@ from weblog_analytics.plans import analytics, batch_reports, sql_reports
 from weblog_analytics.sources import records as rec
 from weblog_analytics.sources import tables
 from weblog_analytics.sources.text import placed_lines, split_offsets
-from weblog_analytics.streaming.ingest import registered_lines
+from weblog_analytics.streaming import ingest
 
 
 def final_plan(df) -> str:
@@ -91,7 +91,7 @@ def test_landed_lines_are_numbered_where_they_were_read(spark, scratch):
     offsets = split_offsets(landed).persist()
     try:
         assert offsets.count() == 2
-        lines = registered_lines(landed, registry, offsets)
+        lines = ingest.registered_lines(landed, registry, offsets)
         assert {(r.path, r.line_no, r.value) for r in lines.collect()} == {
             (path, i + 1, f"line {i}") for path, count in (("a", 100), ("b", 200)) for i in range(count)}
         plan = final_plan(lines)
@@ -99,3 +99,19 @@ def test_landed_lines_are_numbered_where_they_were_read(spark, scratch):
     finally:
         offsets.unpersist()
         landed.unpersist()
+
+
+def test_ingested_lines_are_kept_parsed_without_their_text(spark, scratch, monkeypatch):
+    """Only a line that doesn't parse is written as text."""
+    os.makedirs(os.path.join(scratch, "landing", "file_id=1"))
+    with open(os.path.join(scratch, "landing", "file_id=1", "part.txt"), "w") as f:  # made-up lines
+        f.write('192.0.2.1 - - [10/Mar/2024:12:00:05 +0000] "GET /a HTTP/1.1" 200 5\nbroken\n')
+    registry = spark.sql("SELECT 1L AS file_id, 'a' AS path, now() AS modified_at")
+    seen = []
+
+    def look(batch, batch_id):
+        seen.extend((r.line_no, r.content_size, r.value) for r in batch.collect())
+
+    monkeypatch.setattr(ingest, "_split_valid", lambda *_: look)
+    ingest.run_directory_ingest(spark, os.path.join(scratch, "landing"), registry, os.path.join(scratch, "work"))
+    assert sorted(seen) == [(1, 5, None), (2, None, "broken")]

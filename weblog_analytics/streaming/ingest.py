Folder ingest: keep one parsed copy of each landed file's lines (directory_ingest)

Symptom: Each micro-batch was kept twice, as text and as parsed rows with their text, and all its text was shuffled to number the lines.
Evidence: Over 1.8 million lines the ingest took 912 JVM CPU seconds a GB and shuffled 218 MB; the largest executor used 2,127 MB.
Fix: Both outputs are now written from one copy, parsed as the files are read, with text only for rejects. Line numbers and file paths are joined to it when it is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1719 -> 1458 s, shuffle 2.24 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 8.41 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6119 -> 5352 s, shuffle 13.41 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 86.69 -> 51.11 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 326 -> 326 MB; with hot keys, at 1 GB of input CPU 1625 -> 1410 s, shuffle 2.24 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 8.41 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -21,19 +21,28 @@ from weblog_analytics.streaming.panes import Monitor, WindowReport
 from weblog_analytics.workspace import run_dir
 
 
-def _split_valid(out_dir: str, quarantine_dir: str, keep: list[str]):
-    """A foreachBatch step writing valid rows and rejects of a classified batch."""
+def _kept(step):
+    """A foreachBatch function keeping the micro-batch for a ``step`` that reads it several times."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            valid = batch.where(F.col("reason").isNull()).select(*keep, *RECORD_COLUMNS)
-            valid.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-            bad = batch.where(F.col("reason").isNotNull()).select(*keep, "reason", "value")
-            bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            step(batch, batch_id)
         finally:
             batch.unpersist()
 
+    return process
+
+
+def _split_valid(out_dir: str, quarantine_dir: str, keep: list[str]):
+    """A foreachBatch step writing valid rows and rejects of a classified batch, which it reads twice."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.where(F.col("reason").isNull()).select(*keep, *RECORD_COLUMNS)
+        valid.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        bad = batch.where(F.col("reason").isNotNull()).select(*keep, "reason", "value")
+        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+
     return write
 
 
@@ -44,7 +53,7 @@ def run_feed_to_table(spark: SparkSession, feed_path: str, work_dir: str, refres
     keep = list(fd.FEED_KEEP)
     classified = rec.classify_lines(stream, keep=[*keep, "value"])
     writer = classified.writeStream.foreachBatch(
-        _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep)
+        _kept(_split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep))
     )
     return fd.run(writer, f"{work_dir}/checkpoint", refresh_seconds)
 
@@ -82,7 +91,6 @@ def _on_registered_lines(step, registry: DataFrame):
     """A foreachBatch function calling ``step`` with the ``registered_lines`` of landed lines, which are read once."""
 
     def process(landed: DataFrame, batch_id: int) -> None:
-        landed = landed.persist()
         offsets = split_offsets(landed).persist()
         try:
             # With their size known, Spark takes few offsets to the lines instead of shuffling the lines.
@@ -90,26 +98,16 @@ def _on_registered_lines(step, registry: DataFrame):
             step(registered_lines(landed, registry, offsets), batch_id)
         finally:
             offsets.unpersist()
-            landed.unpersist()
 
-    return process
+    return _kept(process)
 
 
 def run_directory_ingest(spark: SparkSession, landing_dir: str, registry: DataFrame, work_dir: str,
                          refresh_seconds: float | None = None, max_files_per_trigger: int | None = None):
     """Stream new files into ``work_dir/table`` (typed rows with path), rejects into ``work_dir/quarantine``."""
-    keep = ["file_id", "line_no", "path"]
-    write = _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", keep)
-
-    def step(landed: DataFrame, batch_id: int) -> None:
-        landed = landed.persist()
-        try:
-            write(rec.classify_lines(registered_lines(landed, registry), keep=[*keep, "value"]), batch_id)
-        finally:
-            landed.unpersist()
-
-    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
-    return fd.run(lines.writeStream.foreachBatch(step), f"{work_dir}/checkpoint", refresh_seconds)
+    write = _split_valid(f"{work_dir}/table", f"{work_dir}/quarantine", ["file_id", "line_no", "path"])
+    lines = classified_landed_lines(spark, landing_dir, max_files_per_trigger)
+    return fd.run(lines.writeStream.foreachBatch(_on_registered_lines(write, registry)), f"{work_dir}/checkpoint", refresh_seconds)
 
 
 def run_directory_stream_report(spark: SparkSession, landing_dir: str, registry: DataFrame, work_dir: str,
