@@ -338,3 +338,15 @@ def test_page_of_an_empty_folder(spark, scratch):
     rows = monitor.latest(spark, "page").collect()
     assert {(r.section, r.label, r.all_time, r.last_window) for r in rows} == {
         ("lines", "lines", "0", "0"), ("sizes", "avg", None, None), ("sizes", "min", None, None), ("sizes", "max", None, None)}
+
+
+def test_a_tick_updates_the_state_once(spark, scratch, monkeypatch):
+    """What a tick publishes all comes from one update of the totals."""
+    queries, run = [], ingest.fd.run
+    monkeypatch.setattr(ingest.fd, "run", lambda *given: queries.append(run(*given)))
+    log_file(os.path.join(scratch, "logs"), "a.log", ["x"] * 12 + ["y"])
+    monitor = ingest.run_folder_monitor(spark, os.path.join(scratch, "logs"), os.path.join(scratch, "work"))
+    assert page_of(monitor, spark, "frequent_ips") == [("x", "x")]
+    # The total, a code, two addresses and two pages, each over all time and in one pane.
+    [state] = queries[0].recentProgress[0]["stateOperators"]
+    assert state["numRowsUpdated"] == 6 * 2

@@ -159,11 +159,13 @@ class Monitor:
             start = newest - F.expr(f"INTERVAL {self.length_s - self.slide_s} SECONDS")
             merged = rows.groupBy("pane", "dimension", "key").agg(
                 F.max_by(F.struct(*statistics.KEYED_MEASURES), "hits").alias("newest")).select("pane", "dimension", "key", "newest.*")
-            all_time = merged.where(F.col("pane").isNull())
-            # The all-time lists have a fixed greatest length.
-            listed = F.broadcast(statistics.rank_and_cap(all_time).select("dimension", "key"))
-            kept = all_time.join(listed, ["dimension", "key"], "left_semi").select("pane", *KEYED)
-            kept.unionByName(merged.where(F.col("pane") >= start)).write.mode("overwrite").parquet(self._snapshot(batch_id))
+            all_time = F.col("pane").isNull()
+            # The all-time lists have a fixed greatest length. They come back as values: joined as a query over the same
+            # rows, they would make Spark compute the stream's state once more instead of using the kept rows.
+            top = statistics.rank_and_cap(merged.where(all_time)).select("dimension", "key", F.lit(True).alias("listed")).toArrow()
+            listed = F.broadcast(spark.createDataFrame(top))
+            kept = merged.join(listed, ["dimension", "key"], "left").where((all_time & F.col("listed")) | (F.col("pane") >= start))
+            kept.select("pane", *KEYED).write.mode("overwrite").parquet(self._snapshot(batch_id))
         finally:
             rows.unpersist()
         self._publish(spark.read.parquet(self._snapshot(batch_id)), batch_id)
